@@ -24,8 +24,8 @@ def utf8_or_null(col) -> Column:
 
 
 def utf8_lenient(col) -> Column:
-    """Bytes as text; invalid sequences are kept undecoded (no validation)."""
-    return _c(col).cast("string")
+    """Bytes decoded as UTF-8 text, each invalid sequence replaced by U+FFFD."""
+    return F.make_valid_utf8(_c(col).cast("string"))
 
 
 def is_json_object(text) -> Column:

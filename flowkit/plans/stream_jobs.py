@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 from flowkit.functions import records as rec
 from flowkit.functions.text import tokenize
 from flowkit.operators import joins
-from flowkit.plans.topic_jobs import RECORD_ID
+from flowkit.plans.text_jobs import TOKENS_SQL_EXPR
 from flowkit.session import default_parallelism, ensure_dir, work_dir
 from flowkit.sources import files, jdbc
 from flowkit.sources.tables import read_table
@@ -264,7 +264,9 @@ def word_counts_saved_per_batch(spark: SparkSession, folder: str, prefix: str =
 # ---- user-record streams -------------------------------------------------
 
 PERSON_CSV_SCHEMA = "name string, age int, sex string"
-_CSV = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# CSV options that keep values exactly: no trimming, and an explicit null marker so that an
+# empty string and a missing value stay different.
+_CSV = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N"}
 
 
 @_keeps_session_conf
@@ -621,8 +623,7 @@ def hourly_view_buy_outer_pairs(spark: SparkSession, folder: str, how: str = "fu
 
     def drain():
         stream = ops.dedupe_records(src.file_stream(spark, run.input, schema))
-        parsed = stream.withColumn("_a", rec.parse_activity(rec.utf8_or_null("value"))).where(
-            F.col("_a.ok") & F.col("key").isNotNull())
+        parsed = stream.withColumn("_a", rec.parse_activity(rec.utf8_or_null("value"))).where(F.col("_a.ok"))
         act = parsed.select("partition", "offset", "timestamp", rec.utf8_or_null("key").alias("key"),
                             F.col("_a.action").alias("action"))
         views = act.where(F.col("action") == "view").withWatermark("timestamp", "1 hour").select(
@@ -631,7 +632,8 @@ def hourly_view_buy_outer_pairs(spark: SparkSession, folder: str, how: str = "fu
         buys = act.where(F.col("action") == "buy").withWatermark("timestamp", "1 hour").select(
             F.col("partition").alias("b_partition"), F.col("key").alias("b_key"),
             F.col("offset").alias("buy_offset"), F.window("timestamp", "1 hour").alias("b_w"))
-        joined = views.join(buys, (F.col("v_key") == F.col("b_key")) & (F.col("v_w") == F.col("b_w")),
+        cond = (F.col("v_key") == F.col("b_key")) & (F.col("v_w") == F.col("b_w")) & F.col("v_key").isNotNull()
+        joined = views.join(buys, cond,
                             f"{how}_outer" if how != "full" else "full_outer")
         out = joined.select(F.coalesce("v_partition", "b_partition").alias("partition"),
                             F.coalesce("v_key", "b_key").alias("key"),
@@ -670,3 +672,154 @@ def sliding_window_view_buy_pairs(spark: SparkSession, folder: str, view_minutes
                        .alias("window_end"), "view_offset", "buy_offset")
     sinks.run_drained(out, run.checkpoint(), "append", sink_format="parquet", path=run.out)
     return spark.read.parquet(run.out)
+
+
+# ---- the same results as plain SQL (DuckDB dialect, tables as views) --------
+
+_WORDS = f"SELECT unnest({TOKENS_SQL_EXPR}) AS word FROM text_lines"
+_ARRIVAL_WORDS = f"SELECT mtime, unnest({TOKENS_SQL_EXPR}) AS word FROM text_lines"
+
+STREAM_TOKENS_WITH_LENGTH_SQL = f"""
+SELECT path, line_no, token, CAST(length(token) AS INTEGER) AS len FROM (
+  SELECT path, line_no, unnest({TOKENS_SQL_EXPR}) AS token FROM text_lines) WHERE token <> ''
+"""
+
+ARRIVAL_BATCH_WORD_COUNTS_SQL = f"""
+SELECT mtime AS batch_time, word, CAST(count(*) AS BIGINT) AS cnt FROM ({_ARRIVAL_WORDS}) GROUP BY 1, 2
+"""
+
+RUNNING_WORD_COUNT_SQL = f"""
+SELECT word, CAST(count(*) AS BIGINT) AS cnt FROM ({_WORDS}) GROUP BY word
+"""
+
+SQL_WORD_COUNT_SQL = f"""
+SELECT word AS value, CAST(count(*) AS BIGINT) AS size FROM ({_WORDS}) GROUP BY word
+"""
+
+DURABLE_STATE_WORD_COUNT_SQL = f"""
+SELECT word, CAST(count(*) AS BIGINT) AS total FROM ({_WORDS}) GROUP BY word
+"""
+
+WINDOWED_WORD_COUNT_SQL = f"""
+SELECT make_timestamp(epoch_us(mtime) // 10000000 * 10000000) AS window_start,
+       make_timestamp(epoch_us(mtime) // 10000000 * 10000000 + 10000000) AS window_end,
+       word, CAST(count(*) AS BIGINT) AS cnt
+FROM ({_ARRIVAL_WORDS}) GROUP BY 1, 2, 3
+"""
+
+TOP_WORDS_PER_ARRIVAL_BATCH_SQL = f"""
+SELECT batch_time, CAST(rank AS INTEGER) AS rank, word, cnt FROM (
+  SELECT mtime AS batch_time, word, CAST(count(*) AS BIGINT) AS cnt,
+         row_number() OVER (PARTITION BY mtime ORDER BY count(*) DESC, word) AS rank
+  FROM ({_ARRIVAL_WORDS}) GROUP BY 1, 2) WHERE rank <= 10
+"""
+
+WORD_COUNT_UNDER_TWO_TRIGGERS_SQL = f"""
+SELECT t.trigger, w.word, w.cnt FROM (VALUES ('processing_time'), ('available_now')) t(trigger),
+  (SELECT word, CAST(count(*) AS BIGINT) AS cnt FROM ({_WORDS}) GROUP BY word) w
+"""
+
+WORD_COUNTS_SAVED_PER_BATCH_SQL = f"""
+SELECT epoch_us(mtime) // 1000 AS batch_ms, '(' || word || ',' || count(*) || ')' AS line
+FROM ({_ARRIVAL_WORDS}) GROUP BY mtime, word
+"""
+
+CSV_STREAM_SEX_COUNTS_SQL = """
+SELECT sex, CAST(count(*) AS BIGINT) AS cnt FROM person_rows GROUP BY sex
+"""
+
+YEAR_FOLDER_CSV_STREAM_SQL = """
+SELECT name, age, sex, yarn FROM person_rows
+"""
+
+OUTPUT_MODES_PER_BATCH_SQL = """
+WITH b AS (SELECT dense_rank() OVER (ORDER BY yarn) AS batch, sex FROM person_rows),
+per AS (SELECT batch, sex, count(*) AS c FROM b GROUP BY 1, 2),
+cum AS (SELECT batch, sex, sum(c) OVER (PARTITION BY sex ORDER BY batch) AS cnt FROM per)
+SELECT 'update' AS mode, CAST(batch AS INTEGER) AS batch, sex, CAST(cnt AS BIGINT) AS cnt FROM cum
+UNION ALL
+SELECT 'complete', CAST(bb.batch AS INTEGER), per.sex, CAST(sum(per.c) AS BIGINT)
+FROM (SELECT DISTINCT batch FROM per) bb JOIN per ON per.batch <= bb.batch GROUP BY bb.batch, per.sex
+"""
+
+PEOPLE_STREAM_INTO_DATABASE_SQL = YEAR_FOLDER_CSV_STREAM_SQL
+
+QUEUED_SLICE_SCORE_COUNTS_SQL = """
+SELECT slice_id, score, CAST(count(*) AS BIGINT) AS cnt FROM score_rows GROUP BY slice_id, score
+"""
+
+RECOVERED_STUDENT_TOTALS_SQL = """
+SELECT student, CAST(sum(score) AS BIGINT) AS total, CAST(count(*) AS BIGINT) AS rows
+FROM score_rows GROUP BY student
+"""
+
+FEE_STREAM_WITH_MASTER_SQL = """
+WITH latest AS (SELECT hospitalno, hosp_name, city FROM hospitals
+                QUALIFY row_number() OVER (PARTITION BY hospitalno ORDER BY updated_at DESC) = 1)
+SELECT f.fee_id, f.hospitalno, f.charged_at, f.qty * f.unit_price AS amount, l.hosp_name, l.city
+FROM fee_items f LEFT JOIN latest l ON f.hospitalno = l.hospitalno
+"""
+
+FEE_STREAM_SAVED_AS_RECORDS_SQL = """
+SELECT * FROM fee_items
+"""
+
+CONSUMED_OFFSET_RANGES_SQL = """
+SELECT topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset,
+       CAST(count(DISTINCT "offset") AS BIGINT) AS records
+FROM topic_records GROUP BY topic, "partition"
+"""
+
+# Activity records, each identity once, whose value is a JSON object (DuckDB dialect).
+_ACTIVITY = """
+SELECT "partition", "offset", "timestamp", try(decode("key")) AS key,
+       v->>'$.action' AS action, CAST(v->'$.amount' AS DOUBLE) AS amount
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") *, try(decode(value)) AS v
+      FROM topic_records WHERE topic = 'activity')
+WHERE v IS NOT NULL AND json_valid(v) AND json_type(v) = 'OBJECT'"""
+
+RUNNING_PURCHASE_TOTALS_SQL = f"""
+SELECT key, CAST(count(*) AS BIGINT) AS purchases, sum(amount) AS amount
+FROM ({_ACTIVITY}) WHERE action = 'buy' AND key IS NOT NULL GROUP BY key
+"""
+
+ACTIVITY_WINDOW_COUNTS_SQL = f"""
+SELECT make_timestamp(epoch_us("timestamp") // 600000000 * 600000000) AS window_start,
+       make_timestamp(epoch_us("timestamp") // 600000000 * 600000000 + 600000000) AS window_end,
+       action, CAST(count(*) AS BIGINT) AS cnt
+FROM ({_ACTIVITY}) GROUP BY 1, 2, 3
+"""
+
+ACTIVITY_SLIDING_WINDOW_COUNTS_SQL = f"""
+SELECT make_timestamp(s) AS window_start, make_timestamp(s + 1800000000) AS window_end,
+       action, CAST(count(*) AS BIGINT) AS cnt
+FROM (SELECT action, epoch_us("timestamp") // 600000000 * 600000000 - k * 600000000 AS s
+      FROM ({_ACTIVITY}), range(3) r(k)) GROUP BY 1, 2, 3
+"""
+
+_VIEWS = f"SELECT \"partition\", key, \"offset\" AS view_offset, \"timestamp\" AS t1 FROM ({_ACTIVITY}) WHERE action = 'view'"
+_BUYS = f"SELECT \"partition\" AS b_partition, key AS b_key, \"offset\" AS buy_offset, \"timestamp\" AS t2 FROM ({_ACTIVITY}) WHERE action = 'buy'"
+
+HOURLY_VIEW_BUY_PAIRS_SQL = f"""
+SELECT v."partition", v.key, make_timestamp(epoch_us(v.t1) // 3600000000 * 3600000000) AS bucket,
+       v.view_offset, b.buy_offset
+FROM ({_VIEWS}) v JOIN ({_BUYS}) b ON v.key = b.b_key
+  AND epoch_us(v.t1) // 3600000000 = epoch_us(b.t2) // 3600000000
+"""
+
+HOURLY_VIEW_BUY_OUTER_PAIRS_SQL = f"""
+SELECT coalesce(v."partition", b.b_partition) AS "partition", coalesce(v.key, b.b_key) AS key,
+       make_timestamp(coalesce(epoch_us(v.t1), epoch_us(b.t2)) // 3600000000 * 3600000000) AS bucket,
+       v.view_offset, b.buy_offset
+FROM ({_VIEWS}) v FULL JOIN ({_BUYS}) b ON v.key = b.b_key
+  AND epoch_us(v.t1) // 3600000000 = epoch_us(b.t2) // 3600000000
+"""
+
+SLIDING_WINDOW_VIEW_BUY_PAIRS_SQL = f"""
+SELECT "partition", key, make_timestamp(e) AS window_end, view_offset, buy_offset FROM (
+  SELECT v."partition", v.key, v.view_offset, b.buy_offset,
+         unnest(generate_series((greatest(epoch_us(v.t1), epoch_us(b.t2)) // 300000000 + 1) * 300000000,
+                                least(epoch_us(v.t1) + 1200000000, epoch_us(b.t2) + 3600000000)
+                                  // 300000000 * 300000000, 300000000)) AS e
+  FROM ({_VIEWS}) v JOIN ({_BUYS}) b ON v.key = b.b_key)
+"""
