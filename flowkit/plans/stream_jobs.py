@@ -688,11 +688,11 @@ ARRIVAL_BATCH_WORD_COUNTS_SQL = f"""
 SELECT mtime AS batch_time, word, CAST(count(*) AS BIGINT) AS cnt FROM ({_ARRIVAL_WORDS}) GROUP BY 1, 2
 """
 
-RUNNING_WORD_COUNT_SQL = f"""
+RUNNING_WORD_COUNT_STREAM_SQL = f"""
 SELECT word, CAST(count(*) AS BIGINT) AS cnt FROM ({_WORDS}) GROUP BY word
 """
 
-SQL_WORD_COUNT_SQL = f"""
+SQL_WORD_COUNT_STREAM_SQL = f"""
 SELECT word AS value, CAST(count(*) AS BIGINT) AS size FROM ({_WORDS}) GROUP BY word
 """
 
@@ -700,7 +700,7 @@ DURABLE_STATE_WORD_COUNT_SQL = f"""
 SELECT word, CAST(count(*) AS BIGINT) AS total FROM ({_WORDS}) GROUP BY word
 """
 
-WINDOWED_WORD_COUNT_SQL = f"""
+WINDOWED_WORD_COUNT_STREAM_SQL = f"""
 SELECT make_timestamp(epoch_us(mtime) // 10000000 * 10000000) AS window_start,
        make_timestamp(epoch_us(mtime) // 10000000 * 10000000 + 10000000) AS window_end,
        word, CAST(count(*) AS BIGINT) AS cnt
@@ -823,3 +823,26 @@ SELECT "partition", key, make_timestamp(e) AS window_end, view_offset, buy_offse
                                   // 300000000 * 300000000, 300000000)) AS e
   FROM ({_VIEWS}) v JOIN ({_BUYS}) b ON v.key = b.b_key)
 """
+
+
+@_keeps_session_conf
+def lines_from_receiver(spark: SparkSession, folder: str, end_marker: str = "END") -> DataFrame:
+    """Lines delivered by the user-defined receiver, each source stopped at its end marker."""
+    from flowkit.streaming import receiver
+    run = _Run(spark, "receiver")
+    receiver.register(spark)
+    lines = read_table(spark, folder, "text_lines")
+    receiver.stage_sources(lines, run.input, max(1, default_parallelism(spark)))
+    stream = spark.readStream.format("line_receiver").option("path", run.input) \
+        .option("end_marker", end_marker).load()
+    sinks.run_drained(stream, run.checkpoint(), "append", sink_format="parquet", path=run.out,
+                      trigger={"processingTime": "1 second"})
+    return spark.read.parquet(run.out)
+
+
+LINES_FROM_RECEIVER_SQL = """
+SELECT t.path, t.line_no, t.line FROM text_lines t
+LEFT JOIN (SELECT path, min(line_no) AS e FROM text_lines WHERE line = 'END' GROUP BY path) m
+  ON t.path = m.path
+WHERE m.e IS NULL OR t.line_no < m.e
+"""
