@@ -23,6 +23,19 @@ def spread_evenly(df: DataFrame, n: int) -> DataFrame:
     return df.repartition(n)
 
 
+def spread_input(df: DataFrame, slots: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's task slots when its scan yields fewer partitions.
+
+    A large input already arrives in many file splits and is returned
+    unchanged (no extra shuffle); a small file stored as one row group would
+    otherwise put all per-row work (tokenising, parsing) into one task.
+    """
+    want = slots or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def tag_partition(df: DataFrame, out: str = "part") -> DataFrame:
     """Add the number of the partition holding each row."""
     return df.withColumn(out, F.spark_partition_id())

@@ -67,10 +67,25 @@ def _keeps_session_conf(job):
     return wrapper
 
 
-def _line_stream(spark, folder, run: _Run, max_files: int = 16) -> DataFrame:
+# Number of micro-batches a replayed table is split into.
+REPLAY_BATCHES = 4
+
+
+def _stage(spark, df: DataFrame, run: "_Run", key, fmt: str = "parquet", columns=None, **options):
+    """Stage ``df`` clustered by ``key`` as REPLAY_BATCHES files per task slot.
+
+    Returns (schema, files per trigger) so that a replay runs in about
+    REPLAY_BATCHES micro-batches, each taking one file per task slot.
+    """
+    slots = default_parallelism(spark)
+    schema = src.stage_by_batch(df, run.input, key, REPLAY_BATCHES * slots, fmt, columns, **options)
+    return schema, slots
+
+
+def _line_stream(spark, folder, run: _Run) -> DataFrame:
     lines = read_table(spark, folder, "text_lines")
-    schema = src.stage_by_batch(lines, run.input, F.unix_micros("mtime"))
-    return src.file_stream(spark, run.input, schema, max_files=max_files).select(*lines.columns)
+    schema, per_trigger = _stage(spark, lines, run, F.unix_micros("mtime"))
+    return src.file_stream(spark, run.input, schema, max_files=per_trigger).select(*lines.columns)
 
 
 # ---- text line streams ---------------------------------------------------
@@ -156,26 +171,30 @@ def sql_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 @_keeps_session_conf
 def durable_state_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-word totals carried in explicit keyed state, stopped and restarted midway."""
+    """Per-word totals carried in durable keyed state, stopped and restarted midway.
+
+    The state is the streaming aggregate's state store, saved in the query's
+    checkpoint after every batch; the restarted query reloads it and adds
+    the remaining batches, so no batch is lost or counted twice.
+    """
     run = _Run(spark, "state-words")
     _stateful_partitions(spark)
     lines = read_table(spark, folder, "text_lines")
     cut = lines.agg(F.percentile_approx(F.unix_micros("mtime"), 0.5).alias("c")).first()["c"]
     first = lines.where(F.unix_micros("mtime") <= F.lit(cut))
     rest = lines.where(F.unix_micros("mtime") > F.lit(cut))
-    schema = src.stage_by_batch(first, run.input, F.unix_micros("mtime"))
+    schema, per_trigger = _stage(spark, first, run, F.unix_micros("mtime"))
 
     def build():
-        stream = src.file_stream(spark, run.input, schema, max_files=16)
-        toks = ops.words(stream, "line").withColumn("one", F.lit(1))
-        return ops.stateful_totals(toks, "word", "one")
+        stream = src.file_stream(spark, run.input, schema, max_files=per_trigger)
+        return ops.running_word_count(stream, "line", cnt="total")
 
     writer = sinks.batch_folder_writer(run.out)
     sinks.run_drained(build(), run.checkpoint(), "update", foreach_batch=writer)
-    src.stage_by_batch(rest, run.input, F.unix_micros("mtime"))
+    _stage(spark, rest, run, F.unix_micros("mtime"))
     sinks.run_drained(build(), run.checkpoint(), "update", foreach_batch=writer)
-    latest = sinks.latest_per_key(spark, run.out, ["word"], ["rows"])
-    return latest.select("word", F.col("rows").alias("total"))
+    return sinks.latest_per_key(spark, run.out, ["word"], ["total"])
+
 
 
 @_keeps_session_conf
@@ -212,11 +231,11 @@ def word_count_under_two_triggers(spark: SparkSession, folder: str) -> DataFrame
     run = _Run(spark, "triggers")
     _stateful_partitions(spark)
     lines = read_table(spark, folder, "text_lines")
-    schema = src.stage_by_batch(lines, run.input, F.unix_micros("mtime"))
+    schema, per_trigger = _stage(spark, lines, run, F.unix_micros("mtime"))
     out = []
     for name, trig in (("processing_time", {"processingTime": "2 seconds"}),
                        ("available_now", {"availableNow": True})):
-        stream = src.file_stream(spark, run.input, schema, max_files=32)
+        stream = src.file_stream(spark, run.input, schema, max_files=per_trigger)
         counts = ops.running_word_count(stream, "line")
         res = _running(spark, run, counts, ["word"], ["cnt"], trigger=trig, tag=name)
         out.append(res.select(F.lit(name).alias("trigger"), "word", "cnt"))
@@ -245,16 +264,11 @@ def word_counts_saved_per_batch(spark: SparkSession, folder: str, prefix: str =
     base = f"{run.out}/{prefix}"
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        counts = _counts_per_arrival(batch, batch_id).withColumn(
-            "batch_ms", F.unix_millis("batch_time")).persist()
-        try:
-            for row in counts.select("batch_ms").distinct().collect():
-                part = counts.where(F.col("batch_ms") == row["batch_ms"])
-                files.write_lines(part, files.tuple_line("word", "cnt"), f"{base}-{row['batch_ms']}.txt")
-        finally:
-            counts.unpersist()
+        counts = _counts_per_arrival(batch, batch_id).select(
+            F.unix_millis("batch_time").alias("batch_ms"), files.tuple_line("word", "cnt").alias("line"))
+        sinks.write_lines_per_group(counts, "batch_ms", "line", lambda ms: f"{base}-{ms}.txt")
 
-    sinks.run_drained(_line_stream(spark, folder, run, max_files=32), run.checkpoint(), "append",
+    sinks.run_drained(_line_stream(spark, folder, run), run.checkpoint(), "append",
                       foreach_batch=save)
     back = files.read_lines(spark, f"{base}-*.txt", line_sep="\n").withColumn("_f", F.input_file_name())
     ms = F.regexp_extract("_f", rf"{prefix}-(\d+)\.txt", 1).cast("bigint")
@@ -275,8 +289,8 @@ def csv_stream_sex_counts(spark: SparkSession, folder: str) -> DataFrame:
     run = _Run(spark, "csv-sex")
     _stateful_partitions(spark)
     people = read_table(spark, folder, "person_rows").select("name", "age", "sex", "file")
-    src.stage_by_batch(people.select("name", "age", "sex", "file"), run.input, "file", fmt="csv", **_CSV)
-    stream = src.file_stream(spark, run.input, PERSON_CSV_SCHEMA, fmt="csv", max_files=16, **_CSV)
+    _, per_trigger = _stage(spark, people, run, F.col("file"), "csv", ["name", "age", "sex"], **_CSV)
+    stream = src.file_stream(spark, run.input, PERSON_CSV_SCHEMA, fmt="csv", max_files=per_trigger, **_CSV)
     counts = stream.groupBy("sex").agg(F.count(F.lit(1)).alias("cnt"))
     return _running(spark, run, counts, ["sex"], ["cnt"])
 
@@ -348,7 +362,7 @@ def people_stream_into_database(spark: SparkSession, folder: str, url: str | Non
     people = read_table(spark, folder, "person_rows").select("name", "age", "sex", "yarn", "file")
     empty = people.limit(0).select("name", "age", "sex", "yarn", F.lit(0).cast("bigint").alias("batch_id"))
     jdbc.write_table(empty, url, table, "overwrite", driver=driver)
-    schema = src.stage_by_batch(people, run.input, "file")
+    schema, per_trigger = _stage(spark, people, run, F.col("file"))
 
     def insert(batch: DataFrame, batch_id: int) -> None:
         done = jdbc.read_table(spark, url, table, driver=driver).where(F.col("batch_id") == batch_id)
@@ -357,7 +371,7 @@ def people_stream_into_database(spark: SparkSession, folder: str, url: str | Non
         rows = batch.select("name", "age", "sex", "yarn", F.lit(batch_id).cast("bigint").alias("batch_id"))
         jdbc.append_rows(rows, url, table, driver=driver)
 
-    stream = src.file_stream(spark, run.input, schema, max_files=16).select("name", "age", "sex", "yarn")
+    stream = src.file_stream(spark, run.input, schema, max_files=per_trigger).select("name", "age", "sex", "yarn")
     sinks.run_drained(stream, run.checkpoint(), "append", foreach_batch=insert)
     return jdbc.read_table(spark, url, table, driver=driver).select("name", "age", "sex", "yarn")
 
@@ -416,8 +430,8 @@ def fee_stream_with_master(spark: SparkSession, folder: str) -> DataFrame:
                                 .select("hospitalno", "updated_at", "hosp_name", "city"),
                                 "hospitalno", "updated_at").select("hospitalno", "hosp_name", "city")
     latest, _ = joins.checked_broadcast(latest)
-    schema = src.stage_by_batch(fees, run.input, F.pmod(F.col("fee_id"), F.lit(16)))
-    stream = src.file_stream(spark, run.input, schema, max_files=4)
+    schema, per_trigger = _stage(spark, fees, run, F.col("fee_id"))
+    stream = src.file_stream(spark, run.input, schema, max_files=per_trigger)
     out = stream.join(latest, "hospitalno", "left").select(
         "fee_id", "hospitalno", "charged_at", (F.col("qty") * F.col("unit_price")).alias("amount"),
         "hosp_name", "city")
@@ -430,8 +444,8 @@ def fee_stream_saved_as_records(spark: SparkSession, folder: str) -> DataFrame:
     """Fee lines streamed and saved batch by batch as typed record files, read back."""
     run = _Run(spark, "fee-records")
     fees = read_table(spark, folder, "fee_items")
-    schema = src.stage_by_batch(fees, run.input, F.pmod(F.col("fee_id"), F.lit(16)))
-    stream = src.file_stream(spark, run.input, schema, max_files=4).select(*fees.columns)
+    schema, per_trigger = _stage(spark, fees, run, F.col("fee_id"))
+    stream = src.file_stream(spark, run.input, schema, max_files=per_trigger).select(*fees.columns)
     sinks.run_drained(stream, run.checkpoint(), "append", sink_format="parquet", path=run.out)
     return spark.read.parquet(run.out)
 

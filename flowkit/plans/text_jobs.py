@@ -24,6 +24,11 @@ def _lines(spark, folder) -> DataFrame:
     return read_table(spark, folder, "text_lines")
 
 
+def _spread_lines(spark, folder, *cols) -> DataFrame:
+    """Lines (only ``cols``) spread over the task slots before per-line work."""
+    return layout.spread_input(_lines(spark, folder).select(*cols))
+
+
 # Tokens of ``line`` cut at single spaces, trailing empty tokens dropped (DuckDB dialect).
 TOKENS_SQL_EXPR = """CASE WHEN line = '' THEN ['']
      WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
@@ -32,7 +37,7 @@ TOKENS_SQL_EXPR = """CASE WHEN line = '' THEN ['']
 
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of every space-separated token over all lines."""
-    return count_words(_lines(spark, folder), "line", "word", "cnt")
+    return count_words(_spread_lines(spark, folder, "line"), "line", "word", "cnt")
 
 
 WORD_COUNTS_SQL = f"""
@@ -51,7 +56,7 @@ def ranked_word_counts(spark: SparkSession, input_dir: str, output_dir: str) ->
     distributed total sort, written in partition order so the files read in
     name order give the ranked lines.
     """
-    lines = spark.read.parquet(input_dir)
+    lines = layout.spread_input(spark.read.parquet(input_dir).select("line"))
     counts = count_words(lines, "line", "word", "cnt")
     ranked = ordering.sort_with_position(counts, [F.col("cnt").desc(), F.col("word").asc()], "rank")
     ranked.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "rank") \
@@ -76,7 +81,8 @@ SELECT word, cnt, CAST(row_number() OVER (ORDER BY cnt DESC, word) AS BIGINT) AS
 
 def line_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every token of every line with its 0-based position."""
-    return explode_tokens(_lines(spark, folder), "line", "token", keep=("path", "line_no"), with_pos="pos") \
+    lines = _spread_lines(spark, folder, "path", "line_no", "line")
+    return explode_tokens(lines, "line", "token", keep=("path", "line_no"), with_pos="pos") \
         .select("path", "line_no", F.col("pos").cast("int"), "token")
 
 
@@ -118,7 +124,8 @@ SELECT path, line_no, line, mtime FROM text_lines
 
 def upper_cased_by_command(spark: SparkSession, folder: str) -> DataFrame:
     """Every line passed through ``tr a-z A-Z`` on the executors."""
-    return udx.pipe_column(_lines(spark, folder), "line", ["tr", "a-z", "A-Z"], "upper",
+    return udx.pipe_column(_spread_lines(spark, folder, "path", "line_no", "line"), "line",
+                           ["tr", "a-z", "A-Z"], "upper",
                            ["path", "line_no"])
 
 

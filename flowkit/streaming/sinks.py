@@ -71,3 +71,42 @@ def all_batches(spark: SparkSession, out_dir: str, keep_batch_id: bool = False)
     """Union of every batch folder's rows."""
     rows = spark.read.parquet(out_dir)
     return rows if keep_batch_id else rows.drop(BATCH_ID)
+
+
+def write_lines_per_group(df: DataFrame, group: str, line: str, folder_of: Callable[[object], str]) -> int:
+    """Write each group's lines into its own text folder ``folder_of(group value)`` in one pass.
+
+    Rows are clustered by the group, so each group is written by exactly one
+    task as ``part-00000``; writing the same batch again overwrites the same
+    files.  Folders are created through the file system named by the path
+    (local, HDFS or object stores via ``pyarrow.fs``).  Returns the number of
+    groups written.
+    """
+    import pyarrow as pa
+
+    def write(batches):
+        from pyarrow import fs as pafs
+        current, sink, written = None, None, 0
+        try:
+            for batch in batches:
+                groups = batch.column(group).to_pylist()
+                lines = batch.column(line).to_pylist()
+                for g, text in zip(groups, lines):
+                    if g != current:
+                        if sink is not None:
+                            sink.close()
+                        target = folder_of(g)
+                        filesystem, base = pafs.FileSystem.from_uri(
+                            target if "://" in target else "file://" + target.replace("file:", "", 1))
+                        filesystem.create_dir(base, recursive=True)
+                        sink = filesystem.open_output_stream(f"{base}/part-00000")
+                        current, written = g, written + 1
+                    sink.write((text + "\n").encode("utf-8"))
+        finally:
+            if sink is not None:
+                sink.close()
+        yield pa.RecordBatch.from_arrays([pa.array([written], pa.int64())], names=["groups"])
+
+    clustered = df.select(group, line).repartition(group).sortWithinPartitions(group)
+    done = clustered.mapInArrow(write, "groups long")
+    return int(done.agg(F.sum("groups")).first()[0] or 0)
