@@ -18,7 +18,7 @@ from flowkit.operators import aggregate as agg
 from flowkit.operators import joins, layout, ordering
 from flowkit.operators.side_results import write_observing_sum
 from flowkit.sources import catalog, files, jdbc, records
-from flowkit.sources.tables import read_table
+from flowkit.sources.tables import read_table, table_path
 from flowkit.session import work_dir
 
 
@@ -95,13 +95,14 @@ WHERE f.hospitalno = 'H330100'
 def fees_enriched_from_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Left join of catalog tables: every fee line with every version of its hospital.
 
-    Both inputs are read by name from the catalog; the master data is kept in
-    memory and shipped to all executors.
+    Both inputs are registered as external catalog tables over their files
+    (no copy) and read by name; the master data is kept in memory and shipped
+    to all executors.
     """
     db = "fee_catalog"
     catalog.ensure_database(spark, db, work_dir(spark, "catalog-db"))
-    catalog.save_managed(_fees(spark, folder), f"{db}.fee_items")
-    catalog.save_managed(_hospitals(spark, folder), f"{db}.hospitals")
+    catalog.register_files(spark, f"{db}.fee_items", table_path(folder, "fee_items"))
+    catalog.register_files(spark, f"{db}.hospitals", table_path(folder, "hospitals"))
     big = catalog.read_named(spark, f"{db}.fee_items").select("hospitalno", "fee_id", "qty", "unit_price")
     small = catalog.read_named(spark, f"{db}.hospitals").select("hospitalno", "hosp_name", "level", "city").cache()
     small_b, _ = joins.checked_broadcast(small)

@@ -53,14 +53,14 @@ def ranked_word_counts(spark: SparkSession, input_dir: str, output_dir: str) ->
     ``read_format``; Parquet here); ``output_dir`` receives one text line
     ``word<TAB>cnt`` per word in rank order.  Ranks are 1-based, by count
     descending then word ascending by code point.  The ranking is a
-    distributed total sort, written in partition order so the files read in
-    name order give the ranked lines.
+    distributed total sort whose partitions are ordered ranges, so each range
+    is written as its own part file and the files read in name order give the
+    ranked lines, without a second shuffle.
     """
     lines = layout.spread_input(spark.read.parquet(input_dir).select("line"))
     counts = count_words(lines, "line", "word", "cnt")
     ranked = ordering.sort_with_position(counts, [F.col("cnt").desc(), F.col("word").asc()], "rank")
-    ranked.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "rank") \
-          .sortWithinPartitions("rank") \
+    ranked.sortWithinPartitions("rank") \
           .select(F.concat_ws("\t", "word", F.col("cnt").cast("string")).alias("value")) \
           .write.mode("overwrite").text(output_dir)
     return ranked.select("word", "cnt", "rank")

@@ -21,6 +21,13 @@ def save_external(df: DataFrame, name: str, path: str) -> None:
     df.write.mode("overwrite").option("path", path).saveAsTable(name)
 
 
+def register_files(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
+    """Register existing files as an external catalog table (metadata only, no copy)."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source=fmt)
+
+
 def read_named(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 

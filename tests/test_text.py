@@ -54,3 +54,21 @@ def test_word_count_plan_stays_in_the_jvm(spark):
     df = spark.createDataFrame([(x,) for x in string.ascii_lowercase], "line string")
     plan = count_words(df, "line")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "HashAggregate" in plan
+
+
+def test_ranked_word_counts_are_saved_in_rank_order(spark, tmp_path):
+    import glob
+
+    from flowkit.plans import text_jobs
+    lines = [("b a c a",), ("c  a",), ("d\r",), ("",)] * 50
+    src = str(tmp_path / "lines")
+    spark.createDataFrame(lines, "line string").repartition(3).write.parquet(src)
+    out = str(tmp_path / "ranked")
+    ranked = text_jobs.ranked_word_counts(spark, src, out).orderBy("rank").collect()
+    assert [r["rank"] for r in ranked] == list(range(1, len(ranked) + 1))
+    assert [(r["word"], r["cnt"]) for r in ranked][:3] == [("a", 150), ("", 100), ("c", 100)]
+    saved = []
+    for f in sorted(glob.glob(out + "/part-*")):
+        with open(f, encoding="utf-8", newline="") as fh:
+            saved += fh.read().split("\n")[:-1]
+    assert saved == [f"{r['word']}\t{r['cnt']}" for r in ranked]
