@@ -78,3 +78,21 @@ def test_session_setting_is_restored(spark, small_dir):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     stream_jobs.running_word_count_stream(spark, small_dir)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_rate_micro_batches_are_repeatable(spark):
+    root = work_dir(spark, "rate-test")
+    got = {}
+    stream = src.rate_micro_batches(spark, rows_per_batch=10)
+    sinks.run_drained(stream, f"{root}/ck", "append", trigger={"once": True},
+                      foreach_batch=lambda d, i: got.__setitem__(i, sorted(r["value"] for r in d.collect())))
+    assert got[0] == list(range(10))
+
+
+def test_socket_source_is_lazy(spark):
+    lines = src.socket_lines(spark, "localhost", 9)
+    assert lines.isStreaming and lines.columns == ["value"]
+
+
+def test_rate_source_schema(spark):
+    assert src.rate_stream(spark, rows_per_second=10).columns == ["timestamp", "value"]
