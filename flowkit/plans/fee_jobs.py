@@ -232,16 +232,22 @@ SELECT 'by_code', fee_code, CAST(count(*) AS BIGINT) FROM fee_items WHERE qty <
 
 
 def _write_partition_file(folder: str):
+    """Per-partition side effect: one connection (here a file stream) per partition."""
     def write(rows):
-        import os
         import uuid
-        rows = list(rows)
-        if not rows:
-            return
-        path = os.path.join(folder, f"part-{uuid.uuid4().hex}.tsv")
-        with open(path, "w", encoding="utf-8") as fh:
+
+        from pyarrow import fs as pafs
+        uri = folder if "://" in folder else "file://" + folder.replace("file:", "", 1)
+        filesystem, base = pafs.FileSystem.from_uri(uri)
+        sink = None
+        try:
             for r in rows:
-                fh.write(f"{r['fee_id']}\t{r['fee_code']}\n")
+                if sink is None:
+                    sink = filesystem.open_output_stream(f"{base}/part-{uuid.uuid4().hex}.tsv")
+                sink.write(f"{r['fee_id']}\t{r['fee_code']}\n".encode("utf-8"))
+        finally:
+            if sink is not None:
+                sink.close()
     return write
 
 
@@ -251,7 +257,7 @@ def fees_written_per_partition(spark: SparkSession, folder: str) -> DataFrame:
     Stands for writing to an external store with one connection per
     partition; the files are then read back as (fee_id, fee_code).
     """
-    out = work_dir(spark, "for-each").replace("file:", "")
+    out = work_dir(spark, "for-each")
     _fees(spark, folder).select("fee_id", "fee_code").foreachPartition(_write_partition_file(out))
     back = spark.read.option("sep", "\t").schema("fee_id bigint, fee_code string").csv(out)
     return back
@@ -351,3 +357,24 @@ def fee_range_from_database(spark: SparkSession, folder: str, lo: int = RANGE_LO
 FEE_RANGE_FROM_DATABASE_SQL = f"""
 SELECT * FROM fee_items WHERE fee_id >= {RANGE_LO} AND fee_id < {RANGE_HI}
 """
+
+
+def fee_lines_per_hospital_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Skew report of the fee lines: lines per hospital code (null a group), its share of
+    all lines and its rank, largest first.  Sizes salting and broadcast limits from the data.
+
+    The grand total is one number taken from the per-code counts; the rank is
+    a distributed total sort, so no step gathers all codes in one task.
+    """
+    per_code = _fees(spark, folder).groupBy("hospitalno").agg(F.count(F.lit(1)).alias("lines"))
+    total = per_code.agg(F.sum("lines")).first()[0] or 0
+    ranked = ordering.sort_with_position(
+        per_code, [F.col("lines").desc(), F.col("hospitalno").asc_nulls_first()], "rank")
+    return ranked.select("hospitalno", "lines", (F.col("lines") / F.lit(max(total, 1))).alias("share"), "rank")
+
+
+FEE_LINES_PER_HOSPITAL_CODE_SQL = """
+SELECT hospitalno, CAST(count(*) AS BIGINT) AS lines, count(*) / sum(count(*)) OVER () AS share,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, hospitalno NULLS FIRST) AS BIGINT) AS rank
+FROM fee_items GROUP BY hospitalno
+"""

@@ -193,3 +193,25 @@ LEFT JOIN (SELECT path, min(line_no) AS e FROM text_lines WHERE line = 'END' GRO
   ON t.path = m.path
 WHERE m.e IS NULL OR t.line_no < m.e
 """
+
+
+def top_words_per_landing_day(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent words of each UTC landing day, ranked by count then word.
+
+    Counts are aggregated per (day, word) first; the per-day ranking then
+    sees one row per distinct word of the day, never the raw tokens.
+    """
+    lines = layout.spread_input(_lines(spark, folder).select("line", utc_day(F.col("mtime")).alias("day")))
+    counts = count_words(lines, "line", "word", "cnt", keys=("day",))
+    w = Window.partitionBy("day").orderBy(F.col("cnt").desc(), F.col("word").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return ranked.select("day", F.col("rank").cast("int"), "word", "cnt")
+
+
+TOP_WORDS_PER_LANDING_DAY_SQL = f"""
+SELECT day, CAST(rank AS INTEGER) AS rank, word, cnt FROM (
+  SELECT day, word, CAST(count(*) AS BIGINT) AS cnt,
+         row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, word) AS rank
+  FROM (SELECT CAST(timezone('UTC', mtime) AS DATE) AS day, unnest({TOKENS_SQL_EXPR}) AS word
+        FROM text_lines) GROUP BY day, word) WHERE rank <= 10
+"""

@@ -32,3 +32,26 @@ def test_job_matches_sql_on_odd_tables(spark, odd_dir, mod, job, sql):
 
 def test_sql_covers_most_jobs():
     assert len(jobs_with_sql()) >= 70
+
+
+def test_partition_laws_on_score_rows(spark, mid_dir):
+    from collections import Counter
+
+    hashed = score_jobs.rows_placed_by_student_hash(spark, mid_dir).collect()
+    parts = {}
+    for r in hashed:
+        parts.setdefault(r["student"], set()).add(r["part"])
+    assert all(len(p) == 1 for p in parts.values()) and all(0 <= r["part"] < 8 for r in hashed)
+    ranged = sorted((r["pos"], r["part"]) for r in score_jobs.rows_placed_by_position_range(spark, mid_dir).collect())
+    assert all(a[1] <= b[1] for a, b in zip(ranged, ranged[1:]))
+    sizes = Counter(p for _, p in ranged)
+    assert all(len(ranged) / 16 <= c <= 2 * len(ranged) / 8 for c in sizes.values())
+    ruled = score_jobs.rows_placed_by_slice_rule(spark, mid_dir).collect()
+    assert all(r["part"] == r["slice_id"] % 8 for r in ruled)
+
+
+def test_repartition_is_even(spark, mid_dir):
+    from pyspark.sql import functions as F
+    sizes = [r["count"] for r in topic_jobs.records_spread_evenly(spark, mid_dir)
+             .groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 16 and max(sizes) - min(sizes) <= 0.05 * sum(sizes) / 16 + 2
