@@ -53,12 +53,16 @@ def register_mean_aggregate(spark: SparkSession, name: str) -> None:
 
 def mean_via_registered_aggregate(spark: SparkSession, view: str, column: str, fn: str,
                                   out: str) -> DataFrame:
-    """SQL calling the registered aggregate over per-partition partial states."""
+    """SQL calling the registered aggregate over per-partition partial states.
+
+    A neutral state (0, 0) is always added, so empty input still yields one
+    row (a null mean), as a SQL aggregate does.
+    """
     return spark.sql(f"""
         SELECT {fn}(s, c) AS {out}
-        FROM (SELECT spark_partition_id() AS p, sum(CAST({column} AS DECIMAL(38,0))) AS s,
-                     count({column}) AS c
-              FROM {view} GROUP BY spark_partition_id())""")
+        FROM (SELECT sum(CAST({column} AS DECIMAL(38,0))) AS s, count({column}) AS c
+              FROM {view} GROUP BY spark_partition_id()
+              UNION ALL SELECT CAST(0 AS DECIMAL(38,0)), CAST(0 AS BIGINT))""")
 
 
 @dataclass
