@@ -168,8 +168,11 @@ SELECT file, name, age, sex, yarn FROM person_rows WHERE name IS NOT NULL
 def names_containing(spark: SparkSession, folder: str, q: str = "ai") -> DataFrame:
     """Names containing ``q``, gathered as a side output of the pass that writes all records."""
     path = work_dir(spark, "people-pass")
-    write_with_matches(_people(spark, folder), F.col("name").contains(q), path)
-    return spark.read.parquet(f"{path}/_match=true").select("name")
+    people = _people(spark, folder)
+    write_with_matches(people, F.col("name").contains(q), path)
+    schema = T.StructType(people.schema.fields + [T.StructField("_match", T.BooleanType())])
+    written = spark.read.schema(schema).parquet(path)
+    return written.where(F.col("_match")).select("name")
 
 
 NAMES_CONTAINING_SQL = """
@@ -183,6 +186,8 @@ def people_json_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "json-parquet")
     files.write_format(_people(spark, folder), f"{root}/json", "json")
     inferred = files.read_format(spark, f"{root}/json", "json")
+    if not inferred.columns:
+        return spark.createDataFrame([], "file string, name string, age bigint, sex string, yarn bigint")
     files.write_format(inferred, f"{root}/parquet", "parquet")
     back = files.read_format(spark, f"{root}/parquet", "parquet")
     return back.select("file", "name", F.col("age").cast("bigint"), "sex", F.col("yarn").cast("bigint"))

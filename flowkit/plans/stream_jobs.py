@@ -98,8 +98,7 @@ def stream_tokens_with_length(spark: SparkSession, folder: str) -> DataFrame:
     stream = _line_stream(spark, folder, run)
     toks = stream.select("path", "line_no", F.explode(tokenize("line", drop_empty=True)).alias("token"))
     toks = toks.withColumn("len", F.char_length("token").cast("int"))
-    sinks.run_drained(toks, run.checkpoint(), "append", sink_format="parquet", path=run.out)
-    return spark.read.parquet(run.out)
+    return sinks.run_to_files(toks, run.checkpoint(), run.out)
 
 
 def _counts_per_arrival(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -112,9 +111,9 @@ def arrival_batch_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts per batch of newly arrived files (counts restart every batch)."""
     run = _Run(spark, "file-batch-words")
     stream = _line_stream(spark, folder, run)
-    sinks.run_drained(stream, run.checkpoint(), "append",
-                      foreach_batch=sinks.batch_folder_writer(run.out, _counts_per_arrival))
-    return sinks.all_batches(spark, run.out)
+    writer = sinks.batch_folder_writer(run.out, _counts_per_arrival)
+    sinks.run_drained(stream, run.checkpoint(), "append", foreach_batch=writer)
+    return sinks.all_batches(spark, writer)
 
 
 @_keeps_session_conf
@@ -138,15 +137,15 @@ def line_stream_batch_word_counts(spark: SparkSession, folder: str, host: str |
         counts.show(20, truncate=False)
         return counts
 
-    sinks.run_drained(stream, run.checkpoint(), "append",
-                      foreach_batch=sinks.batch_folder_writer(run.out, count_and_print))
-    return sinks.all_batches(spark, run.out)
+    writer = sinks.batch_folder_writer(run.out, count_and_print)
+    sinks.run_drained(stream, run.checkpoint(), "append", foreach_batch=writer)
+    return sinks.all_batches(spark, writer)
 
 
 def _running(spark, run, counts, keys, values, mode="update", trigger=None, tag="q"):
-    sinks.run_drained(counts, run.checkpoint(tag), mode, trigger=trigger,
-                      foreach_batch=sinks.batch_folder_writer(f"{run.out}-{tag}"))
-    return sinks.latest_per_key(spark, f"{run.out}-{tag}", keys, values)
+    writer = sinks.batch_folder_writer(f"{run.out}-{tag}")
+    sinks.run_drained(counts, run.checkpoint(tag), mode, trigger=trigger, foreach_batch=writer)
+    return sinks.latest_per_key(spark, writer, keys, values)
 
 
 @_keeps_session_conf
@@ -193,7 +192,7 @@ def durable_state_word_count(spark: SparkSession, folder: str) -> DataFrame:
     sinks.run_drained(build(), run.checkpoint(), "update", foreach_batch=writer)
     _stage(spark, rest, run, F.unix_micros("mtime"))
     sinks.run_drained(build(), run.checkpoint(), "update", foreach_batch=writer)
-    return sinks.latest_per_key(spark, run.out, ["word"], ["total"])
+    return sinks.latest_per_key(spark, writer, ["word"], ["total"])
 
 
 
@@ -220,9 +219,9 @@ def top_words_per_arrival_batch(spark: SparkSession, folder: str, n: int = 10) -
         ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
         return ranked.select("batch_time", F.col("rank").cast("int"), "word", "cnt")
 
-    sinks.run_drained(_line_stream(spark, folder, run), run.checkpoint(), "append",
-                      foreach_batch=sinks.batch_folder_writer(run.out, top))
-    return sinks.all_batches(spark, run.out)
+    writer = sinks.batch_folder_writer(run.out, top)
+    sinks.run_drained(_line_stream(spark, folder, run), run.checkpoint(), "append", foreach_batch=writer)
+    return sinks.all_batches(spark, writer)
 
 
 @_keeps_session_conf
@@ -252,9 +251,9 @@ def console_heads(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
         first.show(n, truncate=False)
         return first.select(F.lit(batch_id).alias("batch_id"), "path", "line_no", "line")
 
-    sinks.run_drained(_line_stream(spark, folder, run), run.checkpoint(), "append",
-                      foreach_batch=sinks.batch_folder_writer(run.out, head))
-    return sinks.all_batches(spark, run.out)
+    writer = sinks.batch_folder_writer(run.out, head)
+    sinks.run_drained(_line_stream(spark, folder, run), run.checkpoint(), "append", foreach_batch=writer)
+    return sinks.all_batches(spark, writer)
 
 
 @_keeps_session_conf
@@ -270,7 +269,8 @@ def word_counts_saved_per_batch(spark: SparkSession, folder: str, prefix: str =
 
     sinks.run_drained(_line_stream(spark, folder, run), run.checkpoint(), "append",
                       foreach_batch=save)
-    back = files.read_lines(spark, f"{base}-*.txt", line_sep="\n").withColumn("_f", F.input_file_name())
+    text = T.StructType([T.StructField("value", T.StringType())])
+    back = sinks.read_result(spark, f"{base}-*.txt", text, "text", lineSep="\n").withColumn("_f", F.input_file_name())
     ms = F.regexp_extract("_f", rf"{prefix}-(\d+)\.txt", 1).cast("bigint")
     return back.select(ms.alias("batch_ms"), F.col("value").alias("line"))
 
@@ -300,12 +300,13 @@ def year_folder_csv_stream(spark: SparkSession, folder: str) -> DataFrame:
     """CSV user files streamed from ``yarn=YEAR`` folders, the year discovered from the path."""
     run = _Run(spark, "csv-years")
     people = read_table(spark, folder, "person_rows").select("name", "age", "sex", "yarn")
+    if people.limit(1).count() == 0:
+        return spark.createDataFrame([], "name string, age int, sex string, yarn int")
     src.stage_partitioned(people, run.input, ["yarn"], fmt="csv", **_CSV)
     stream = src.file_stream(spark, run.input, PERSON_CSV_SCHEMA, fmt="csv", max_files=4,
                              basePath=run.input, **_CSV)
     out = stream.select("name", "age", "sex", F.col("yarn").cast("int"))
-    sinks.run_drained(out, run.checkpoint(), "append", sink_format="parquet", path=run.out)
-    return spark.read.parquet(run.out)
+    return sinks.run_to_files(out, run.checkpoint(), run.out)
 
 
 @_keeps_session_conf
@@ -344,7 +345,9 @@ def output_modes_per_batch(spark: SparkSession, folder: str) -> DataFrame:
             sinks.run_drained(counts(), run.checkpoint(mode), mode, foreach_batch=writer(mode))
 
     src.feed_in_order(people, "yarn", run.input, years, drain)
-    return spark.read.parquet(f"{run.out}/*/*").select("mode", "batch", "sex", "cnt")
+    schema = T.StructType([T.StructField("mode", T.StringType()), T.StructField("batch", T.IntegerType()),
+                           T.StructField("sex", T.StringType()), T.StructField("cnt", T.LongType())])
+    return sinks.read_result(spark, f"{run.out}/*/*", schema)
 
 
 @_keeps_session_conf
@@ -389,13 +392,15 @@ def queued_slice_score_counts(spark: SparkSession, folder: str) -> DataFrame:
     def count(batch: DataFrame, batch_id: int) -> DataFrame:
         return batch.groupBy("slice_id", "score").agg(F.count(F.lit(1)).alias("cnt"))
 
+    writer = sinks.batch_folder_writer(run.out, count)
+    writer.prepare(src.file_stream(spark, run.input, scores.schema))
+
     def drain():
         stream = src.file_stream(spark, run.input, scores.schema)
-        sinks.run_drained(stream, run.checkpoint(), "append",
-                          foreach_batch=sinks.batch_folder_writer(run.out, count))
+        sinks.run_drained(stream, run.checkpoint(), "append", foreach_batch=writer)
 
     src.feed_in_order(scores, "slice_id", run.input, slices, drain)
-    return sinks.all_batches(spark, run.out)
+    return sinks.all_batches(spark, writer)
 
 
 @_keeps_session_conf
@@ -407,15 +412,19 @@ def recovered_student_totals(spark: SparkSession, folder: str) -> DataFrame:
     scores = read_table(spark, folder, "score_rows")
     slices = [r[0] for r in scores.select("slice_id").distinct().orderBy("slice_id").collect()]
 
-    def drain():
+    def totals():
         stream = src.file_stream(spark, run.input, scores.schema)
-        totals = stream.groupBy("student").agg(F.sum(F.col("score").cast("bigint")).alias("total"),
-                                               F.count(F.lit(1)).alias("rows"))
-        sinks.run_drained(totals, run.checkpoint(), "update",
-                          foreach_batch=sinks.batch_folder_writer(run.out))
+        return stream.groupBy("student").agg(F.sum(F.col("score").cast("bigint")).alias("total"),
+                                             F.count(F.lit(1)).alias("rows"))
+
+    writer = sinks.batch_folder_writer(run.out)
+    writer.prepare(totals())
+
+    def drain():
+        sinks.run_drained(totals(), run.checkpoint(), "update", foreach_batch=writer)
 
     src.feed_in_order(scores, "slice_id", run.input, slices, drain)
-    return sinks.latest_per_key(spark, run.out, ["student"], ["total", "rows"])
+    return sinks.latest_per_key(spark, writer, ["student"], ["total", "rows"])
 
 
 # ---- fee streams ---------------------------------------------------------
@@ -435,8 +444,7 @@ def fee_stream_with_master(spark: SparkSession, folder: str) -> DataFrame:
     out = stream.join(latest, "hospitalno", "left").select(
         "fee_id", "hospitalno", "charged_at", (F.col("qty") * F.col("unit_price")).alias("amount"),
         "hosp_name", "city")
-    sinks.run_drained(out, run.checkpoint(), "append", sink_format="parquet", path=run.out)
-    return spark.read.parquet(run.out)
+    return sinks.run_to_files(out, run.checkpoint(), run.out)
 
 
 @_keeps_session_conf
@@ -446,8 +454,7 @@ def fee_stream_saved_as_records(spark: SparkSession, folder: str) -> DataFrame:
     fees = read_table(spark, folder, "fee_items")
     schema, per_trigger = _stage(spark, fees, run, F.col("fee_id"))
     stream = src.file_stream(spark, run.input, schema, max_files=per_trigger).select(*fees.columns)
-    sinks.run_drained(stream, run.checkpoint(), "append", sink_format="parquet", path=run.out)
-    return spark.read.parquet(run.out)
+    return sinks.run_to_files(stream, run.checkpoint(), run.out)
 
 
 # ---- message-topic streams -----------------------------------------------
@@ -468,8 +475,7 @@ def decoded_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     stream = ops.dedupe_records(_topics(spark, folder, run, TOPICS))
     out = stream.select(rec.utf8_lenient("key").alias("key"), rec.utf8_lenient("value").alias("value"),
                         "topic", "partition", "offset", "timestamp", "timestampType")
-    sinks.run_drained(out, run.checkpoint(), "append", sink_format="parquet", path=run.out)
-    return spark.read.parquet(run.out)
+    return sinks.run_to_files(out, run.checkpoint(), run.out)
 
 
 @_keeps_session_conf
@@ -484,9 +490,9 @@ def consumed_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
             F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
             F.count(F.lit(1)).alias("records"))
 
-    sinks.run_drained(stream, run.checkpoint(), "append",
-                      foreach_batch=sinks.batch_folder_writer(run.out, ranges))
-    per_batch = sinks.all_batches(spark, run.out)
+    writer = sinks.batch_folder_writer(run.out, ranges)
+    sinks.run_drained(stream, run.checkpoint(), "append", foreach_batch=writer)
+    per_batch = sinks.all_batches(spark, writer)
     return per_batch.groupBy("topic", "partition").agg(
         F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"),
         F.sum("records").cast("bigint").alias("records"))
@@ -531,8 +537,9 @@ def running_purchase_totals(spark: SparkSession, folder: str) -> DataFrame:
     _stateful_partitions(spark)
     buys = _activity(spark, folder, run).where((F.col("action") == "buy") & F.col("key").isNotNull())
     state = ops.stateful_totals(buys, "key", "amount")
-    sinks.run_drained(state, run.checkpoint(), "update", foreach_batch=sinks.batch_folder_writer(run.out))
-    latest = sinks.latest_per_key(spark, run.out, ["key"], ["rows", "total"])
+    writer = sinks.batch_folder_writer(run.out)
+    sinks.run_drained(state, run.checkpoint(), "update", foreach_batch=writer)
+    latest = sinks.latest_per_key(spark, writer, ["key"], ["rows", "total"])
     return latest.select("key", F.col("rows").alias("purchases"), F.col("total").alias("amount"))
 
 
@@ -570,16 +577,18 @@ def activity_watermarked_counts(spark: SparkSession, folder: str, delay: str = "
         "_arrival", F.floor(F.col("offset") * batches / (F.col("_top") + 1)).cast("int")).drop("_top")
     schema = T.StructType(records.schema.fields + [T.StructField("_arrival", T.IntegerType())])
 
-    def drain():
+    def counts_stream():
         stream = ops.dedupe_records(src.file_stream(spark, run.input, schema))
         parsed = stream.withColumn("_a", rec.parse_activity(rec.utf8_or_null("value"))).where(F.col("_a.ok"))
         counts = parsed.select("timestamp", F.col("_a.action").alias("action")) \
             .withWatermark("timestamp", delay)
-        counts = ops.windowed_counts(counts, "timestamp", "10 minutes", None, "action")
-        sinks.run_drained(counts, run.checkpoint(), "append", sink_format="parquet", path=run.out)
+        return ops.windowed_counts(counts, "timestamp", "10 minutes", None, "action")
+
+    def drain():
+        sinks.run_drained(counts_stream(), run.checkpoint(), "append", sink_format="parquet", path=run.out)
 
     src.feed_in_order(arrival, "_arrival", run.input, list(range(batches)), drain)
-    return spark.read.parquet(run.out)
+    return sinks.read_result(spark, run.out, counts_stream().schema)
 
 
 def _sides(spark, folder, run, max_files: int = 8):
@@ -606,8 +615,7 @@ def hourly_view_buy_pairs(spark: SparkSession, folder: str) -> DataFrame:
     buys = buys.withColumn("buy_bucket", ops.bucket_start(F.col("t2"), ops.HOUR_US))
     pairs = views.join(buys, (views["key"] == buys["buy_key"]) & (views["bucket"] == buys["buy_bucket"]))
     out = pairs.select("partition", "key", "bucket", "view_offset", "buy_offset")
-    sinks.run_drained(out, run.checkpoint(), "append", sink_format="parquet", path=run.out)
-    return spark.read.parquet(run.out)
+    return sinks.run_to_files(out, run.checkpoint(), run.out)
 
 
 @_keeps_session_conf
@@ -635,7 +643,7 @@ def hourly_view_buy_outer_pairs(spark: SparkSession, folder: str, how: str = "fu
         .unionByName(marker_rows.withColumn("timestamp", future + F.expr("INTERVAL 30 DAYS"))
                      .withColumn("offset", F.col("offset") - 2).withColumn("_step", F.lit(2)))
 
-    def drain():
+    def joined_stream():
         stream = ops.dedupe_records(src.file_stream(spark, run.input, schema))
         parsed = stream.withColumn("_a", rec.parse_activity(rec.utf8_or_null("value"))).where(F.col("_a.ok"))
         act = parsed.select("partition", "offset", "timestamp", rec.utf8_or_null("key").alias("key"),
@@ -649,14 +657,16 @@ def hourly_view_buy_outer_pairs(spark: SparkSession, folder: str, how: str = "fu
         cond = (F.col("v_key") == F.col("b_key")) & (F.col("v_w") == F.col("b_w")) & F.col("v_key").isNotNull()
         joined = views.join(buys, cond,
                             f"{how}_outer" if how != "full" else "full_outer")
-        out = joined.select(F.coalesce("v_partition", "b_partition").alias("partition"),
-                            F.coalesce("v_key", "b_key").alias("key"),
-                            F.coalesce(F.col("v_w.start"), F.col("b_w.start")).alias("bucket"),
-                            "view_offset", "buy_offset")
-        sinks.run_drained(out, run.checkpoint(), "append", sink_format="parquet", path=run.out)
+        return joined.select(F.coalesce("v_partition", "b_partition").alias("partition"),
+                             F.coalesce("v_key", "b_key").alias("key"),
+                             F.coalesce(F.col("v_w.start"), F.col("b_w.start")).alias("bucket"),
+                             "view_offset", "buy_offset")
+
+    def drain():
+        sinks.run_drained(joined_stream(), run.checkpoint(), "append", sink_format="parquet", path=run.out)
 
     src.feed_in_order(steps, "_step", run.input, [0, 1, 2], drain)
-    return spark.read.parquet(run.out).where(F.col("partition") >= 0)
+    return sinks.read_result(spark, run.out, joined_stream().schema).where(F.col("partition") >= 0)
 
 
 @_keeps_session_conf
@@ -684,8 +694,7 @@ def sliding_window_view_buy_pairs(spark: SparkSession, folder: str, view_minutes
     pairs = views.join(buys, cond)
     out = pairs.select("partition", "key", F.explode(ops.window_ends_between(F.col("t1"), F.col("t2"), a, b, s))
                        .alias("window_end"), "view_offset", "buy_offset")
-    sinks.run_drained(out, run.checkpoint(), "append", sink_format="parquet", path=run.out)
-    return spark.read.parquet(run.out)
+    return sinks.run_to_files(out, run.checkpoint(), run.out)
 
 
 # ---- the same results as plain SQL (DuckDB dialect, tables as views) --------
@@ -849,9 +858,7 @@ def lines_from_receiver(spark: SparkSession, folder: str, end_marker: str = "END
     receiver.stage_sources(lines, run.input, max(1, default_parallelism(spark)))
     stream = spark.readStream.format("line_receiver").option("path", run.input) \
         .option("end_marker", end_marker).load()
-    sinks.run_drained(stream, run.checkpoint(), "append", sink_format="parquet", path=run.out,
-                      trigger={"processingTime": "1 second"})
-    return spark.read.parquet(run.out)
+    return sinks.run_to_files(stream, run.checkpoint(), run.out, trigger={"processingTime": "1 second"})
 
 
 LINES_FROM_RECEIVER_SQL = """

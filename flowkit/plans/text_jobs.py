@@ -152,7 +152,7 @@ def lines_by_landing_day(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "landing") + "/lines"
     df = _lines(spark, folder).withColumn("day", utc_day(F.col("mtime")))
     files.write_partitioned(df, path, ["day"])
-    back = spark.read.parquet(path)
+    back = spark.read.schema(df.schema).parquet(path)
     return back.select("path", "line_no", "line", "mtime", F.col("day").cast("date"))
 
 

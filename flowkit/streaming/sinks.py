@@ -13,17 +13,47 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 BATCH_ID = "_batch_id"
 
 
+class BatchFolders:
+    """A ``foreachBatch`` function writing each (transformed) batch to ``out_dir/_batch_id=<id>``.
+
+    ``run_drained`` records the output schema (the transform applied to an
+    empty batch) before the query starts, so the result can be read back
+    even when no batch ever ran.
+    """
+
+    def __init__(self, out_dir: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
+        self.out_dir = out_dir
+        self.transform = transform
+        self.schema: T.StructType | None = None
+
+    def prepare(self, stream: DataFrame) -> None:
+        if self.schema is None:
+            empty = stream.sparkSession.createDataFrame([], stream.schema)
+            self.schema = (self.transform(empty, -1) if self.transform else empty).schema
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        result = self.transform(batch, batch_id) if self.transform else batch
+        result.write.mode("overwrite").parquet(f"{self.out_dir}/{BATCH_ID}={batch_id}")
+
+
 def batch_folder_writer(out_dir: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each (transformed) batch to ``out_dir/_batch_id=<id>``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        result = transform(batch, batch_id) if transform else batch
-        result.write.mode("overwrite").parquet(f"{out_dir}/{BATCH_ID}={batch_id}")
-    return write
+    return BatchFolders(out_dir, transform)
+
+
+def read_result(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
+                **options) -> DataFrame:
+    """Read an output folder with its known schema; a folder never written reads as empty."""
+    try:
+        return spark.read.schema(schema).format(fmt).options(**options).load(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def run_drained(stream: DataFrame, checkpoint: str, output_mode: str = "update",
@@ -40,6 +70,8 @@ def run_drained(stream: DataFrame, checkpoint: str, output_mode: str = "update",
     if query_name:
         w = w.queryName(query_name)
     if foreach_batch is not None:
+        if isinstance(foreach_batch, BatchFolders):
+            foreach_batch.prepare(stream)
         w = w.foreachBatch(foreach_batch)
     elif sink_format:
         w = w.format(sink_format)
@@ -60,16 +92,29 @@ def run_drained(stream: DataFrame, checkpoint: str, output_mode: str = "update",
     return q
 
 
-def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str], values: list[str]) -> DataFrame:
+def run_to_files(stream: DataFrame, checkpoint: str, path: str, fmt: str = "parquet",
+                 trigger: dict | None = None) -> DataFrame:
+    """Append every row of ``stream`` to files at ``path`` (exactly once through the file
+    sink's log), wait until the input is drained, and read the files back."""
+    run_drained(stream, checkpoint, "append", sink_format=fmt, path=path, trigger=trigger)
+    return read_result(stream.sparkSession, path, stream.schema, fmt)
+
+
+def _batch_rows(spark: SparkSession, folders: BatchFolders) -> DataFrame:
+    schema = T.StructType(folders.schema.fields + [T.StructField(BATCH_ID, T.LongType())])
+    return read_result(spark, folders.out_dir, schema)
+
+
+def latest_per_key(spark: SparkSession, folders: BatchFolders, keys: list[str], values: list[str]) -> DataFrame:
     """Newest emitted row per key across the batch folders of an update-mode query."""
-    rows = spark.read.parquet(out_dir)
+    rows = _batch_rows(spark, folders)
     packed = F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_v")
     return rows.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def all_batches(spark: SparkSession, out_dir: str, keep_batch_id: bool = False) -> DataFrame:
+def all_batches(spark: SparkSession, folders: BatchFolders, keep_batch_id: bool = False) -> DataFrame:
     """Union of every batch folder's rows."""
-    rows = spark.read.parquet(out_dir)
+    rows = _batch_rows(spark, folders)
     return rows if keep_batch_id else rows.drop(BATCH_ID)
 
 

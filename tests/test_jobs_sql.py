@@ -55,3 +55,20 @@ def test_repartition_is_even(spark, mid_dir):
     sizes = [r["count"] for r in topic_jobs.records_spread_evenly(spark, mid_dir)
              .groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 16 and max(sizes) - min(sizes) <= 0.05 * sum(sizes) / 16 + 2
+
+
+@pytest.fixture(scope="module")
+def empty_dir(small_dir, tmp_path_factory):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+    out = tmp_path_factory.mktemp("empty-tables")
+    for f in glob.glob(os.path.join(small_dir, "*.parquet")):
+        pq.write_table(pq.read_table(f).slice(0, 0), str(out / os.path.basename(f)))
+    return str(out)
+
+
+@pytest.mark.parametrize("mod,job,sql", jobs_with_sql())
+def test_job_matches_sql_on_empty_tables(spark, empty_dir, mod, job, sql):
+    assert_matches_sql(getattr(mod, job)(spark, empty_dir), empty_dir, getattr(mod, sql))

@@ -96,3 +96,21 @@ def test_socket_source_is_lazy(spark):
 
 def test_rate_source_schema(spark):
     assert src.rate_stream(spark, rows_per_second=10).columns == ["timestamp", "value"]
+
+
+@pytest.fixture(scope="module")
+def empty_tables(small_dir, tmp_path_factory):
+    import glob
+
+    import pyarrow.parquet as pq
+    out = tmp_path_factory.mktemp("empty-stream-tables")
+    for f in glob.glob(os.path.join(small_dir, "*.parquet")):
+        pq.write_table(pq.read_table(f).slice(0, 0), str(out / os.path.basename(f)))
+    return str(out)
+
+
+@pytest.mark.parametrize("job", ["arrival_batch_word_counts", "output_modes_per_batch", "recovered_student_totals",
+                                 "hourly_view_buy_outer_pairs", "word_counts_saved_per_batch",
+                                 "year_folder_csv_stream"])
+def test_stream_jobs_on_empty_tables(spark, empty_tables, job):
+    assert getattr(stream_jobs, job)(spark, empty_tables).count() == 0
