@@ -180,19 +180,18 @@ SELECT name FROM person_rows WHERE contains(name, 'ai')
 """
 
 
-def people_json_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
-    """Records written as JSON Lines, loaded by format name with an inferred schema,
-    saved as Parquet and read back."""
-    root = work_dir(spark, "json-parquet")
-    files.write_format(_people(spark, folder), f"{root}/json", "json")
-    inferred = files.read_format(spark, f"{root}/json", "json")
+def json_folder_to_parquet(spark: SparkSession, json_dir: str, parquet_dir: str,
+                           empty_schema: str | None = None) -> DataFrame:
+    """Load a JSON Lines folder by format name with an inferred schema, save it as Parquet
+    and return the Parquet read back.
+
+    Schema inference reads the whole folder once (integers come back as
+    bigint, absent fields as null).  An empty folder infers no columns; then
+    ``empty_schema`` names the columns of the (empty) result.
+    """
+    inferred = files.read_format(spark, json_dir, "json")
     if not inferred.columns:
-        return spark.createDataFrame([], "file string, name string, age bigint, sex string, yarn bigint")
-    files.write_format(inferred, f"{root}/parquet", "parquet")
-    back = files.read_format(spark, f"{root}/parquet", "parquet")
-    return back.select("file", "name", F.col("age").cast("bigint"), "sex", F.col("yarn").cast("bigint"))
+        return spark.createDataFrame([], empty_schema or "value string")
+    files.write_format(inferred, parquet_dir, "parquet")
+    return files.read_format(spark, parquet_dir, "parquet")
 
-
-PEOPLE_JSON_TO_PARQUET_SQL = """
-SELECT file, name, CAST(age AS BIGINT) AS age, sex, CAST(yarn AS BIGINT) AS yarn FROM person_rows
-"""

@@ -41,25 +41,30 @@ def tuple_line(*cols) -> Column:
     return F.concat(F.lit("("), F.concat_ws(",", *[F.col(c).cast("string") for c in cols]), F.lit(")"))
 
 
-def _csv_options(sep: str, header: bool, multiline: bool = False) -> dict:
+# Marker written for a missing value in delimited text, so that empty strings and all-null rows survive.
+NULL_MARKER = "\\N"
+
+
+def _csv_options(sep: str, header: bool, multiline: bool = False, null_value: str = NULL_MARKER) -> dict:
     return {"sep": sep, "header": str(header).lower(), "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false", "timestampFormat": TIMESTAMP_FORMAT,
-            "escape": '"', "multiLine": str(multiline).lower()}
+            "escape": '"', "multiLine": str(multiline).lower(), "nullValue": null_value}
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
-    """Delimited text keeping spaces, nulls (as empty fields) and microsecond timestamps."""
-    df.write.mode("overwrite").options(**_csv_options(sep, header)).csv(path)
+def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True,
+                    null_value: str = NULL_MARKER) -> None:
+    """Delimited text keeping spaces, nulls (as ``null_value``) and microsecond timestamps."""
+    df.write.mode("overwrite").options(**_csv_options(sep, header, null_value=null_value)).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema, sep: str = ",", header: bool = True,
-                   multiline: bool = False) -> DataFrame:
+                   multiline: bool = False, null_value: str = NULL_MARKER) -> DataFrame:
     """Read delimited text with a declared schema (no inference pass).
 
     Files stay splittable unless ``multiline`` is set for values holding
     line breaks.
     """
-    return spark.read.options(**_csv_options(sep, header, multiline)).schema(schema).csv(path)
+    return spark.read.options(**_csv_options(sep, header, multiline, null_value)).schema(schema).csv(path)
 
 
 def write_format(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", **options) -> None:
