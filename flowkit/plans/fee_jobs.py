@@ -230,18 +230,22 @@ SELECT 'by_code', fee_code, CAST(count(*) AS BIGINT) FROM fee_items WHERE qty <
 
 
 def _write_partition_file(folder: str):
-    """Per-partition side effect: one connection (here a file stream) per partition."""
-    def write(rows):
-        import uuid
+    """Per-partition side effect: one connection (here a file stream) per partition.
 
+    The file is named by the partition number, so a retried task (after a
+    lost executor) overwrites its earlier output instead of adding to it.
+    """
+    def write(rows):
         from pyarrow import fs as pafs
+        from pyspark import TaskContext
         uri = folder if "://" in folder else "file://" + folder.replace("file:", "", 1)
         filesystem, base = pafs.FileSystem.from_uri(uri)
+        part = TaskContext.get().partitionId()
         sink = None
         try:
             for r in rows:
                 if sink is None:
-                    sink = filesystem.open_output_stream(f"{base}/part-{uuid.uuid4().hex}.tsv")
+                    sink = filesystem.open_output_stream(f"{base}/part-{part:05d}.tsv")
                 sink.write(f"{r['fee_id']}\t{r['fee_code']}\n".encode("utf-8"))
         finally:
             if sink is not None:

@@ -353,7 +353,8 @@ def output_modes_per_batch(spark: SparkSession, folder: str) -> DataFrame:
 @_keeps_session_conf
 def people_stream_into_database(spark: SparkSession, folder: str, url: str | None = None,
                                 driver: str | None = None) -> DataFrame:
-    """Every stream batch inserted into a database table with its batch id, skipping replayed ids.
+    """Every stream batch inserted into a database table with its batch id; a replayed batch
+    overwrites its earlier rows instead of duplicating them.
 
     Each partition of a batch writes through its own connection (Spark's
     JDBC writer).  Without a URL an in-memory Derby database is used.
@@ -368,9 +369,9 @@ def people_stream_into_database(spark: SparkSession, folder: str, url: str | Non
     schema, per_trigger = _stage(spark, people, run, F.col("file"))
 
     def insert(batch: DataFrame, batch_id: int) -> None:
-        done = jdbc.read_table(spark, url, table, driver=driver).where(F.col("batch_id") == batch_id)
-        if done.limit(1).count():
-            return
+        # A replayed batch first removes whatever an earlier, possibly partial, attempt wrote.
+        delete = f'DELETE FROM {table} WHERE "batch_id" = {int(batch_id)}'
+        jdbc.run_statement(spark, url, delete, driver=driver)
         rows = batch.select("name", "age", "sex", "yarn", F.lit(batch_id).cast("bigint").alias("batch_id"))
         jdbc.append_rows(rows, url, table, driver=driver)
 

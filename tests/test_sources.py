@@ -115,3 +115,12 @@ def test_external_table_over_existing_files(spark, tmp_path):
     catalog.register_files(spark, "filesdb.ids", path)
     assert catalog.read_named(spark, "filesdb.ids").count() == 5
     assert sorted(os.listdir(path)) == before
+
+
+def test_replayed_batch_overwrites_its_rows(spark):
+    url = jdbc.embedded_derby_url(f"replay_{time.time_ns()}")
+    rows = spark.createDataFrame([("a", 1), ("b", 1), ("c", 2)], "name string, batch_id long")
+    jdbc.write_table(rows, url, "t", driver=jdbc.DERBY_DRIVER)
+    jdbc.run_statement(spark, url, 'DELETE FROM t WHERE "batch_id" = 1', driver=jdbc.DERBY_DRIVER)
+    left = jdbc.read_table(spark, url, "t", driver=jdbc.DERBY_DRIVER).collect()
+    assert [tuple(r) for r in left] == [("c", 2)]
