@@ -38,6 +38,14 @@ def score_product_per_student(spark: SparkSession, folder: str) -> DataFrame:
     return agg.product_by_key(_scores(spark, folder), "student", "score", "product")
 
 
+SCORE_PRODUCT_PER_STUDENT_SQL = """
+SELECT student, CASE WHEN count(score) > 0 THEN product(CAST(score AS DOUBLE)) END AS product,
+       CAST(count(score) AS BIGINT) AS factors, CAST(count(*) FILTER (WHERE score = 0) AS BIGINT) AS zeros,
+       sum(log10(abs(CAST(score AS DOUBLE)))) FILTER (WHERE score <> 0) AS log10_abs
+FROM score_rows GROUP BY student
+"""
+
+
 def scores_listed_per_student(spark: SparkSession, folder: str) -> DataFrame:
     """Each student's scores in position order (nulls in place), their count and sum."""
     df = _scores(spark, folder)
