@@ -114,3 +114,27 @@ def empty_tables(small_dir, tmp_path_factory):
                                  "year_folder_csv_stream"])
 def test_stream_jobs_on_empty_tables(spark, empty_tables, job):
     assert getattr(stream_jobs, job)(spark, empty_tables).count() == 0
+
+
+def test_watermark_drops_records_that_arrive_after_their_window_closed(spark):
+    root = work_dir(spark, "watermark-test")
+    os.makedirs(f"{root}/in".replace("file:", ""), exist_ok=True)
+    # Event times in minutes; batch 1 arrives late for its window, batch 2 moves the watermark on.
+    rows = [(0, 1, "view"), (0, 4, "view"), (0, 25, "buy"), (1, 2, "view"), (1, 12, "view"), (2, 95, "view")]
+    df = spark.createDataFrame(rows, "b int, m int, action string").select(
+        "b", F.timestamp_seconds(F.col("m") * 60).alias("ts"), "action")
+    schema = df.schema
+    emitted = []
+
+    def drain():
+        stream = src.file_stream(spark, f"{root}/in", schema).withWatermark("ts", "10 minutes")
+        counts = ops.windowed_counts(stream, "ts", "10 minutes", None, "action")
+        sinks.run_drained(counts, f"{root}/ck", "append", foreach_batch=lambda d, i: emitted.extend(
+            (int(r["window_start"].timestamp() // 60), r["action"], r["cnt"]) for r in d.collect()))
+
+    src.feed_in_order(df, "b", f"{root}/in", [0, 1, 2], drain)
+    got = sorted(emitted)
+    assert (0, "view", 2) in got
+    assert all(w != 0 or c == 2 for w, a, c in got)
+    assert (10, "view", 1) in got
+    assert len(got) == len(set((w, a) for w, a, _ in got))
