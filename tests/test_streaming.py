@@ -138,3 +138,11 @@ def test_watermark_drops_records_that_arrive_after_their_window_closed(spark):
     assert all(w != 0 or c == 2 for w, a, c in got)
     assert (10, "view", 1) in got
     assert len(got) == len(set((w, a) for w, a, _ in got))
+
+
+@pytest.mark.parametrize("job", ["arrival_batch_word_counts", "csv_stream_sex_counts", "output_modes_per_batch",
+                                 "running_purchase_totals", "hourly_view_buy_outer_pairs",
+                                 "sliding_window_view_buy_pairs", "lines_from_receiver"])
+def test_stream_job_matches_sql_on_odd_tables(spark, odd_dir, job):
+    df = getattr(stream_jobs, job)(spark, odd_dir)
+    assert_matches_sql(df, odd_dir, getattr(stream_jobs, job.upper() + "_SQL"))
