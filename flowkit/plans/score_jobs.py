@@ -6,7 +6,6 @@ in ordered slices, with one student holding a large share of the rows.
 
 from __future__ import annotations
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession

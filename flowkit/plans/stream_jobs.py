@@ -4,9 +4,12 @@ query to completion from its own checkpoint, and returns the written
 result as a DataFrame.
 
 Batches follow the source: for landed text files, all lines of one arrival
-time (``mtime``) form one batch; for the queue feeder, each prepared dataset
-is one batch.  Per-batch outputs are written per batch id with overwrite,
-so replayed batches never duplicate rows.
+time (``mtime``) form one batch.  A micro-batch carries whole arrival groups
+(the replay never splits one), and per-batch results are keyed by the
+arrival time, so counts never mix batches however many groups a trigger
+takes.  For the queue feeder, each prepared dataset is exactly one
+micro-batch.  Per-batch outputs are written per batch id with overwrite, so
+replayed batches never duplicate rows.
 """
 
 from __future__ import annotations

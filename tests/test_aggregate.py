@@ -1,6 +1,5 @@
 import math
 
-from pyspark.sql import functions as F
 
 from flowkit.operators import aggregate as agg
 from flowkit.operators import joins, sets

@@ -2,7 +2,6 @@ import string
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from flowkit.functions.text import count_words, tokenize
 
