@@ -30,14 +30,21 @@ def running_word_count(stream: DataFrame, line: str, word: str = "word", cnt: st
     return words(stream, line, word, keep).groupBy(*keep, word).agg(F.count(F.lit(1)).alias(cnt))
 
 
-def dedupe_records(stream: DataFrame, ids: list[str] | None = None) -> DataFrame:
+def dedupe_records(stream: DataFrame, ids: list[str] | None = None, event_time: str | None = None,
+                   max_delay: str | None = None) -> DataFrame:
     """Drop delivered copies of a record, identified by (topic, partition, offset).
 
-    The seen identities are kept in the state store (RocksDB by default in
+    By default every identity seen is kept in the state store (RocksDB in
     this library's session settings), partitioned by identity hash, so a hot
-    key does not concentrate the state.
+    key does not concentrate the state and no late copy slips through.  When
+    copies are known to arrive within ``max_delay`` of the original (copies
+    carry the original's ``event_time``), pass both to bound the state with
+    a watermark; records older than the watermark are then dropped.
     """
-    return stream.dropDuplicates(ids or ["topic", "partition", "offset"])
+    keys = ids or ["topic", "partition", "offset"]
+    if event_time and max_delay:
+        return stream.withWatermark(event_time, max_delay).dropDuplicatesWithinWatermark(keys)
+    return stream.dropDuplicates(keys)
 
 
 def bucket_start(ts: Column, width_us: int) -> Column:

@@ -146,3 +146,21 @@ def test_watermark_drops_records_that_arrive_after_their_window_closed(spark):
 def test_stream_job_matches_sql_on_odd_tables(spark, odd_dir, job):
     df = getattr(stream_jobs, job)(spark, odd_dir)
     assert_matches_sql(df, odd_dir, getattr(stream_jobs, job.upper() + "_SQL"))
+
+
+def test_bounded_dedupe_drops_copies_within_the_delay(spark):
+    root = work_dir(spark, "dedupe-test")
+    os.makedirs(f"{root}/in".replace("file:", ""), exist_ok=True)
+    rows = [(0, "t", 0, 1, 60), (0, "t", 0, 1, 60), (1, "t", 0, 2, 120), (1, "t", 0, 1, 60)]
+    df = spark.createDataFrame(rows, "b int, topic string, partition int, offset long, s long") \
+        .withColumn("timestamp", F.timestamp_seconds("s")).drop("s")
+    got = []
+
+    def drain():
+        stream = src.file_stream(spark, f"{root}/in", df.schema)
+        deduped = ops.dedupe_records(stream, event_time="timestamp", max_delay="1 hour")
+        sinks.run_drained(deduped, f"{root}/ck", "append",
+                          foreach_batch=lambda d, i: got.extend(r["offset"] for r in d.collect()))
+
+    src.feed_in_order(df, "b", f"{root}/in", [0, 1], drain)
+    assert sorted(got) == [1, 2]
