@@ -164,3 +164,22 @@ def test_bounded_dedupe_drops_copies_within_the_delay(spark):
 
     src.feed_in_order(df, "b", f"{root}/in", [0, 1], drain)
     assert sorted(got) == [1, 2]
+
+
+def test_topic_sex_counts_equal_batch_over_decoded_users(spark, small_dir):
+    from flowkit.functions import records as rec
+    from flowkit.plans.topic_jobs import topic
+    users = topic(spark, small_dir, "users").where(F.col("value").isNotNull() & (F.length("value") > 0))
+    sex = rec.csv_field(rec.utf8_lenient("value"), 2)
+    want = {tuple(r) for r in users.select(F.when(sex != "", sex).alias("sex")).groupBy("sex").count().collect()}
+    assert {tuple(r) for r in stream_jobs.message_users_sex_counts(spark, small_dir).collect()} == want
+
+
+def test_decoded_topic_stream_equals_batch_decode(spark, small_dir):
+    from flowkit.functions import records as rec
+    from flowkit.sources.tables import read_table
+    records = read_table(spark, small_dir, "topic_records").dropDuplicates(["topic", "partition", "offset"])
+    want = {tuple(r) for r in records.select(rec.utf8_lenient("key"), rec.utf8_lenient("value"), "topic", "partition",
+                                             "offset", "timestamp", "timestampType").collect()}
+    got = {tuple(r) for r in stream_jobs.decoded_topic_stream(spark, small_dir).collect()}
+    assert got == want
