@@ -72,3 +72,25 @@ def empty_dir(small_dir, tmp_path_factory):
 @pytest.mark.parametrize("mod,job,sql", jobs_with_sql())
 def test_job_matches_sql_on_empty_tables(spark, empty_dir, mod, job, sql):
     assert_matches_sql(getattr(mod, job)(spark, empty_dir), empty_dir, getattr(mod, sql))
+
+
+def test_samplers_hold_their_bounds_on_scores(spark, mid_dir):
+    import math
+    n = score_jobs._scores(spark, mid_dir).count()
+    kept = score_jobs.bernoulli_scores(spark, mid_dir)
+    k = kept.count()
+    assert abs(k - 0.1 * n) <= 5 * math.sqrt(n * 0.1 * 0.9)
+    assert kept.select("pos").distinct().count() == k
+    assert sorted(r[0] for r in kept.select("pos").collect()) == \
+        sorted(r[0] for r in score_jobs.bernoulli_scores(spark, mid_dir).select("pos").collect())
+    repeated = score_jobs.poisson_scores(spark, mid_dir).count()
+    assert abs(repeated - 5 * n) <= 5 * math.sqrt(5 * n)
+
+
+def test_stamped_rows_share_one_time(spark, small_dir):
+    import time
+    before = int(time.time() * 1000)
+    rows = fee_jobs.fees_stamped_with_time(spark, small_dir).collect()
+    stamps = {r["stamped_ms"] for r in rows}
+    assert len(rows) == fee_jobs._fees(spark, small_dir).count()
+    assert len(stamps) == 1 and before - 1000 <= stamps.pop() <= int(time.time() * 1000) + 1000

@@ -183,3 +183,12 @@ def test_decoded_topic_stream_equals_batch_decode(spark, small_dir):
                                              "offset", "timestamp", "timestampType").collect()}
     got = {tuple(r) for r in stream_jobs.decoded_topic_stream(spark, small_dir).collect()}
     assert got == want
+
+
+def test_watermarked_counts_never_exceed_all_counts(spark, small_dir):
+    marked = stream_jobs.activity_watermarked_counts(spark, small_dir).collect()
+    every = {(r["window_start"], r["action"]): r["cnt"]
+             for r in stream_jobs.activity_window_counts(spark, small_dir).collect()}
+    keys = [(r["window_start"], r["action"]) for r in marked]
+    assert len(keys) == len(set(keys)) and marked
+    assert all(r["cnt"] <= every[(r["window_start"], r["action"])] for r in marked)
