@@ -94,3 +94,10 @@ def test_stamped_rows_share_one_time(spark, small_dir):
     stamps = {r["stamped_ms"] for r in rows}
     assert len(rows) == fee_jobs._fees(spark, small_dir).count()
     assert len(stamps) == 1 and before - 1000 <= stamps.pop() <= int(time.time() * 1000) + 1000
+
+
+def test_partition_tags_cover_every_row(spark, small_dir):
+    tagged = score_jobs.rows_with_partition_index(spark, small_dir)
+    rows = tagged.collect()
+    assert len(rows) == score_jobs._scores(spark, small_dir).count()
+    assert all(0 <= r["part"] < max(1, tagged.rdd.getNumPartitions()) for r in rows)

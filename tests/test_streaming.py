@@ -192,3 +192,10 @@ def test_watermarked_counts_never_exceed_all_counts(spark, small_dir):
     keys = [(r["window_start"], r["action"]) for r in marked]
     assert len(keys) == len(set(keys)) and marked
     assert all(r["cnt"] <= every[(r["window_start"], r["action"])] for r in marked)
+
+
+def test_console_heads_print_at_most_n_lines_per_batch(spark, small_dir):
+    from collections import Counter
+    heads = stream_jobs.console_heads(spark, small_dir, n=3).collect()
+    per_batch = Counter(r["batch_id"] for r in heads)
+    assert per_batch and all(c <= 3 for c in per_batch.values())
