@@ -14,8 +14,14 @@ def union_all(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def intersection(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct rows present on both sides; nulls compare equal (SQL ``INTERSECT``)."""
-    return left.intersect(right)
+    """Distinct rows present on both sides; nulls compare equal (SQL ``INTERSECT``).
+
+    Spark plans ``INTERSECT`` as a semi join of the raw sides followed by a
+    distinct; both sides are made distinct first (partial aggregation
+    collapses copies on the map side), so a record repeated many times never
+    reaches one join task as many rows.
+    """
+    return left.distinct().intersect(right.select(*left.columns).distinct())
 
 
 def subtract(left: DataFrame, right: DataFrame) -> DataFrame:
