@@ -606,19 +606,30 @@ def _sides(spark, folder, run, max_files: int = 8):
 
 
 @_keeps_session_conf
-def hourly_view_buy_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_view_buy_pairs(spark: SparkSession, folder: str, max_delay: str | None = None) -> DataFrame:
     """Stream-stream join of views to buys with equal key in the same event-time hour.
 
     The hour is part of the join key, so a hot key's rows spread over many
-    state partitions.
+    state partitions.  By default the join keeps all rows in state, so a
+    record arriving days late still finds its partners.  With ``max_delay``
+    both sides are watermarked and joined on their hour window, which lets
+    Spark drop state for hours older than the watermark (and drop records
+    arriving later than that).
     """
     run = _Run(spark, "view-buy")
     _stateful_partitions(spark)
     views, buys = _sides(spark, folder, run)
-    views = views.withColumn("bucket", ops.bucket_start(F.col("t1"), ops.HOUR_US))
-    buys = buys.withColumn("buy_bucket", ops.bucket_start(F.col("t2"), ops.HOUR_US))
-    pairs = views.join(buys, (views["key"] == buys["buy_key"]) & (views["bucket"] == buys["buy_bucket"]))
-    out = pairs.select("partition", "key", "bucket", "view_offset", "buy_offset")
+    if max_delay:
+        views = views.withWatermark("t1", max_delay)
+        buys = buys.withWatermark("t2", max_delay)
+        views = views.withColumn("_w", F.window("t1", "1 hour")).withColumn("bucket", F.col("_w.start"))
+        buys = buys.withColumn("_bw", F.window("t2", "1 hour"))
+        cond = (views["key"] == buys["buy_key"]) & (views["_w"] == buys["_bw"])
+    else:
+        views = views.withColumn("bucket", ops.bucket_start(F.col("t1"), ops.HOUR_US))
+        buys = buys.withColumn("buy_bucket", ops.bucket_start(F.col("t2"), ops.HOUR_US))
+        cond = (views["key"] == buys["buy_key"]) & (views["bucket"] == buys["buy_bucket"])
+    out = views.join(buys, cond).select("partition", "key", "bucket", "view_offset", "buy_offset")
     return sinks.run_to_files(out, run.checkpoint(), run.out)
 
 

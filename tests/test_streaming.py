@@ -199,3 +199,9 @@ def test_console_heads_print_at_most_n_lines_per_batch(spark, small_dir):
     heads = stream_jobs.console_heads(spark, small_dir, n=3).collect()
     per_batch = Counter(r["batch_id"] for r in heads)
     assert per_batch and all(c <= 3 for c in per_batch.values())
+
+
+def test_bounded_view_buy_join_matches_when_the_delay_covers_lateness(spark, small_dir):
+    exact = {tuple(r) for r in stream_jobs.hourly_view_buy_pairs(spark, small_dir).collect()}
+    bounded = {tuple(r) for r in stream_jobs.hourly_view_buy_pairs(spark, small_dir, max_delay="3650 days").collect()}
+    assert bounded == exact
