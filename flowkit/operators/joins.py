@@ -15,19 +15,33 @@ from pyspark.sql import functions as F
 
 from flowkit.operators.ordering import row_index
 
-# Upper bound on the rows of a side shipped whole to every executor.
+# Upper bounds on a side shipped whole to every executor: rows, and bytes estimated from the schema.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
+# Assumed bytes per value of each type when estimating a row's size (variable-width types generously).
+_TYPE_BYTES = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "date": 4, "float": 4, "bigint": 8,
+               "double": 8, "timestamp": 8, "timestamp_ntz": 8, "string": 64, "binary": 64}
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Return ``(df hinted for broadcast, True)`` when it has at most ``max_rows`` rows.
 
-    Counting a cached or small side is cheap; the bound keeps the shipped
-    table from growing with the data.  Otherwise the frame comes back
-    unhinted and the join shuffles both sides.
+def estimated_row_bytes(df: DataFrame) -> int:
+    """Conservative bytes per row from the column types (nested types count 256 bytes)."""
+    return sum(_TYPE_BYTES.get(f.dataType.simpleString(), 256) for f in df.schema.fields) + 16
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> tuple[DataFrame, bool]:
+    """Return ``(df hinted for broadcast, True)`` when it is provably small.
+
+    The side is counted (stopping after the bound), and both its row count
+    and its estimated size must stay below the bounds, so the shipped table
+    cannot grow with the data.  Otherwise the frame comes back unhinted and
+    the join shuffles both sides (adaptive execution then splits skewed
+    partitions).
     """
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
+    limit = min(max_rows, max(1, max_bytes // estimated_row_bytes(df)))
+    n = df.limit(limit + 1).count()
+    if n <= limit:
         return F.broadcast(df), True
     return df, False
 

@@ -63,3 +63,12 @@ def test_rows_to_cells_skips_null_fields(spark):
     rows = spark.createDataFrame([("1", "apple", 11), ("2", None, None)], "row_key string, name string, price int")
     got = sorted(tuple(r) for r in rows_to_cells(rows, "info", ["name", "price"]).collect())
     assert got == [("1", "info", "name", bytearray(b"apple")), ("1", "info", "price", bytearray(b"11"))]
+
+
+def test_broadcast_bound_counts_bytes_too(spark):
+    wide = spark.range(100).select(*[F.lit("x").alias(f"c{i}") for i in range(10)])
+    assert joins.estimated_row_bytes(wide) == 10 * 64 + 16
+    _, ok = joins.checked_broadcast(wide, max_rows=1000, max_bytes=50 * 656)
+    assert not ok
+    _, ok = joins.checked_broadcast(wide, max_rows=1000, max_bytes=200 * 656)
+    assert ok
