@@ -15,8 +15,8 @@ reaches a threshold.  The steps:
 4. Remaining pairs are confirmed on the full shingle sets.
 
 A large group of near copies would have a quadratic number of pairs.  So every
-document is first confirmed against a few leading documents of its bands, which
-joins most of a group.  Only pairs that are still in different components are
+document is first confirmed against the most similar of the leading documents of
+its bands, once per draw of leads, which joins most of a group.  Only pairs that are still in different components are
 then looked at, all of them.
 
 At the threshold of 0.85, the bands miss a pair with a probability below one
@@ -40,6 +40,8 @@ BANDS = 32
 BAND_ROWS = 6
 LOW_BITS = 4
 HASHES = BANDS * BAND_ROWS
+# Documents drawn from each band for the first comparison with all others of the band.
+LEADS = 2
 # Estimates may fall this many standard errors below the threshold before a pair is dropped.
 MARGIN = 3.5
 
@@ -164,9 +166,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         .select("node", "bands", "bits"))
 
     entries = nodes.select("node", F.explode("bands").alias("band"))
-    leads = (entries.groupBy("band").agg(F.count(F.lit(1)).alias("n"),
-                                         F.min(F.struct(F.xxhash64("node", "band"), "node"))["node"].alias("lead"))
-             .where("n > 1").select("band", "lead"))
+    drawn = [F.min(F.struct(F.xxhash64("node", "band", F.lit(turn)), "node"))["node"] for turn in range(LEADS)]
+    leads = (entries.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.array(*drawn).alias("leads"))
+             .where("n > 1").select("band", "leads"))
     shared = durable_checkpoint(entries.join(leads, "band"))
     members = shared.select(F.col("node").alias("id")).distinct()
     sets = durable_checkpoint(
@@ -176,11 +178,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     least = _least_equal(percent / 100)
     bits = nodes.join(members.withColumnRenamed("id", "node"), "node", "left_semi")
-    led = (shared.where("node <> lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct()
+    led = (shared.select(F.col("node").alias("a"), F.posexplode("leads").alias("turn", "b")).where("a <> b").distinct()
            .join(bits.select(F.col("node").alias("a"), F.col("bits").alias("x")), "a")
            .join(bits.select(F.col("node").alias("b"), F.col("bits").alias("y")), "b")
            .withColumn("equal", _equal_minima(F.col("x"), F.col("y"))).where(F.col("equal") >= least))
-    nearest = led.groupBy("a").agg(F.max(F.struct("equal", "b"))["b"].alias("b"))
+    nearest = led.groupBy("a", "turn").agg(F.max(F.struct("equal", "b"))["b"].alias("b")).select("a", "b").distinct()
     links = durable_checkpoint(_confirmed(nearest, sets, percent))
 
     joined = connected_components(links)
