@@ -22,6 +22,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowkit.llm.expressions import let
+
 WIDTH = 5
 WINDOW = 8
 BANDS = 3
@@ -70,9 +72,12 @@ def shingles(text: Column) -> Column:
     """Hashes of all runs of five words, A-Z lower-cased; a shorter text is one run; null gives none."""
     lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     words = F.transform(F.filter(F.split(lower, r"[\x20\x09-\x0D]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (WIDTH - 1), F.lit(1)))
-    runs = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, F.lit(WIDTH))))
-    return F.when(F.size(words) > 0, runs).otherwise(F.array().cast("array<bigint>"))
+
+    def runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (WIDTH - 1), F.lit(1)))
+        return F.when(F.size(words) > 0, F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, F.lit(WIDTH)))))
+
+    return F.coalesce(let(words, runs), F.array().cast("array<bigint>"))
 
 
 def band_keys(hashes: Column, step: int) -> Column:
@@ -87,10 +92,10 @@ def band_keys(hashes: Column, step: int) -> Column:
     def minimum(window: Column, mask: int) -> Column:
         return F.array_min(F.transform(window, lambda h: h.bitwiseXOR(F.lit(mask))))
 
-    def keys(band: int) -> Column:
-        return F.transform(windows, lambda w: F.xxhash64(F.lit(band), *[minimum(w, m) for m in _MASKS[band]]))
+    def keys(window: Column) -> Column:
+        return F.array(*[F.xxhash64(F.lit(band), *[minimum(window, m) for m in masks]) for band, masks in enumerate(_MASKS)])
 
-    return F.flatten(F.array(*[keys(b) for b in range(BANDS)]))
+    return F.flatten(F.transform(windows, keys))
 
 
 def notice_table(spark, notices: dict[str, list[str]]) -> list[tuple[str, str, list[int], list[int]]]:
@@ -116,10 +121,11 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text",
         [(k, name, said, hashes) for name, said, hashes, keys in known for k in keys],
         "found long, license string, notice string, wanted array<bigint>")
     wanted = F.lit(sorted({k for *_, keys in known for k in keys})).cast("array<bigint>")
-    hashed = docs.select(F.col(key), shingles(F.col(text)).alias("hashes"))
-    found = F.array_intersect(F.concat("hashes", band_keys(F.col("hashes"), WINDOW // 2)), wanted)
+    scanned = docs.select(F.col(key), let(shingles(F.col(text)), lambda hashes: F.struct(
+        hashes.alias("hashes"),
+        F.array_intersect(F.concat(hashes, band_keys(hashes, WINDOW // 2)), wanted).alias("found"))).alias("scan"))
     share = F.size(F.array_intersect("hashes", "wanted")) / F.size("wanted")
-    return (hashed.select(key, "hashes", F.explode(found).alias("found")).join(F.broadcast(table), "found")
+    return (scanned.select(key, "scan.hashes", F.explode("scan.found").alias("found")).join(F.broadcast(table), "found")
             .select(key, "license", "notice", share.alias("containment")).where(F.col("containment") >= containment)
             .groupBy(key, "license").agg(F.max(F.struct("containment", "notice")).alias("best"))
             .select(key, "license", "best.notice", "best.containment"))

@@ -15,6 +15,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowkit.llm.expressions import let
+
 GRAM_SIZES = (3, 4, 5)
 BUCKETS = 1 << 14
 SAMPLE = 5_000
@@ -48,10 +50,12 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Co
 
 def _grams(column: str, sign: str, size: int) -> Column:
     """Runs of ``size`` characters of a column, marked with its first letter."""
-    text = F.concat(F.lit(sign), F.col(column), F.lit("$"))
-    starts = F.when(F.length(text) >= size, F.sequence(F.lit(1), F.length(text) - size + 1))
-    return F.transform(F.coalesce(starts, F.array().cast("array<int>")),
-                       lambda i: F.concat(F.lit(column[0]), text.substr(i, F.lit(size))))
+    def runs(text: Column) -> Column:
+        starts = F.when(F.length(text) >= size, F.sequence(F.lit(1), F.length(text) - size + 1))
+        return F.transform(F.coalesce(starts, F.array().cast("array<int>")),
+                           lambda i: F.concat(F.lit(column[0]), text.substr(i, F.lit(size))))
+
+    return let(F.concat(F.lit(sign), F.col(column), F.lit("$")), runs)
 
 
 def _with_grams(urls: DataFrame) -> DataFrame:
