@@ -10,38 +10,42 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowkit.operators.ordering import row_index
 
-# Upper bounds on a side shipped whole to every executor: rows, and bytes estimated from the schema.
+# Upper bounds on a side shipped whole to every executor: rows, and bytes of its values.
 BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
-# Assumed bytes per value of each type when estimating a row's size (variable-width types generously).
+# Bytes per value of types with a fixed width; other values are measured.
 _TYPE_BYTES = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "date": 4, "float": 4, "bigint": 8,
-               "double": 8, "timestamp": 8, "timestamp_ntz": 8, "string": 64, "binary": 64}
+               "double": 8, "timestamp": 8, "timestamp_ntz": 8}
 
 
-def estimated_row_bytes(df: DataFrame) -> int:
-    """Conservative bytes per row from the column types (nested types count 256 bytes)."""
-    return sum(_TYPE_BYTES.get(f.dataType.simpleString(), 256) for f in df.schema.fields) + 16
+def _value_bytes(df: DataFrame, name: str) -> Column:
+    """Size of a column's value: its width, its length, or for nested types the length as JSON."""
+    kind, value = df.schema[name].dataType.simpleString(), df[f"`{name}`"]
+    if kind in _TYPE_BYTES:
+        return F.lit(_TYPE_BYTES[kind])
+    if kind not in ("string", "binary"):
+        value = F.to_json(F.struct(value.alias("v")))
+    return F.coalesce(F.octet_length(value), F.lit(0))
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                       max_bytes: int = BROADCAST_MAX_BYTES) -> tuple[DataFrame, bool]:
-    """Return ``(df hinted for broadcast, True)`` when it is provably small.
+    """Return ``(df hinted for broadcast, True)`` when it is measured to be small.
 
-    The side is counted (stopping after the bound), and both its row count
-    and its estimated size must stay below the bounds, so the shipped table
-    cannot grow with the data.  Otherwise the frame comes back unhinted and
-    the join shuffles both sides (adaptive execution then splits skewed
-    partitions).
+    One distributed pass counts the rows and adds up the bytes of their
+    values; both must stay within the bounds, so the shipped table cannot grow
+    with the data.  Otherwise the frame comes back unhinted and the join
+    shuffles both sides (adaptive execution then splits skewed partitions).
     """
-    limit = min(max_rows, max(1, max_bytes // estimated_row_bytes(df)))
-    n = df.limit(limit + 1).count()
-    if n <= limit:
+    size = reduce(lambda a, b: a + b, [_value_bytes(df, c) for c in df.columns], F.lit(16).cast("long"))
+    rows, total = df.agg(F.count(F.lit(1)), F.sum(size)).first()
+    if rows <= max_rows and (total or 0) <= max_bytes:
         return F.broadcast(df), True
     return df, False
 

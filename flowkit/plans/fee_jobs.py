@@ -79,7 +79,8 @@ def fees_of_one_hospital(spark: SparkSession, folder: str, code: str = "H330100"
     """Fee lines joined to master data for one hospital code, filtered before the join."""
     fees = _fees(spark, folder).select("fee_id", "hospitalno", "qty")
     master = _hospitals(spark, folder).select("hospitalno", "hosp_name", "updated_at")
-    pairs = fees.join(master, "hospitalno", "inner").where(F.col("hospitalno") == F.lit(code))
+    master, _ = joins.checked_broadcast(master.where(F.col("hospitalno") == F.lit(code)))
+    pairs = fees.where(F.col("hospitalno") == F.lit(code)).join(master, "hospitalno", "inner")
     return pairs.select("fee_id", "hospitalno", "qty", "hosp_name", "updated_at")
 
 
@@ -94,15 +95,15 @@ def fees_enriched_from_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Left join of catalog tables: every fee line with every version of its hospital.
 
     Both inputs are registered as external catalog tables over their files
-    (no copy) and read by name; the master data is kept in memory and shipped
-    to all executors.
+    (no copy) and read by name; the master data is shipped to all executors if
+    it is small.
     """
     db = "fee_catalog"
     catalog.ensure_database(spark, db, work_dir(spark, "catalog-db"))
     catalog.register_files(spark, f"{db}.fee_items", table_path(folder, "fee_items"))
     catalog.register_files(spark, f"{db}.hospitals", table_path(folder, "hospitals"))
     big = catalog.read_named(spark, f"{db}.fee_items").select("hospitalno", "fee_id", "qty", "unit_price")
-    small = catalog.read_named(spark, f"{db}.hospitals").select("hospitalno", "hosp_name", "level", "city").cache()
+    small = catalog.read_named(spark, f"{db}.hospitals").select("hospitalno", "hosp_name", "level", "city")
     small_b, _ = joins.checked_broadcast(small)
     return big.join(small_b, "hospitalno", "left")
 
@@ -114,11 +115,13 @@ FROM fee_items f LEFT JOIN hospitals h ON f.hospitalno = h.hospitalno
 
 
 def fees_enriched_by_sql(spark: SparkSession, folder: str) -> DataFrame:
-    """The fee-to-hospital left join as SQL text with a broadcast hint on the master data."""
+    """The fee-to-hospital left join as SQL text, with a broadcast hint if the master data is small."""
     _fees(spark, folder).createOrReplaceTempView("fee_lines")
-    _hospitals(spark, folder).createOrReplaceTempView("hospital_master")
-    return spark.sql("""
-        SELECT /*+ BROADCAST(b) */ a.fee_id, a.hospitalno, a.fee_code, b.hosp_name, b.city
+    master = _hospitals(spark, folder).select("hospitalno", "hosp_name", "city")
+    master.createOrReplaceTempView("hospital_master")
+    hint = "/*+ BROADCAST(b) */" if joins.checked_broadcast(master)[1] else ""
+    return spark.sql(f"""
+        SELECT {hint} a.fee_id, a.hospitalno, a.fee_code, b.hosp_name, b.city
         FROM fee_lines a LEFT JOIN hospital_master b ON a.hospitalno = b.hospitalno""")
 
 

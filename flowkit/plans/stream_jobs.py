@@ -42,7 +42,7 @@ class _Run:
         self.root = work_dir(spark, name)
         self.input = f"{self.root}/input"
         self.out = f"{self.root}/output"
-        ensure_dir(self.input)
+        ensure_dir(spark, self.input)
 
     def checkpoint(self, tag: str = "q") -> str:
         return f"{self.root}/checkpoint-{tag}"

@@ -46,18 +46,19 @@ SELECT word, CAST(count(*) AS BIGINT) AS cnt FROM (
 """
 
 
-def ranked_word_counts(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def ranked_word_counts(spark: SparkSession, input_dir: str, output_dir: str, fmt: str = "parquet") -> DataFrame:
     """Word counts of all files under ``input_dir``, most frequent first, saved as text.
 
-    ``input_dir`` holds the lines as files (any format Spark reads by
-    ``read_format``; Parquet here); ``output_dir`` receives one text line
+    ``input_dir`` holds the lines as files: ``text`` (plain or compressed), or a
+    format with a column ``line``.  ``output_dir`` receives one text line
     ``word<TAB>cnt`` per word in rank order.  Ranks are 1-based, by count
     descending then word ascending by code point.  The ranking is a
     distributed total sort whose partitions are ordered ranges, so each range
     is written as its own part file and the files read in name order give the
     ranked lines, without a second shuffle.
     """
-    lines = layout.spread_input(spark.read.parquet(input_dir).select("line"))
+    column = F.col("value" if fmt == "text" else "line").alias("line")
+    lines = layout.spread_input(spark.read.format(fmt).load(input_dir).select(column))
     counts = count_words(lines, "line", "word", "cnt")
     ranked = ordering.sort_with_position(counts, [F.col("cnt").desc(), F.col("word").asc()], "rank")
     ranked.sortWithinPartitions("rank") \

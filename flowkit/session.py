@@ -10,7 +10,7 @@ created and registered.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -43,8 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for durable intermediate data.
 
     Reads ``spark.checkpoint.dir`` from the session.  If it is unset, a new
-    local folder is made and registered, which is only suitable for a
-    single machine.
+    local folder is made and registered on a single machine; on a cluster that
+    is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -56,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not root:
             root = sc.getConf().get("spark.checkpoint.dir", None)
         if not root:
+            if not re.match(r"local(\[|$)", sc.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
             root = tempfile.mkdtemp(prefix="flowkit-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
@@ -66,14 +68,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the checkpoint root for one job run."""
     root = checkpoint_root(spark)
     path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    ensure_dir(path)
+    ensure_dir(spark, path)
     return path
 
 
-def ensure_dir(path: str) -> None:
-    """Create a local folder (paths on shared file systems are created by their writers)."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+def ensure_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder through the file system that its path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
 
 
 def default_parallelism(spark: SparkSession) -> int:

@@ -116,5 +116,5 @@ def read_libsvm(spark: SparkSession, path: str, dims: int, row_id: str) -> DataF
 
 def write_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
     """Write one folder per value of ``by`` (``col=value``); rows are clustered by it first
-    so each task writes few files."""
-    df.repartition(*by).write.mode("overwrite").format(fmt).partitionBy(*by).save(path)
+    so each task writes few files, and Spark splits large values over several tasks."""
+    df.hint("rebalance", *by).write.mode("overwrite").format(fmt).partitionBy(*by).save(path)

@@ -49,22 +49,30 @@ def batch_folder_writer(out_dir: str, transform: Callable[[DataFrame, int], Data
 
 def read_result(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                 **options) -> DataFrame:
-    """Read an output folder with its known schema; a folder never written reads as empty."""
+    """Read an output folder with its known schema; a folder never written reads as empty.
+
+    Any other read error is raised.
+    """
     try:
         return spark.read.schema(schema).format(fmt).options(**options).load(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
 def run_drained(stream: DataFrame, checkpoint: str, output_mode: str = "update",
                 foreach_batch=None, sink_format: str | None = None, path: str | None = None,
-                trigger: dict | None = None, timeout_s: float = 900.0,
+                trigger: dict | None = None, timeout_s: float | None = None,
                 query_name: str | None = None) -> StreamingQuery:
     """Start a query that processes everything available and stops, and wait for it.
 
     ``trigger`` defaults to ``availableNow``; with a processing-time trigger
     the query is drained with ``processAllAvailable`` and then stopped.
-    Failures inside the query are raised here.
+    Failures inside the query are raised here.  There is no time limit unless
+    ``timeout_s`` is given; when it passes before the input is drained, the
+    query is stopped and ``TimeoutError`` raised, so a partial result is never
+    taken for a whole one.
     """
     w = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if query_name:
@@ -81,7 +89,10 @@ def run_drained(stream: DataFrame, checkpoint: str, output_mode: str = "update",
     q = w.trigger(**trig).start()
     try:
         if "availableNow" in trig or "once" in trig:
-            q.awaitTermination(timeout_s)
+            if timeout_s is None:
+                q.awaitTermination()
+            elif not q.awaitTermination(timeout_s):
+                raise TimeoutError(f"the stream was not drained within {timeout_s} seconds")
         else:
             q.processAllAvailable()
     finally:

@@ -38,9 +38,9 @@ def test_top_n_plans_a_top_k(spark):
 
 def test_zip_rows_pairs_by_position_and_rejects_unequal_lengths(spark):
     a = spark.createDataFrame([(i,) for i in range(1, 6)], "n int")
-    b = spark.createDataFrame([(w,) for w in "hello word my name xiahu".split()], "w string")
+    b = spark.createDataFrame([(w,) for w in ("oak", "ash", "elm", "fir", "yew")], "w string")
     got = sorted(tuple(r) for r in joins.zip_rows(a, ["n"], b.withColumn("o", F.monotonically_increasing_id()),
                                                    ["o"]).select("i", "n", "w").collect())
-    assert [(r[1], r[2]) for r in got] == [(1, "hello"), (2, "word"), (3, "my"), (4, "name"), (5, "xiahu")]
+    assert [(r[1], r[2]) for r in got] == [(1, "oak"), (2, "ash"), (3, "elm"), (4, "fir"), (5, "yew")]
     with pytest.raises(ValueError):
         joins.zip_rows(a, ["n"], b.limit(4), ["w"])

@@ -65,10 +65,21 @@ def test_rows_to_cells_skips_null_fields(spark):
     assert got == [("1", "info", "name", bytearray(b"apple")), ("1", "info", "price", bytearray(b"11"))]
 
 
-def test_broadcast_bound_counts_bytes_too(spark):
-    wide = spark.range(100).select(*[F.lit("x").alias(f"c{i}") for i in range(10)])
-    assert joins.estimated_row_bytes(wide) == 10 * 64 + 16
-    _, ok = joins.checked_broadcast(wide, max_rows=1000, max_bytes=50 * 656)
-    assert not ok
-    _, ok = joins.checked_broadcast(wide, max_rows=1000, max_bytes=200 * 656)
-    assert ok
+
+def test_few_long_rows_are_not_broadcast(spark):
+    long = spark.range(20).select("id", F.repeat(F.lit("x"), 100_000).alias("note"), F.array("id").alias("ids"))
+    assert not joins.checked_broadcast(long, max_bytes=1_000_000)[1]
+    assert joins.checked_broadcast(long, max_bytes=3_000_000)[1]
+
+
+def test_one_large_value_is_written_as_several_files(spark, tmp_path):
+    from flowkit.sources.files import write_partitioned
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    try:
+        rows = spark.range(0, 200_000, 1, 8).select(F.lit("2024-05-01").alias("day"), F.xxhash64("id").alias("v"))
+        write_partitioned(rows, str(tmp_path / "days"), ["day"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    assert len(glob.glob(f"{tmp_path}/days/day=*/*.parquet")) > 1
+    assert spark.read.parquet(str(tmp_path / "days")).count() == 200_000

@@ -205,3 +205,23 @@ def test_bounded_view_buy_join_matches_when_the_delay_covers_lateness(spark, sma
     exact = {tuple(r) for r in stream_jobs.hourly_view_buy_pairs(spark, small_dir).collect()}
     bounded = {tuple(r) for r in stream_jobs.hourly_view_buy_pairs(spark, small_dir, max_delay="3650 days").collect()}
     assert bounded == exact
+
+
+def test_a_slow_stream_raises_instead_of_returning_part(spark, tmp_path):
+    import time
+
+    import pytest
+    spark.range(40).repartition(4).write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+    with pytest.raises(TimeoutError):
+        sinks.run_drained(stream, str(tmp_path / "ck"), "append", foreach_batch=lambda d, i: time.sleep(3), timeout_s=2)
+    seen = []
+    sinks.run_drained(stream, str(tmp_path / "ck2"), "append", foreach_batch=lambda d, i: seen.extend(d.collect()))
+    assert len(seen) == 40
+
+
+def test_unreadable_results_are_not_taken_for_empty(spark, tmp_path):
+    import pytest
+    assert sinks.read_result(spark, str(tmp_path / "never"), "a int").count() == 0
+    with pytest.raises(Exception):
+        sinks.read_result(spark, str(tmp_path), "a int", "no_such_format").count()

@@ -35,10 +35,10 @@ def test_tokenize_matches_jvm_split(spark, lines):
     assert got == [jvm_split(x) for x in lines]
 
 
-def test_word_count_of_the_sample_file(spark):
-    df = spark.createDataFrame([("hello xiahu",), ("hai tom",), ("hello mike",)], "line string")
+def test_word_count_of_short_lines(spark):
+    df = spark.createDataFrame([("red fox",), ("old tree",), ("red kite",)], "line string")
     got = {r["word"]: r["cnt"] for r in count_words(df, "line").collect()}
-    assert got == {"hello": 2, "hai": 1, "mike": 1, "tom": 1, "xiahu": 1}
+    assert got == {"red": 2, "fox": 1, "old": 1, "tree": 1, "kite": 1}
 
 
 def test_word_count_doubles_with_a_copy(spark):
@@ -71,3 +71,15 @@ def test_ranked_word_counts_are_saved_in_rank_order(spark, tmp_path):
         with open(f, encoding="utf-8", newline="") as fh:
             saved += fh.read().split("\n")[:-1]
     assert saved == [f"{r['word']}\t{r['cnt']}" for r in ranked]
+
+
+def test_ranked_word_counts_read_text_folders(spark, tmp_path):
+    import gzip
+
+    from flowkit.plans import text_jobs
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text("b a\na\n")
+    with gzip.open(tmp_path / "in" / "b.txt.gz", "wt") as file:
+        file.write("a c b\n")
+    got = text_jobs.ranked_word_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"), fmt="text")
+    assert sorted((r["rank"], r["word"], r["cnt"]) for r in got.collect()) == [(1, "a", 3), (2, "b", 2), (3, "c", 1)]
