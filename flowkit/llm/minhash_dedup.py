@@ -15,10 +15,11 @@ reaches a threshold.  The steps:
 4. Remaining pairs are confirmed on the full shingle sets.
 
 A large group of near copies would have a quadratic number of pairs.  So every
-document is first confirmed against the most similar of the documents drawn to
-lead its bands.  A second draw follows for bands that still hold several
-components.  This joins most of a group.  Only pairs that are still in different components are
-then looked at, all of them.
+document is first confirmed against the most similar of its bands' leads.  A
+band is led by the member that meets the most documents over all its bands: in
+a group of edited copies that is the original or the copy nearest to it, to
+which the others are more alike than to each other.  This joins most of a group.
+Only pairs that are still in different components are then looked at, all of them.
 
 At the threshold of 0.85, the bands miss a pair with a probability below one
 in a million, and the signature estimate drops one with about 0.02 %.
@@ -41,8 +42,6 @@ BANDS = 32
 BAND_ROWS = 6
 LOW_BITS = 4
 HASHES = BANDS * BAND_ROWS
-# How often a lead is drawn from each band before the remaining pairs are looked at.
-TURNS = 2
 # Estimates may fall this many standard errors below the threshold before a pair is dropped.
 MARGIN = 3.5
 
@@ -147,14 +146,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         lambda batches: _confirmed_rows(batches, percent), "a long, b long")
 
 
-def _placed(shared: DataFrame, groups: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Band members with their component so far, and a lead for each band that has several components."""
-    placed = shared.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("part"))
-    lead = F.min(F.struct(F.xxhash64("node", "band", F.lit(turn)), "node", "part")).alias("lead")
-    apart = placed.groupBy("band").agg(F.min("part").alias("lo"), F.max("part").alias("hi"), lead).where("lo <> hi")
-    return placed, apart.select("band", "lead")
-
-
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
                           percent: int = 85) -> DataFrame:
     """Per row of ``docs``: id, ``n_shingles``, ``component_id`` and ``kept``.
@@ -175,9 +166,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         .select("node", "bands", "bits"))
 
     entries = nodes.select("node", F.explode("bands").alias("band"))
-    several = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    several = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = durable_checkpoint(entries.join(several, "band"))
-    members = shared.select(F.col("node").alias("id")).distinct()
+    reach = durable_checkpoint(shared.groupBy("node").agg(F.sum("n").alias("reach")))
+    members = reach.select(F.col("node").alias("id"))
     sets = durable_checkpoint(
         docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("text IS NOT NULL")
         .join(members, "id").select("id", "text")
@@ -185,21 +177,20 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     least = _least_equal(percent / 100)
     bits = nodes.join(members.withColumnRenamed("id", "node"), "node", "left_semi")
-    links, groups = None, nodes.select("node", F.col("node").alias("component")).limit(0)
-    for turn in range(TURNS):
-        placed, apart = _placed(shared, groups, turn)
-        led = (placed.join(apart, "band").where("part <> lead.part")
-               .select(F.col("node").alias("a"), F.col("lead.node").alias("b")).distinct()
-               .join(bits.select(F.col("node").alias("a"), F.col("bits").alias("x")), "a")
-               .join(bits.select(F.col("node").alias("b"), F.col("bits").alias("y")), "b")
-               .withColumn("equal", _equal_minima(F.col("x"), F.col("y"))).where(F.col("equal") >= least))
-        nearest = led.groupBy("a").agg(F.max(F.struct("equal", "b"))["b"].alias("b"))
-        found = durable_checkpoint(_confirmed(nearest, sets, percent))
-        links = found if links is None else links.unionByName(found)
-        groups = durable_checkpoint(connected_components(links))
-
-    placed, apart = _placed(shared, groups, TURNS)
-    apart = placed.join(apart.select("band"), "band").join(bits, "node")
+    leads = shared.join(reach, "node").groupBy("band").agg(F.max(F.struct("reach", "node"))["node"].alias("lead"))
+    led = (shared.join(leads, "band").where("node <> lead").select(F.col("node").alias("a"), F.col("lead").alias("b"))
+           .distinct()
+           .join(bits.select(F.col("node").alias("a"), F.col("bits").alias("x")), "a")
+           .join(bits.select(F.col("node").alias("b"), F.col("bits").alias("y")), "b")
+           .withColumn("equal", _equal_minima(F.col("x"), F.col("y"))).where(F.col("equal") >= least))
+    nearest = led.groupBy("a").agg(F.max(F.struct("equal", "b"))["b"].alias("b"))
+    links = durable_checkpoint(_confirmed(nearest, sets, percent))
+    groups = connected_components(links)
+
+    placed = durable_checkpoint(shared.join(groups, "node", "left")
+                                .select("band", "node", F.coalesce("component", "node").alias("part")))
+    several = placed.groupBy("band").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo <> hi")
+    apart = placed.join(several.select("band"), "band").join(bits, "node")
     left, right = (apart.select("band", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "part", "bits", "bands")])
                    for side in "ab")
     shared_first = F.get(F.filter(F.zip_with("a_bands", "b_bands", lambda x, y: F.when(x == y, x)),
