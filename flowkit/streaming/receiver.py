@@ -3,18 +3,22 @@
 Each source is a sequence of lines in line-number order; the receiver
 delivers a source's lines until its first line equal to the end marker
 (exact match, ``END`` by default) and drops that line and everything after
-it.  Sources are delivered as files in a folder (Parquet with ``path``,
-``line_no`` and ``line``), each holding whole sources sorted by line
-number.  The offset is the number of files seen, so each micro-batch reads
-the files that arrived since the last one, one input partition per file,
-on the executors.
+it.  Sources arrive in deliveries numbered 1, 2, 3 and so on.  A delivery is a
+folder ``delivery=N`` of Parquet files (``path``, ``line_no`` and ``line``),
+each holding whole sources in order.
+
+The offset is the number of the last delivery read, so file names and listing
+order don't matter.  A delivery counts once it is complete and all earlier ones
+are, so none is skipped or read by halves.  Each file is one input partition,
+read in batches on the executors.
 """
 
 from __future__ import annotations
 
-import os
+import re
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 SCHEMA = "path string, line_no int, line string"
@@ -26,46 +30,52 @@ class _FilePartition(InputPartition):
         self.file = file
 
 
-def _list_files(folder: str) -> list[str]:
-    local = folder.replace("file:", "", 1)
-    found = []
-    for root, _, names in os.walk(local):
-        if os.path.basename(root).startswith(("_", ".")):
-            continue
-        found += [os.path.join(root, n) for n in names
-                  if n.endswith(".parquet") and not n.startswith(("_", "."))]
-    return sorted(found)
+def _open(folder: str):
+    """File system and plain path of a local, ``hdfs``, ``s3`` or ``s3a`` folder."""
+    from pyarrow.fs import FileSystem
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", re.sub("^file:/+", "/", folder)))
+
+
+def _delivery(folder: str, number: int) -> str:
+    return f"{folder.rstrip('/')}/delivery={number}"
 
 
 class LineReceiverReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.folder = options["path"]
         self.marker = options.get("end_marker", "END")
+        self.last = 0
 
     def initialOffset(self) -> dict:
-        return {"files": 0}
+        return {"delivery": 0}
 
     def latestOffset(self) -> dict:
-        return {"files": len(_list_files(self.folder))}
+        from pyarrow.fs import FileType
+        files, root = _open(self.folder)
+        while files.get_file_info(_delivery(root, self.last + 1) + "/_SUCCESS").type == FileType.File:
+            self.last += 1
+        return {"delivery": self.last}
 
     def partitions(self, start: dict, end: dict):
-        files = _list_files(self.folder)[start["files"]:end["files"]]
-        return [_FilePartition(f) for f in files]
+        from pyarrow.fs import FileSelector
+        files, root = _open(self.folder)
+        return [_FilePartition(info.path) for number in range(start["delivery"] + 1, end["delivery"] + 1)
+                for info in files.get_file_info(FileSelector(_delivery(root, number)))
+                if info.base_name.endswith(".parquet")]
 
     def read(self, partition: _FilePartition):
         import pyarrow.parquet as pq
-        table = pq.read_table(partition.file, columns=["path", "line_no", "line"])
-        order = table.sort_by([("path", "ascending"), ("line_no", "ascending")])
-        stopped: set = set()
-        for path, line_no, line in zip(order.column("path").to_pylist(),
-                                       order.column("line_no").to_pylist(),
-                                       order.column("line").to_pylist()):
-            if path in stopped:
-                continue
-            if line == self.marker:
-                stopped.add(path)
-                continue
-            yield (path, line_no, line)
+        files, _ = _open(self.folder)
+        ended = object()
+        with files.open_input_file(partition.file) as opened:
+            for batch in pq.ParquetFile(opened).iter_batches(columns=["path", "line_no", "line"]):
+                for path, line_no, line in zip(*(column.to_pylist() for column in batch.columns)):
+                    if path == ended:
+                        continue
+                    if line == self.marker:
+                        ended = path
+                        continue
+                    yield (path, line_no, line)
 
     def commit(self, end: dict) -> None:
         pass
@@ -89,7 +99,7 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(LineReceiver)
 
 
-def stage_sources(lines, folder: str, files: int) -> None:
-    """Deliver sources as ``files`` Parquet files, each source whole and sorted by line number."""
+def stage_sources(lines, folder: str, files: int, delivery: int = 1) -> None:
+    """Write a delivery of ``files`` Parquet files, each source whole and sorted by line number."""
     lines.select("path", "line_no", "line").repartition(files, "path") \
-         .sortWithinPartitions("path", "line_no").write.mode("append").parquet(folder)
+         .sortWithinPartitions("path", F.asc_nulls_last("line_no")).write.parquet(_delivery(folder, delivery))

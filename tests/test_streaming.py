@@ -225,3 +225,25 @@ def test_unreadable_results_are_not_taken_for_empty(spark, tmp_path):
     assert sinks.read_result(spark, str(tmp_path / "never"), "a int").count() == 0
     with pytest.raises(Exception):
         sinks.read_result(spark, str(tmp_path), "a int", "no_such_format").count()
+
+
+def test_receiver_reads_every_delivery_once(spark, tmp_path):
+    from flowkit.streaming import receiver
+    receiver.register(spark)
+    inbox, got = str(tmp_path / "in"), []
+    deliveries = [[("z", 1, "first"), ("z", 2, "END"), ("z", 3, "after the end"), ("y", 1, "whole")],
+                  [("a", 1, "second"), ("a", 2, "last")]]
+
+    def drain():
+        stream = spark.readStream.format("line_receiver").option("path", inbox).load()
+        sinks.run_drained(stream, str(tmp_path / "ck"), "append", trigger={"once": True},
+                          foreach_batch=lambda d, i: got.extend(r["line"] for r in d.collect()))
+
+    # The third delivery is there before the second, and has to wait for it.
+    for number, rows in ((1, deliveries[0]), (3, [("b", 1, "third")])):
+        receiver.stage_sources(spark.createDataFrame(rows, receiver.SCHEMA), inbox, 2, number)
+    drain()
+    assert sorted(got) == ["first", "whole"]
+    receiver.stage_sources(spark.createDataFrame(deliveries[1], receiver.SCHEMA), inbox, 2, 2)
+    drain()
+    assert sorted(got) == ["first", "last", "second", "third", "whole"]
