@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowkit.operators.joins import checked_broadcast
+from flowkit.operators.layout import durable_checkpoint
 
 SAMPLE = 20_000
 _PROSE_MARKS = r"""[\p{L}\p{N}\s.,;:'"()\-]+"""
@@ -98,9 +99,10 @@ def site_priors(evidence: DataFrame, site: str, path: str) -> tuple[DataFrame, f
     """Posterior mean quality per ``(site, path)`` from ``(site, path, p)``, and the overall mean.
 
     Two grouped sums and one row for the whole corpus; nulls are groups of their own.
+    The sums by path are stored, so that all later figures come from one pass over the texts.
     """
-    paths = evidence.groupBy(site, path).agg(F.count(F.lit(1)).alias("n"), F.sum("p").alias("s"),
-                                             F.sum(F.col("p") * F.col("p")).alias("q"))
+    paths = durable_checkpoint(evidence.groupBy(site, path).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("p").alias("s"), F.sum(F.col("p") * F.col("p")).alias("q")))
     sites = paths.groupBy(site).agg(F.sum("n").alias("site_n"), F.sum("s").alias("site_s"))
     both = paths.withColumnsRenamed({site: "_site", path: "_path"}).join(
         sites, F.col("_site").eqNullSafe(F.col(site))).drop(site)
