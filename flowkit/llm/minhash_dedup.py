@@ -12,6 +12,10 @@ reaches a threshold.  The steps:
    estimate their similarity: equal positions are counted with bit operations
    and corrected for the chance (one in ``2**LOW_BITS``) that different minima
    agree in their low bits.  Pairs clearly below the threshold are dropped.
+   Pairs just below it are told apart by parity sketches: each bit holds
+   whether an odd number of the set's shingles fall on it, so two sketches
+   never differ in more bits than the sets differ in shingles.  A pair whose
+   sketches differ too much cannot be a link.
 4. Remaining pairs are confirmed on the full shingle sets.
 
 A large group of near copies would have a quadratic number of pairs.  So every
@@ -44,6 +48,7 @@ LOW_BITS = 4
 HASHES = BANDS * BAND_ROWS
 # Estimates may fall this many standard errors below the threshold before a pair is dropped.
 MARGIN = 3.5
+PARITY_BITS = 1024
 
 _WORDS = HASHES // 64
 _rng = np.random.default_rng(20240501)
@@ -79,11 +84,13 @@ def _signature_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
             n = len(part)
             sizes, prints = np.zeros(n, np.int64), np.zeros((n, 2), np.uint64)
             low = np.zeros((n, HASHES), np.uint32)
+            odd = np.zeros((n, PARITY_BITS), np.uint8)
             for i, found in enumerate(shingle_sets(part, width)):
                 sizes[i] = len(found)
                 if len(found):
                     low[i] = _minima(found)
                     prints[i] = found.sum(), mix(found).sum()
+                    odd[i] = np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
             mixed = mix(low.astype(np.uint64) ^ _ROW_KEYS)
             keys = mix((mixed.reshape(n, BANDS, BAND_ROWS) * _BAND_FACTORS).sum(2) ^ _BAND_KEYS)
             planes = [np.packbits((mixed >> np.uint64(k) & np.uint64(1)).astype(np.uint8), axis=1).view(np.uint64)
@@ -92,15 +99,17 @@ def _signature_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
             yield pa.RecordBatch.from_arrays([
                 ids.slice(start, 2000), pa.array(sizes),
                 pa.array(_signed(prints[:, 0]), mask=empty), pa.array(_signed(prints[:, 1]), mask=empty),
-                _long_lists(keys), _long_lists(np.hstack(planes))],
-                ["id", "n_shingles", "print_a", "print_b", "bands", "bits"])
+                _long_lists(keys), _long_lists(np.hstack(planes)),
+                _long_lists(np.packbits(odd, axis=1).view(np.uint64))],
+                ["id", "n_shingles", "print_a", "print_b", "bands", "bits", "parity"])
 
 
 def signatures(docs: DataFrame, key: str, text: str, width: int = 5) -> DataFrame:
-    """Per row: id, set size, fingerprint of the whole set (null if empty), band keys, packed low bits."""
+    """Per row: id, set size, fingerprint of the whole set (null if empty), band keys, packed low bits, parity sketch."""
     return docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
         lambda batches: _signature_rows(batches, width),
-        "id long, n_shingles long, print_a long, print_b long, bands array<long>, bits array<long>")
+        "id long, n_shingles long, print_a long, print_b long, bands array<long>, bits array<long>, "
+        "parity array<long>")
 
 
 def _equal_minima(x: Column, y: Column) -> Column:
@@ -118,6 +127,15 @@ def _least_equal(threshold: float) -> int:
     return int(HASHES * agree - MARGIN * (HASHES * agree * (1 - agree)) ** 0.5)
 
 
+def _may_link(x: Column, y: Column, percent: int) -> Column:
+    """False only for pairs whose parity sketches prove that their sets miss the threshold.
+
+    Sets of ``s`` shingles together that differ in ``d`` reach it when ``d * (100 + percent) <= s * (100 - percent)``.
+    """
+    differ = sum(F.bit_count(x["parity"][w].bitwiseXOR(y["parity"][w])) for w in range(PARITY_BITS // 64))
+    return differ * (100 + percent) <= (x["n_shingles"] + y["n_shingles"]) * (100 - percent)
+
+
 def _set_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 1000):
@@ -163,7 +181,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     first = usable.groupBy(*prints).agg(F.min("id").alias("node"))
     nodes = durable_checkpoint(
         usable.join(first, prints).where("id = node").dropDuplicates(["node", *prints])
-        .select("node", "bands", "bits"))
+        .select("node", "bands", "bits", F.struct("n_shingles", "parity").alias("sketch")))
 
     entries = nodes.select("node", F.explode("bands").alias("band"))
     several = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -180,8 +198,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     leads = shared.join(reach, "node").groupBy("band").agg(F.max(F.struct("reach", "node"))["node"].alias("lead"))
     led = (shared.join(leads, "band").where("node <> lead").select(F.col("node").alias("a"), F.col("lead").alias("b"))
            .distinct()
-           .join(bits.select(F.col("node").alias("a"), F.col("bits").alias("x")), "a")
-           .join(bits.select(F.col("node").alias("b"), F.col("bits").alias("y")), "b")
+           .join(bits.select(F.col("node").alias("a"), F.col("bits").alias("x"), F.col("sketch").alias("x_sketch")), "a")
+           .join(bits.select(F.col("node").alias("b"), F.col("bits").alias("y"), F.col("sketch").alias("y_sketch")), "b")
+           .where(_may_link(F.col("x_sketch"), F.col("y_sketch"), percent))
            .withColumn("equal", _equal_minima(F.col("x"), F.col("y"))).where(F.col("equal") >= least))
     nearest = led.groupBy("a").agg(F.max(F.struct("equal", "b"))["b"].alias("b"))
     links = durable_checkpoint(_confirmed(nearest, sets, percent))
@@ -191,11 +210,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
                                 .select("band", "node", F.coalesce("component", "node").alias("part")))
     several = placed.groupBy("band").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo <> hi")
     apart = placed.join(several.select("band"), "band").join(bits, "node")
-    left, right = (apart.select("band", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "part", "bits", "bands")])
+    left, right = (apart.select("band", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "part", "bits", "bands", "sketch")])
                    for side in "ab")
     shared_first = F.get(F.filter(F.zip_with("a_bands", "b_bands", lambda x, y: F.when(x == y, x)),
                                   lambda x: x.isNotNull()), F.lit(0))
     rest = (left.join(right, "band").where("a_node < b_node AND a_part <> b_part")
+            .where(_may_link(F.col("a_sketch"), F.col("b_sketch"), percent))
             .where(_equal_minima(F.col("a_bits"), F.col("b_bits")) >= least).where(F.col("band") == shared_first)
             .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
     links = links.unionByName(durable_checkpoint(_confirmed(rest, sets, percent)))

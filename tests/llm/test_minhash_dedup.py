@@ -2,8 +2,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from flowkit.llm.minhash_dedup import near_duplicate_groups, without_near_duplicates
+from flowkit.llm.minhash_dedup import _may_link, near_duplicate_groups, signatures, without_near_duplicates
 
 
 def _shingles(text):
@@ -53,6 +54,28 @@ def test_groups_match_brute_force(spark, rows):
     assert {tuple(r) for r in got.collect()} == _brute_force(rows)
 
 
+def test_parity_sketches_settle_near_misses_without_losing_links(spark):
+    """A made-up group whose members are all similar: nearly every pair that is no link is told by its sketches."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for _ in range(60):
+        text = list(base)
+        for at in rng.sample(range(200), rng.randrange(1, 5)):
+            text[at] = f"x{rng.randrange(10 ** 6)}"
+        texts.append(" ".join(text))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    made = signatures(docs, "doc_id", "text").select("id", F.struct("n_shingles", "parity").alias("s"))
+    pairs = (made.toDF("a", "x").join(made.toDF("b", "y"), F.col("a") < F.col("b"))
+             .where(_may_link(F.col("x"), F.col("y"), 85)).select("a", "b").collect())
+    sets = [_shingles(t) for t in texts]
+    links = {(a, b) for b in range(60) for a in range(b)
+             if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    passed = {tuple(p) for p in pairs}
+    assert links and links <= passed
+    assert len(passed - links) < 0.05 * (60 * 59 // 2 - len(links))
+
+
 def test_one_document_of_each_group_stays(spark, rows):
     schema = "doc_id long, text string, note string"
     data = [(i, t, None) for i, t in rows] + [(rows[0][0], rows[0][1], None), (None, "no id", "n"), (None, None, None)]
