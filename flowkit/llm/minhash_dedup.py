@@ -23,7 +23,8 @@ document is first confirmed against the most similar of its bands' leads.  A
 band is led by the member that meets the most documents over all its bands: in
 a group of edited copies that is the original or the copy nearest to it, to
 which the others are more alike than to each other.  This joins most of a group.
-Only pairs that are still in different components are then looked at, all of them.
+Only pairs that are still in different components are then looked at, all of them,
+and their links join whole components.
 
 At the threshold of 0.85, the bands miss a pair with a probability below one
 in a million, and the signature estimate drops one with about 0.02 %.
@@ -156,11 +157,11 @@ def _confirmed_rows(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator
         yield pa.RecordBatch.from_arrays(list(batch.columns[:2]), ["a", "b"]).filter(pa.array(keep))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets reach the threshold."""
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, names: tuple[str, str] = ("a", "b")) -> DataFrame:
+    """The pairs ``(a, b)`` whose full shingle sets reach the threshold, given by the columns ``names``."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(
+    return pairs.join(left, "a").join(right, "b").select(*names, "x", "y").mapInArrow(
         lambda batches: _confirmed_rows(batches, percent), "a long, b long")
 
 
@@ -217,12 +218,13 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     rest = (left.join(right, "band").where("a_node < b_node AND a_part <> b_part")
             .where(_may_link(F.col("a_sketch"), F.col("b_sketch"), percent))
             .where(_equal_minima(F.col("a_bits"), F.col("b_bits")) >= least).where(F.col("band") == shared_first)
-            .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
-    links = links.unionByName(durable_checkpoint(_confirmed(rest, sets, percent)))
+            .select(F.col("a_node").alias("a"), F.col("b_node").alias("b"), "a_part", "b_part").distinct())
+    merged = connected_components(_confirmed(rest, sets, percent, ("a_part", "b_part")))
 
-    groups = connected_components(links)
     return (made.join(first, prints, "left").join(groups, "node", "left")
-            .withColumn("component_id", F.coalesce("component", "node", "id"))
+            .withColumn("part", F.coalesce("component", "node"))
+            .join(merged.toDF("part", "whole"), "part", "left")
+            .withColumn("component_id", F.coalesce("whole", "part", "id"))
             .select(F.col("id").alias(key), "n_shingles", "component_id",
                     F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
