@@ -28,7 +28,7 @@ def default_tokenizer() -> str:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the size of its shingle set and its near-duplicate group."""
-    return minhash_dedup.near_duplicate_groups(read_table(spark, folder, "documents"))
+    return minhash_dedup.near_duplicate_groups(read_table(spark, folder, "documents"), percent=85)
 
 
 def source_mix_plan(spark: SparkSession, folder: str) -> DataFrame:

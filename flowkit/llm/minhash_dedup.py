@@ -4,8 +4,8 @@ Two documents are linked when the Jaccard similarity of their word-shingle sets
 reaches a threshold.  The steps:
 
 1. One pass over the texts makes each document's shingle set, its minima under
-   ``BANDS * BAND_ROWS`` hash functions, a key per band of minima, and a packed
-   signature of the ``LOW_BITS`` lowest bits of every minimum.
+   ``HASHES`` hash functions, a key per band of minima, and a packed signature
+   of the ``LOW_BITS`` lowest bits of every minimum.
 2. Documents with equal sets collapse to their smallest id, so copies are never
    paired with each other.
 3. Documents that share a band key are candidates.  The packed signatures
@@ -26,8 +26,9 @@ which the others are more alike than to each other.  This joins most of a group.
 Only pairs that are still in different components are then looked at, all of them,
 and their links join whole components.
 
-At the threshold of 0.85, the bands miss a pair with a probability below one
-in a million, and the signature estimate drops one with about 0.02 %.
+The lower the threshold, the fewer minima a band holds, so that the bands miss a
+pair right at the threshold with a probability below one in a million.  The
+signature estimate drops one with about 0.03 %.
 """
 
 from __future__ import annotations
@@ -43,10 +44,10 @@ from flowkit.llm.components import connected_components
 from flowkit.llm.shingles import mix, shingle_sets
 from flowkit.operators.layout import durable_checkpoint
 
-BANDS = 32
-BAND_ROWS = 6
+HASHES = 192
 LOW_BITS = 4
-HASHES = BANDS * BAND_ROWS
+# The bands may miss a pair at the threshold with this probability.
+MISSED = 1e-6
 # Estimates may fall this many standard errors below the threshold before a pair is dropped.
 MARGIN = 3.5
 PARITY_BITS = 1024
@@ -55,9 +56,14 @@ _WORDS = HASHES // 64
 _rng = np.random.default_rng(20240501)
 _FACTORS = _rng.integers(0, 1 << 32, HASHES, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 _SHIFTS = _rng.integers(0, 1 << 32, HASHES, dtype=np.uint64).astype(np.uint32)
-_BAND_FACTORS = _rng.integers(0, 1 << 63, BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BAND_FACTORS = _rng.integers(0, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ROW_KEYS = mix(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-_BAND_KEYS = _ROW_KEYS[:BANDS]
+
+
+def _band_rows(percent: int) -> int:
+    """The most minima a band can hold without missing more than ``MISSED`` of the pairs at the threshold."""
+    return max((rows for rows in range(1, HASHES + 1)
+                if (1 - (percent / 100) ** rows) ** (HASHES // rows) <= MISSED), default=1)
 
 
 def _minima(shingles: np.ndarray) -> np.ndarray:
@@ -77,7 +83,8 @@ def _long_lists(rows: np.ndarray) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(pa.array(_signed(rows).ravel()), rows.shape[1]).cast(pa.list_(pa.int64()))
 
 
-def _signature_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _signature_rows(batches: Iterator[pa.RecordBatch], width: int, band_rows: int) -> Iterator[pa.RecordBatch]:
+    bands = HASHES // band_rows
     for batch in batches:
         ids, texts = batch.columns
         for start in range(0, batch.num_rows, 2000):
@@ -93,7 +100,8 @@ def _signature_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
                     prints[i] = found.sum(), mix(found).sum()
                     odd[i] = np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
             mixed = mix(low.astype(np.uint64) ^ _ROW_KEYS)
-            keys = mix((mixed.reshape(n, BANDS, BAND_ROWS) * _BAND_FACTORS).sum(2) ^ _BAND_KEYS)
+            banded = mixed[:, :bands * band_rows].reshape(n, bands, band_rows)
+            keys = mix((banded * _BAND_FACTORS[:band_rows]).sum(2) ^ _ROW_KEYS[:bands])
             planes = [np.packbits((mixed >> np.uint64(k) & np.uint64(1)).astype(np.uint8), axis=1).view(np.uint64)
                       for k in range(LOW_BITS)]
             empty = sizes == 0
@@ -105,10 +113,11 @@ def _signature_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
                 ["id", "n_shingles", "print_a", "print_b", "bands", "bits", "parity"])
 
 
-def signatures(docs: DataFrame, key: str, text: str, width: int = 5) -> DataFrame:
+def signatures(docs: DataFrame, key: str, text: str, width: int = 5, percent: int = 80) -> DataFrame:
     """Per row: id, set size, fingerprint of the whole set (null if empty), band keys, packed low bits, parity sketch."""
+    band_rows = _band_rows(percent)
     return docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
-        lambda batches: _signature_rows(batches, width),
+        lambda batches: _signature_rows(batches, width, band_rows),
         "id long, n_shingles long, print_a long, print_b long, bands array<long>, bits array<long>, "
         "parity array<long>")
 
@@ -166,7 +175,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, names: tuple[str
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
-                          percent: int = 85) -> DataFrame:
+                          percent: int = 80) -> DataFrame:
     """Per row of ``docs``: id, ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents are linked when ``100 * shared >= percent * union`` over their
@@ -176,7 +185,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     with a null id take no part and are kept, with a null component.  Other
     columns of ``docs`` are not read, whatever their names.
     """
-    made = durable_checkpoint(signatures(docs, key, text, width))
+    made = durable_checkpoint(signatures(docs, key, text, width, percent))
     prints = ["print_a", "print_b", "n_shingles"]
     usable = made.where("id IS NOT NULL AND print_a IS NOT NULL")
     first = usable.groupBy(*prints).agg(F.min("id").alias("node"))
@@ -230,7 +239,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
-                            percent: int = 85) -> DataFrame:
+                            percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with one document left of each near-duplicate group, all columns unchanged.
 
     Of rows that share an id, one stays.  Rows with a null id all stay.

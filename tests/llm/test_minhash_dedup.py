@@ -4,6 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from flowkit.llm.jobs import near_duplicate_documents
 from flowkit.llm.minhash_dedup import _may_link, near_duplicate_groups, signatures, without_near_duplicates
 
 
@@ -12,7 +13,7 @@ def _shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def _brute_force(rows):
+def _brute_force(rows, percent):
     sets = {i: _shingles(t) for i, t in rows}
     group = {i: i for i in sets}
 
@@ -24,7 +25,7 @@ def _brute_force(rows):
     for n, a in enumerate(ids):
         for b in ids[n + 1:]:
             x, y = sets[a], sets[b]
-            if x and y and 100 * len(x & y) >= 85 * len(x | y):
+            if x and y and 100 * len(x & y) >= percent * len(x | y):
                 low, high = sorted((root(a), root(b)))
                 group[high] = low
     return {(i, len(s), root(i), root(i) == i) for i, s in sets.items()}
@@ -47,11 +48,12 @@ def rows():
     return [(7 * i + 3, t) for i, t in enumerate(made)]
 
 
-def test_groups_match_brute_force(spark, rows):
+@pytest.mark.parametrize("percent", [60, 80, 85])
+def test_groups_match_brute_force(spark, rows, percent):
     docs = spark.createDataFrame([(t, i, "s", 1) for i, t in rows], "text string, doc_id long, band string, node int")
-    got = near_duplicate_groups(docs)
+    got = near_duplicate_groups(docs, percent=percent)
     assert got.columns == ["doc_id", "n_shingles", "component_id", "kept"]
-    assert {tuple(r) for r in got.collect()} == _brute_force(rows)
+    assert {tuple(r) for r in got.collect()} == _brute_force(rows, percent)
 
 
 def test_parity_sketches_settle_near_misses_without_losing_links(spark):
@@ -81,12 +83,22 @@ def test_one_document_of_each_group_stays(spark, rows):
     data = [(i, t, None) for i, t in rows] + [(rows[0][0], rows[0][1], None), (None, "no id", "n"), (None, None, None)]
     left = without_near_duplicates(spark.createDataFrame(data, schema))
     assert left.columns == ["doc_id", "text", "note"]
-    expected = sorted(i for i, _, _, kept in _brute_force(rows) if kept)
+    expected = sorted(i for i, _, _, kept in _brute_force(rows, 80) if kept)
     ids = [r.doc_id for r in left.collect()]
     assert sorted(i for i in ids if i is not None) == expected
     assert ids.count(None) == 2
 
 
+def test_copies_from_four_fifths_similarity_are_dropped(spark, tmp_path):
+    """Two made-up texts of similarity 0.815; the table of groups links from 0.85 only."""
+    base = [f"w{i}" for i in range(200)]
+    edited = [f"x{i}" if i in (30, 70, 110, 150) else w for i, w in enumerate(base)]
+    docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(edited))], "doc_id long, text string")
+    assert [r.doc_id for r in without_near_duplicates(docs).collect()] == [1]
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.component_id for r in near_duplicate_documents(spark, str(tmp_path)).collect()} == {1, 2}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(docs).count() == 0
