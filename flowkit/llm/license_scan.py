@@ -1,9 +1,10 @@
 """Find license notices in whole texts with SQL functions only.
 
-Texts become arrays of hashed five-word shingles.  Overlapping windows of
-shingles get MinHash bands, and a window that shares a band with a notice
-retrieves it.  A retrieved notice is reported when enough of its own shingles
-occur in the text (exact containment).
+Texts become arrays of hashed five-word shingles.  Punctuation does not count, so
+a notice is the same in a comment, in other line breaks or without its full stop.
+Overlapping windows of shingles get MinHash bands, and a window that shares a
+band with a notice retrieves it.  A retrieved notice is reported when enough of
+its own shingles occur in the text (exact containment).
 
 Retrieval is certain for a notice that stands in the text unchanged: notices are
 cut into windows at every offset, so a text window that lies inside one equals
@@ -64,14 +65,20 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
 }
 
+# ASCII punctuation, typographic quotes, dashes, bullets and the ellipsis.
+PUNCTUATION = string.punctuation + "\u00ab\u00bb\u2018\u2019\u201c\u201d\u201e\u2010\u2011\u2013\u2014\u00b7\u2022\u2026"
+
 _masks = random.Random(7)
 _MASKS = [[_masks.getrandbits(63) for _ in range(ROWS)] for _ in range(BANDS)]
 
 
 def shingles(text: Column) -> Column:
-    """Hashes of all runs of five words, A-Z lower-cased; a shorter text is one run; null gives none."""
-    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    words = F.transform(F.filter(F.split(lower, r"[\x20\x09-\x0D]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
+    """Hashes of all runs of five words, A-Z lower-cased; a shorter text is one run; null gives none.
+
+    Words lose their punctuation, and those of punctuation alone are dropped.
+    """
+    plain = F.translate(text, string.ascii_uppercase + PUNCTUATION, string.ascii_lowercase)
+    words = F.transform(F.filter(F.split(plain, r"[\x20\x09-\x0D]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
 
     def runs(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (WIDTH - 1), F.lit(1)))

@@ -1,4 +1,6 @@
 import random
+import re
+import textwrap
 
 import pytest
 
@@ -27,6 +29,33 @@ def test_every_notice_is_found_at_any_offset(spark, filler):
     assert max(i for i, _ in got) < clean
 
 
+@pytest.mark.parametrize("mark", ["# ", "// ", " * ", "-- ", "#"])
+def test_notices_are_found_in_comments_rewrapped_and_unpunctuated(spark, filler, mark):
+    rows, expected = [], set()
+    for name, texts in NOTICES.items():
+        for text in texts:
+            wrapped = textwrap.wrap(text, 40, break_long_words=False, break_on_hyphens=False)
+            plain = re.sub(r"[.,;:]+(?= |$)", "", text)
+            for said in ("\n".join(mark + line for line in wrapped), plain, text.replace('"', "\u201d")):
+                rows.append((len(rows), f"{filler(30)}\n{said}\n{mark}\n{filler(30)}"))
+                expected.add((len(rows) - 1, name))
+    got = {(r.doc_id, r.license) for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+           if r.containment == 1}
+    assert expected <= got
+
+
+def test_apache_header_in_a_script_is_found(spark):
+    header = """#!/bin/sh
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+"""
+    docs = spark.createDataFrame([(1, header), (2, "Released under the MIT License")], "doc_id long, text string")
+    assert {(r.doc_id, r.license) for r in find_licenses(docs).collect()} == {(1, "Apache-2.0"), (2, "MIT")}
+
+
 def test_containment_is_exact(spark):
     notice = " ".join(f"n{i}" for i in range(104))
     edited = notice.split()
