@@ -28,7 +28,7 @@ and their links join whole components.
 
 The lower the threshold, the fewer minima a band holds, so that the bands miss a
 pair right at the threshold with a probability below one in a million.  The
-signature estimate drops one with about 0.03 %.
+signature estimate drops one no more often.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ LOW_BITS = 4
 # The bands may miss a pair at the threshold with this probability.
 MISSED = 1e-6
 # Estimates may fall this many standard errors below the threshold before a pair is dropped.
-MARGIN = 3.5
+MARGIN = 5.5
 PARITY_BITS = 1024
 
 _WORDS = HASHES // 64

@@ -1,11 +1,13 @@
 import random
 import re
+from math import comb
 
 import pytest
 from pyspark.sql import functions as F
 
 from flowkit.llm.jobs import near_duplicate_documents
-from flowkit.llm.minhash_dedup import _may_link, near_duplicate_groups, signatures, without_near_duplicates
+from flowkit.llm.minhash_dedup import (HASHES, LOW_BITS, MISSED, _least_equal, _may_link, near_duplicate_groups,
+                                       signatures, without_near_duplicates)
 
 
 def _shingles(text):
@@ -56,6 +58,13 @@ def test_groups_match_brute_force(spark, rows, percent):
     assert {tuple(r) for r in got.collect()} == _brute_force(rows, percent)
 
 
+@pytest.mark.parametrize("threshold", [0.6, 0.7, 0.8, 0.85, 0.9])
+def test_estimate_drops_links_no_more_often_than_bands_miss_them(threshold):
+    agree = threshold + (1 - threshold) / 2 ** LOW_BITS
+    dropped = sum(comb(HASHES, n) * agree ** n * (1 - agree) ** (HASHES - n) for n in range(_least_equal(threshold)))
+    assert dropped <= MISSED
+
+
 def test_parity_sketches_settle_near_misses_without_losing_links(spark):
     """A made-up group whose members are all similar: nearly every pair that is no link is told by its sketches."""
     rng = random.Random(8)
