@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowkit.llm import (embedding_dedup, license_scan, minhash_dedup, packing, quality, sharding, source_mix,
-                         topk_search, url_filter)
+from flowkit.llm import (embedding_dedup, importance, license_scan, line_dedup, minhash_dedup, packing, quality,
+                         sharding, source_mix, topk_search, url_filter)
 from flowkit.operators.layout import durable_checkpoint
 from flowkit.sources.tables import read_table
 
@@ -82,3 +82,14 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     grown = sharding.rendezvous_shard(F.col("doc_id"), [1.0] * (SHARDS + 1))
     return sharding.place_records(records, "doc_id", [1.0] * SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown.alias("grown_shard"))
+
+
+def document_lines_once(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because an earlier one holds them, and a digest of what stays."""
+    kept = line_dedup.without_repeated_lines(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of the twentieth part that is drawn."""
+    return importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
