@@ -62,32 +62,50 @@ def sort_with_position(df: DataFrame, order: list, out: str = "seq") -> DataFram
     return row_index(df, order, out, start=1)
 
 
+def position_in_group(df: DataFrame, key: str, order: str, out: str = "i") -> DataFrame:
+    """Append each row's 0-based position among the rows of its ``key``, in ``order``.
+
+    The positions come from one index over all rows, so a key that holds much of
+    the data is numbered by many tasks.  Null is a key.
+    """
+    placed = row_index(df, [F.col(key).asc_nulls_first(), F.col(order)], "_g")
+    starts = placed.groupBy(F.col(key).alias("_k")).agg(F.min("_g").alias("_start"))
+    return placed.join(starts, F.col(key).eqNullSafe(F.col("_k"))) \
+        .withColumn(out, F.col("_g") - F.col("_start")).drop("_g", "_k", "_start")
+
+
+def chunked_lists(df: DataFrame, key: str, order: str, value: str, size: int, chunk: str = "chunk",
+                  start_out: str = "start_pos", values_out: str = "values") -> DataFrame:
+    """Each key's ordered list of values, cut into numbered chunks of ``size`` (the last may be shorter)."""
+    placed = position_in_group(df.select(key, order, value), key, order, "_i")
+    chunks = placed.groupBy(key, F.floor(F.col("_i") / size).alias(chunk)).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("_i"), F.col(order).alias("o"), F.col(value).alias("v")))).alias("_m"))
+    return chunks.select(key, chunk, F.col("_m")[0]["o"].alias(start_out),
+                         F.transform("_m", lambda m: m["v"]).alias(values_out))
+
+
 def sliding_runs(df: DataFrame, key: str, order: str, value: str, size: int,
-                 start_out: str = "start_pos", values_out: str = "values") -> DataFrame:
+                 start_out: str = "start_pos", values_out: str = "values", block: int = 10_000) -> DataFrame:
     """Every run of ``size`` consecutive rows per key, in ``order``.
 
     A key with fewer rows gives one shorter run holding all of them.  Runs
     are formed without a per-key window (a hot key would sit in one task):
-    rows get a global index over (key, order), each row is sent to the
-    ``size`` runs it belongs to, and runs are grouped by their start index,
-    a key with no skew.  Runs that would cross into the next key are dropped.
+    rows get one index over (key, order) and are handled in blocks of ``block``
+    rows.  Each block also receives the row before it and the ``size - 1`` rows
+    after it, so only rows at the borders are copied.
     """
-    idx = row_index(df.select(key, order, value), [key, order], "_g")
-    members = idx.select(
-        key, order, value, "_g",
-        F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("_j")
-    ).withColumn("_start", F.col("_g") - F.col("_j")).where(F.col("_start") >= 0)
-    runs = members.groupBy("_start").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(key).alias(key),
-        F.max(key).alias("_kmax"),
-        F.array_sort(F.collect_list(F.struct("_j", F.col(order).alias("o"), F.col(value).alias("v")))).alias("_m"))
-    full = runs.where((F.col("_n") == size) & (F.col(key) == F.col("_kmax"))).select(
-        key, F.col("_m")[0]["o"].alias(start_out),
-        F.transform("_m", lambda m: m["v"]).alias(values_out))
-    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_cnt")).where(F.col("_cnt") < size)
-    short = df.join(sizes, key, "left_semi").groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).alias("v")))).alias("_m"))
-    short = short.select(key, F.col("_m")[0]["o"].alias(start_out),
-                         F.transform("_m", lambda m: m["v"]).alias(values_out))
-    return full.unionByName(short)
+    placed = row_index(df.select(F.col(key).alias("k"), F.col(order).alias("o"), F.col(value).alias("v")),
+                       [F.col("k").asc_nulls_first(), F.col("o")], "g")
+    home = F.floor(F.col("g") / block)
+    inside = F.col("g") - home * block
+    blocks = F.array_compact(F.array(home, F.when((inside < size - 1) & (home > 0), home - 1),
+                                     F.when(inside == block - 1, home + 1)))
+    rows = placed.withColumn("home", home).withColumn("b", F.explode(blocks))
+    order_in_block = Window.partitionBy("b").orderBy("g")
+    ahead = F.collect_list(F.struct("k", "o", "v")).over(order_in_block.rowsBetween(0, size - 1))
+    runs = rows.select("*", F.lag(F.struct("k")).over(order_in_block).alias("before"), ahead.alias("run")) \
+        .where(F.col("home") == F.col("b"))
+    runs = runs.withColumn("run", F.expr("filter(run, r -> r.k <=> k)"))
+    opens = F.col("before").isNull() | ~F.col("before.k").eqNullSafe(F.col("k"))
+    return runs.where((F.size("run") == size) | opens).select(
+        F.col("k").alias(key), F.col("o").alias(start_out), F.transform("run", lambda r: r["v"]).alias(values_out))

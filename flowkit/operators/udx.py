@@ -89,46 +89,57 @@ def mean_aggregator(value: str) -> ColumnAggregator:
 
 
 def mergeable_aggregate(df: DataFrame, key: str, value: str,
-                        partial: Callable[[pd.DataFrame], pd.DataFrame],
-                        partial_schema: str,
+                        partial: Callable[[pd.DataFrame], pd.DataFrame], state_schema: str,
                         merge: Callable[[pd.DataFrame], pd.DataFrame],
-                        out_schema: str) -> DataFrame:
-    """Run user code with a mergeable state: partial states per partition, merged per key.
+                        finish: Callable[[pd.DataFrame], pd.DataFrame], out_schema: str) -> DataFrame:
+    """Run user code with a mergeable state: one state per key and partition, merged in stages.
 
-    ``partial`` sees one Arrow batch of (key, value) rows at a time and
-    returns one state row per key in it; ``merge`` sees all states of one
-    key (at most one per input batch) and returns the final row.
+    ``partial`` turns a batch of (key, value) rows into states, ``merge`` turns
+    states into one per key, and ``finish`` turns those into result rows.  States
+    are merged within each partition, then in groups of partitions, then per
+    key, so no task receives the states of all partitions one by one.
     """
+    states = partition_states(df.select(key, value), partial, merge, state_schema)
+    spread = F.floor(F.sqrt(F.lit(max(1, df.sparkSession.sparkContext.defaultParallelism)))).cast("int")
+    grouped = states.withColumn("_group", F.pmod(F.spark_partition_id(), spread)) \
+        .groupBy(key, "_group").applyInPandas(lambda pdf: merge(pdf.drop(columns="_group")), state_schema)
+    return grouped.groupBy(key).applyInPandas(lambda pdf: finish(merge(pdf)), out_schema)
+
+
+def partition_states(df: DataFrame, partial: Callable[[pd.DataFrame], pd.DataFrame],
+                     merge: Callable[[pd.DataFrame], pd.DataFrame], state_schema: str) -> DataFrame:
+    """At most one state per key from each partition of ``df``."""
     def per_partition(batches):
+        held = None
         for pdf in batches:
             if len(pdf):
-                yield partial(pdf)
+                states = partial(pdf)
+                held = states if held is None else merge(pd.concat([held, states], ignore_index=True))
+        if held is not None:
+            yield held
 
-    states = df.select(key, value).mapInPandas(per_partition, partial_schema)
-    return states.groupBy(key).applyInPandas(merge, out_schema)
+    return df.mapInPandas(per_partition, state_schema)
 
 
 def stats_partial(pdf: pd.DataFrame) -> pd.DataFrame:
     """State (n, sum, lo, hi) of the non-null scores per subject in one batch."""
     key, value = pdf.columns[0], pdf.columns[1]
-    g = pdf.groupby(key, dropna=False)[value]
-    out = pd.DataFrame({
-        "n": g.count().astype("int64"),
-        "s": g.sum(min_count=1).astype("float64"),
-        "lo": g.min().astype("float64"),
-        "hi": g.max().astype("float64"),
-    }).reset_index()
-    return out.rename(columns={key: "subject"})
+    scores = pdf[value].astype("float64")
+    return stats_merge(pd.DataFrame({"subject": pdf[key], "n": scores.notna().astype("int64"), "s": scores, "lo": scores,
+                                     "hi": scores}))
 
 
 def stats_merge(states: pd.DataFrame) -> pd.DataFrame:
-    """Merge (n, sum, lo, hi) states and finish: n, mean, lo, hi (null when n is 0)."""
-    n = int(states["n"].sum())
-    mean = float(states["s"].sum()) / n if n else None
-    lo = int(states["lo"].min()) if n else None
-    hi = int(states["hi"].max()) if n else None
-    return pd.DataFrame({"subject": [states["subject"].iloc[0]], "n": [n], "mean": [mean],
-                         "lo": [lo], "hi": [hi]})
+    """One (n, sum, lo, hi) state per subject from several."""
+    by_subject = states.groupby("subject", dropna=False, sort=False)
+    return pd.DataFrame({"n": by_subject["n"].sum().astype("int64"), "s": by_subject["s"].sum(min_count=1),
+                         "lo": by_subject["lo"].min(), "hi": by_subject["hi"].max()}).reset_index()
+
+
+def stats_finish(states: pd.DataFrame) -> pd.DataFrame:
+    """Result rows: n, mean, lo, hi (null when n is 0)."""
+    return pd.DataFrame({"subject": states["subject"], "n": states["n"], "mean": states["s"] / states["n"].where(states["n"] > 0),
+                         "lo": states["lo"].astype("Int32"), "hi": states["hi"].astype("Int32")})
 
 
 def pipe_column(df: DataFrame, column: str, command: list[str], out: str,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowkit.operators import aggregate as agg
-from flowkit.operators import joins, layout, ordering
+from flowkit.operators import history, joins, layout, ordering
 from flowkit.operators.side_results import write_observing_sum
 from flowkit.sources import catalog, files, records
 from flowkit.sources.tables import read_table, table_path
@@ -95,8 +95,8 @@ def fees_enriched_from_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Left join of catalog tables: every fee line with every version of its hospital.
 
     Both inputs are registered as external catalog tables over their files
-    (no copy) and read by name; the master data is shipped to all executors if
-    it is small.
+    (no copy) and read by name.  The master data is cached, shipped to all
+    executors if it is small, and released once the result is written.
     """
     db = "fee_catalog"
     catalog.ensure_database(spark, db, work_dir(spark, "catalog-db"))
@@ -104,8 +104,11 @@ def fees_enriched_from_catalog(spark: SparkSession, folder: str) -> DataFrame:
     catalog.register_files(spark, f"{db}.hospitals", table_path(folder, "hospitals"))
     big = catalog.read_named(spark, f"{db}.fee_items").select("hospitalno", "fee_id", "qty", "unit_price")
     small = catalog.read_named(spark, f"{db}.hospitals").select("hospitalno", "hosp_name", "level", "city")
-    small_b, _ = joins.checked_broadcast(small)
-    return big.join(small_b, "hospitalno", "left")
+    out = work_dir(spark, "fees-enriched")
+    with layout.kept(small) as master:
+        master, _ = joins.checked_broadcast(master)
+        big.join(master, "hospitalno", "left").write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 FEES_ENRICHED_FROM_CATALOG_SQL = """
@@ -360,3 +363,56 @@ SELECT hospitalno, CAST(count(*) AS BIGINT) AS lines, count(*) / sum(count(*)) O
        CAST(row_number() OVER (ORDER BY count(*) DESC, hospitalno NULLS FIRST) AS BIGINT) AS rank
 FROM fee_items GROUP BY hospitalno
 """
+
+
+def fees_with_master_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fee line with the hospital master data that was in force when the line was charged."""
+    fees = _fees(spark, folder).select("fee_id", "hospitalno", "charged_at")
+    return history.as_of_join(fees, _hospitals(spark, folder), "hospitalno", "charged_at", "updated_at",
+                              ["hosp_name", "level", "city"]).withColumnRenamed("updated_at", "version_at")
+
+
+FEES_WITH_MASTER_IN_FORCE_SQL = """
+SELECT f.fee_id, f.hospitalno, f.charged_at, h.hosp_name, h.level, h.city, h.updated_at AS version_at
+FROM fee_items f ASOF LEFT JOIN hospitals h ON f.hospitalno = h.hospitalno AND f.charged_at >= h.updated_at
+"""
+
+
+def unified_code(code) -> "F.Column":
+    """A hospital code without spaces at its ends and with a-z in upper case."""
+    return F.translate(F.trim(code), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+
+
+def load_clean_fees(fees: DataFrame, hospitals: DataFrame, table: str, path: str, quarantine: str) -> None:
+    """Load a fee export into the catalog table ``table`` over ``path``, partitioned by month.
+
+    Each fee id is loaded once, with its hospital code in unified form.  Lines
+    whose code no hospital has go unchanged to the folder ``quarantine``.  The
+    export is taken as the whole list: both targets are replaced, so loading it
+    again changes nothing.
+    """
+    codes, _ = joins.checked_broadcast(hospitals.select(unified_code("hospitalno").alias("_code")).distinct())
+    once = fees.dropDuplicates(["fee_id"]).withColumn("_unified", unified_code("hospitalno"))
+    known = F.col("_unified") == F.col("_code")
+    once.join(codes, known, "left_anti").drop("_unified").write.mode("overwrite").parquet(quarantine)
+    month = F.trunc(utc_day("charged_at"), "month")
+    good = once.join(codes, known, "left_semi").select(
+        *[F.col("_unified").alias(c) if c == "hospitalno" else F.col(c) for c in fees.columns], month.alias("month"))
+    catalog.save_external(good.hint("rebalance", "month"), table, path, ["month"])
+
+
+def clean_fees_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The fee export loaded into a clean catalog table by month, lines of unknown hospitals set aside."""
+    run = work_dir(spark, "fee-load")
+    catalog.ensure_database(spark, "fee_clean", work_dir(spark, "fee-clean-db"))
+    load_clean_fees(_fees(spark, folder), _hospitals(spark, folder), "fee_clean.fee_lines", f"{run}/fee_lines",
+                    f"{run}/quarantine")
+    return catalog.read_named(spark, "fee_clean.fee_lines")
+
+
+CLEAN_FEES_BY_MONTH_SQL = """
+SELECT fee_id, upper(trim(hospitalno, ' ')) AS hospitalno, patient_no, fee_code, qty, unit_price, charged_at, memo,
+       CAST(date_trunc('month', timezone('UTC', charged_at)) AS DATE) AS month
+FROM (SELECT DISTINCT ON (fee_id) * FROM fee_items)
+WHERE upper(trim(hospitalno, ' ')) IN (SELECT upper(trim(hospitalno, ' ')) FROM hospitals)
+"""

@@ -225,7 +225,7 @@ def score_stats_per_subject(spark: SparkSession, folder: str) -> DataFrame:
     return udx.mergeable_aggregate(
         df, "subject", "score", udx.stats_partial,
         "subject string, n bigint, s double, lo double, hi double",
-        udx.stats_merge, "subject string, n bigint, mean double, lo int, hi int")
+        udx.stats_merge, udx.stats_finish, "subject string, n bigint, mean double, lo int, hi int")
 
 
 SCORE_STATS_PER_SUBJECT_SQL = """
@@ -255,6 +255,18 @@ WHERE k = 3 OR (total < 3 AND rn = 1)
 """
 
 
+def score_chunks_per_student(spark: SparkSession, folder: str, size: int = 100) -> DataFrame:
+    """Each student's full list of scores in position order, as numbered chunks of bounded length."""
+    return ordering.chunked_lists(_scores(spark, folder), "student", "pos", "score", size, "chunk", "start_pos", "scores")
+
+
+SCORE_CHUNKS_PER_STUDENT_SQL = """
+SELECT student, chunk, min(pos) AS start_pos, list(score ORDER BY pos) AS scores FROM (
+  SELECT *, (row_number() OVER (PARTITION BY student ORDER BY pos) - 1) // 100 AS chunk FROM score_rows)
+GROUP BY student, chunk
+"""
+
+
 def first_three_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The three rows with the smallest positions."""
     return ordering.top_n(_scores(spark, folder), ["pos"], 3)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flowkit.functions.text import count_words, explode_tokens
 from flowkit.functions.records import utf8_or_null
 from flowkit.operators import aggregate as agg
-from flowkit.operators import layout, ordering, udx
+from flowkit.operators import joins, layout, ordering, udx
 from flowkit.operators.sets import union_all
 from flowkit.sources import files
 from flowkit.sources.tables import read_table
@@ -216,3 +216,29 @@ SELECT day, CAST(rank AS INTEGER) AS rank, word, cnt FROM (
   FROM (SELECT CAST(timezone('UTC', mtime) AS DATE) AS day, unnest({TOKENS_SQL_EXPR}) AS word
         FROM text_lines) GROUP BY day, word) WHERE rank <= 10
 """
+
+
+def word_weights_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """An index of the landed files by word, each word weighted by how telling it is for its file (TF-IDF).
+
+    A file listed twice counts once.  A word's weight is its number of
+    occurrences times the logarithm of how rare it is among all files.
+    """
+    lines = _lines(spark, folder).select("path", "line_no", "line").dropDuplicates(["path", "line_no"])
+    files_in_all = _lines(spark, folder).select("path").distinct().count()
+    words = lines.select("path", F.explode(F.split("line", " ", -1)).alias("word")).where("word <> ''")
+    counts = layout.durable_checkpoint(words.groupBy("path", "word").agg(F.count(F.lit(1)).alias("cnt")))
+    spread, _ = joins.checked_broadcast(layout.durable_checkpoint(
+        counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))))
+    weight = F.col("cnt") * F.log(F.lit(files_in_all + 1.0) / (F.col("files") + 1))
+    return counts.join(spread, "word").select("path", "word", "cnt", "files", weight.alias("weight"))
+
+
+WORD_WEIGHTS_PER_FILE_SQL = """
+WITH counts AS (
+  SELECT path, word, count(*) AS cnt FROM (
+    SELECT path, unnest(string_split(line, ' ')) AS word FROM (SELECT DISTINCT path, line_no, line FROM text_lines))
+  WHERE word <> '' GROUP BY path, word)
+SELECT path, word, cnt, files, cnt * ln(((SELECT count(DISTINCT path) FROM text_lines) + 1) / (files + 1)) AS weight
+FROM (SELECT *, count(*) OVER (PARTITION BY word) AS files FROM counts)
+"""

@@ -16,9 +16,9 @@ def save_managed(df: DataFrame, name: str) -> None:
     df.write.mode("overwrite").saveAsTable(name)
 
 
-def save_external(df: DataFrame, name: str, path: str) -> None:
-    """Save as an external table over files at ``path``; dropping it keeps the files."""
-    df.write.mode("overwrite").option("path", path).saveAsTable(name)
+def save_external(df: DataFrame, name: str, path: str, by: list[str] = ()) -> None:
+    """Save as an external table over files at ``path``, partitioned ``by`` columns; dropping it keeps the files."""
+    df.write.mode("overwrite").option("path", path).partitionBy(*by).saveAsTable(name)
 
 
 def register_files(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:

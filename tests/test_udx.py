@@ -34,7 +34,7 @@ def test_mergeable_aggregate_matches_builtins(spark, parts):
                                "subject string, score int").repartition(parts)
     got = {r["subject"]: tuple(r)[1:] for r in udx.mergeable_aggregate(
         df, "subject", "score", udx.stats_partial, "subject string, n bigint, s double, lo double, hi double",
-        udx.stats_merge, "subject string, n bigint, mean double, lo int, hi int").collect()}
+        udx.stats_merge, udx.stats_finish, "subject string, n bigint, mean double, lo int, hi int").collect()}
     assert got == {"math": (7, 70.0, 70, 70), "art": (14, 75.0, 60, 90), "none": (0, None, None, None)}
 
 
