@@ -17,7 +17,7 @@ from flowkit.operators import history, joins, layout, ordering
 from flowkit.operators.side_results import write_observing_sum
 from flowkit.sources import catalog, files, records
 from flowkit.sources.tables import read_table, table_path
-from flowkit.session import work_dir
+from flowkit.session import open_folder, work_dir
 
 
 def _fees(spark, folder) -> DataFrame:
@@ -242,10 +242,8 @@ def _write_partition_file(folder: str):
     lost executor) overwrites its earlier output instead of adding to it.
     """
     def write(rows):
-        from pyarrow import fs as pafs
         from pyspark import TaskContext
-        uri = folder if "://" in folder else "file://" + folder.replace("file:", "", 1)
-        filesystem, base = pafs.FileSystem.from_uri(uri)
+        filesystem, base = open_folder(folder)
         part = TaskContext.get().partitionId()
         sink = None
         try:

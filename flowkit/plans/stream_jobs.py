@@ -1,464 +1,226 @@
-"""Streaming jobs.  Each replays a table as a real stream (files staged in a
-watched folder, or records laid out by topic), runs a Structured Streaming
-query to completion from its own checkpoint, and returns the written
-result as a DataFrame.
-
-Batches follow the source: for landed text files, all lines of one arrival
-time (``mtime``) form one batch.  A micro-batch carries whole arrival groups
-(the replay never splits one), and per-batch results are keyed by the
-arrival time, so counts never mix batches however many groups a trigger
-takes.  For the queue feeder, each prepared dataset is exactly one
-micro-batch.  Per-batch outputs are written per batch id with overwrite, so
-replayed batches never duplicate rows.
+"""Streaming jobs.
+
+Jobs that take ``(spark, folder)`` stream a table's own files in place, run a
+query from its own checkpoint until all is read, and return the written result.
+The other functions take streams of any origin.  They are the parts of queries
+whose batches matter: words per arriving batch, late records, joins that close.
+
+Per-batch outputs are written per batch id with overwrite, so replayed batches
+never duplicate rows.
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from flowkit.functions import records as rec
 from flowkit.functions.text import tokenize
-from flowkit.operators import joins
+from flowkit.operators import history, joins
 from flowkit.plans.text_jobs import TOKENS_SQL_EXPR
-from flowkit.session import default_parallelism, ensure_dir, work_dir
+from flowkit.session import work_dir
 from flowkit.sources import files, jdbc
-from flowkit.sources.tables import read_table
+from flowkit.sources.tables import read_table, stream_table
 from flowkit.streaming import ops, sinks
 from flowkit.streaming import sources as src
 
 MINUTE_US = 60_000_000
 
 
-class _Run:
-    """Folders of one streaming job run: staged input, checkpoints and output."""
-
-    def __init__(self, spark: SparkSession, name: str):
-        self.spark = spark
-        self.root = work_dir(spark, name)
-        self.input = f"{self.root}/input"
-        self.out = f"{self.root}/output"
-        ensure_dir(spark, self.input)
-
-    def checkpoint(self, tag: str = "q") -> str:
-        return f"{self.root}/checkpoint-{tag}"
-
-
-def _stateful_partitions(spark: SparkSession):
-    """Shuffle partitions for stateful queries: the cluster's task slots.
-
-    The number is fixed into a query's checkpoint when it first starts; the
-    session's own setting is restored when the job returns."""
-    spark.conf.set("spark.sql.shuffle.partitions", str(default_parallelism(spark)))
-
+def _to_files(stream: DataFrame, name: str) -> DataFrame:
+    """Every row of the drained stream, written to files and read back."""
+    run = work_dir(stream.sparkSession, name)
+    return sinks.run_to_files(stream, f"{run}/checkpoint", f"{run}/output")
 
-def _keeps_session_conf(job):
-    """Restore the session's shuffle partitions after a streaming job."""
-    import functools
-
-    @functools.wraps(job)
-    def wrapper(spark: SparkSession, *args, **kwargs):
-        before = spark.conf.get("spark.sql.shuffle.partitions")
-        try:
-            return job(spark, *args, **kwargs)
-        finally:
-            spark.conf.set("spark.sql.shuffle.partitions", before)
-    return wrapper
-
-
-# Number of micro-batches a replayed table is split into.
-REPLAY_BATCHES = 4
-
-
-def _stage(spark, df: DataFrame, run: "_Run", key, fmt: str = "parquet", columns=None, **options):
-    """Stage ``df`` clustered by ``key`` as REPLAY_BATCHES files per task slot.
-
-    Returns (schema, files per trigger) so that a replay runs in about
-    REPLAY_BATCHES micro-batches, each taking one file per task slot.
-    """
-    slots = default_parallelism(spark)
-    schema = src.stage_by_batch(df, run.input, key, REPLAY_BATCHES * slots, fmt, columns, **options)
-    return schema, slots
 
-
-def _line_stream(spark, folder, run: _Run) -> DataFrame:
-    lines = read_table(spark, folder, "text_lines")
-    schema, per_trigger = _stage(spark, lines, run, F.unix_micros("mtime"))
-    return src.file_stream(spark, run.input, schema, max_files=per_trigger).select(*lines.columns)
+def _final_state(counts: DataFrame, name: str, keys: list[str], values: list[str], trigger: dict | None = None) -> DataFrame:
+    """The last row that a running aggregate gave each key."""
+    run = work_dir(counts.sparkSession, name)
+    writer = sinks.batch_folder_writer(f"{run}/output")
+    sinks.run_drained(counts, f"{run}/checkpoint", "update", trigger=trigger, foreach_batch=writer)
+    return sinks.latest_per_key(counts.sparkSession, writer, keys, values)
 
 
 # ---- text line streams ---------------------------------------------------
 
 
-@_keeps_session_conf
 def stream_tokens_with_length(spark: SparkSession, folder: str) -> DataFrame:
     """Stateless per-line work on a stream: the non-empty tokens of each line with their lengths."""
-    run = _Run(spark, "stream-map")
-    stream = _line_stream(spark, folder, run)
-    toks = stream.select("path", "line_no", F.explode(tokenize("line", drop_empty=True)).alias("token"))
-    toks = toks.withColumn("len", F.char_length("token").cast("int"))
-    return sinks.run_to_files(toks, run.checkpoint(), run.out)
-
-
-def _counts_per_arrival(batch: DataFrame, batch_id: int) -> DataFrame:
-    toks = batch.select(F.col("mtime").alias("batch_time"), F.explode(tokenize("line")).alias("word"))
-    return toks.groupBy("batch_time", "word").agg(F.count(F.lit(1)).alias("cnt"))
-
-
-@_keeps_session_conf
-def arrival_batch_word_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Word counts per batch of newly arrived files (counts restart every batch)."""
-    run = _Run(spark, "file-batch-words")
-    stream = _line_stream(spark, folder, run)
-    writer = sinks.batch_folder_writer(run.out, _counts_per_arrival)
-    sinks.run_drained(stream, run.checkpoint(), "append", foreach_batch=writer)
-    return sinks.all_batches(spark, writer)
-
-
-@_keeps_session_conf
-def line_stream_batch_word_counts(spark: SparkSession, folder: str, host: str | None = None,
-                                  port: int | None = None) -> DataFrame:
-    """Per-batch word counts of a line stream, each batch's counts printed when it ends.
-
-    With ``host`` and ``port`` the lines come from a socket (stamped with
-    their arrival time); otherwise the landed lines are replayed, one batch
-    per arrival time.
-    """
-    run = _Run(spark, "line-batch-words")
-    if host is not None:
-        stream = src.socket_lines(spark, host, port).select(
-            F.col("value").alias("line"), F.current_timestamp().alias("mtime"))
-    else:
-        stream = _line_stream(spark, folder, run)
-
-    def count_and_print(batch: DataFrame, batch_id: int) -> DataFrame:
-        counts = _counts_per_arrival(batch, batch_id)
-        counts.show(20, truncate=False)
-        return counts
-
-    writer = sinks.batch_folder_writer(run.out, count_and_print)
-    sinks.run_drained(stream, run.checkpoint(), "append", foreach_batch=writer)
-    return sinks.all_batches(spark, writer)
-
+    lines = stream_table(spark, folder, "text_lines")
+    toks = lines.select("path", "line_no", F.explode(tokenize("line", drop_empty=True)).alias("token"))
+    return _to_files(toks.withColumn("len", F.char_length("token").cast("int")), "stream-map")
 
-def _running(spark, run, counts, keys, values, mode="update", trigger=None, tag="q"):
-    writer = sinks.batch_folder_writer(f"{run.out}-{tag}")
-    sinks.run_drained(counts, run.checkpoint(tag), mode, trigger=trigger, foreach_batch=writer)
-    return sinks.latest_per_key(spark, writer, keys, values)
 
-
-@_keeps_session_conf
 def running_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative word counts over a line stream, emitting only changed words per batch."""
-    run = _Run(spark, "running-words")
-    _stateful_partitions(spark)
-    counts = ops.running_word_count(_line_stream(spark, folder, run), "line")
-    return _running(spark, run, counts, ["word"], ["cnt"])
+    counts = ops.running_word_count(stream_table(spark, folder, "text_lines"), "line")
+    return _final_state(counts, "running-words", ["word"], ["cnt"])
 
 
-@_keeps_session_conf
 def sql_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running word count written as SQL over a streaming view of tokens."""
-    run = _Run(spark, "sql-words")
-    _stateful_partitions(spark)
-    tokens = ops.words(_line_stream(spark, folder, run), "line", "value")
-    tokens.createOrReplaceTempView("stream_tokens")
+    ops.words(stream_table(spark, folder, "text_lines"), "line", "value").createOrReplaceTempView("stream_tokens")
     counts = spark.sql("SELECT value, count(*) AS size FROM stream_tokens GROUP BY value")
-    return _running(spark, run, counts, ["value"], ["size"])
-
-
-@_keeps_session_conf
-def durable_state_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-word totals carried in durable keyed state, stopped and restarted midway.
-
-    The state is the streaming aggregate's state store, saved in the query's
-    checkpoint after every batch; the restarted query reloads it and adds
-    the remaining batches, so no batch is lost or counted twice.
-    """
-    run = _Run(spark, "state-words")
-    _stateful_partitions(spark)
-    lines = read_table(spark, folder, "text_lines")
-    cut = lines.agg(F.percentile_approx(F.unix_micros("mtime"), 0.5).alias("c")).first()["c"]
-    first = lines.where(F.unix_micros("mtime") <= F.lit(cut))
-    rest = lines.where(F.unix_micros("mtime") > F.lit(cut))
-    schema, per_trigger = _stage(spark, first, run, F.unix_micros("mtime"))
-
-    def build():
-        stream = src.file_stream(spark, run.input, schema, max_files=per_trigger)
-        return ops.running_word_count(stream, "line", cnt="total")
-
-    writer = sinks.batch_folder_writer(run.out)
-    sinks.run_drained(build(), run.checkpoint(), "update", foreach_batch=writer)
-    _stage(spark, rest, run, F.unix_micros("mtime"))
-    sinks.run_drained(build(), run.checkpoint(), "update", foreach_batch=writer)
-    return sinks.latest_per_key(spark, writer, ["word"], ["total"])
-
+    return _final_state(counts, "sql-words", ["value"], ["size"])
 
 
-@_keeps_session_conf
 def windowed_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts in 10-second epoch-aligned windows of arrival time."""
-    run = _Run(spark, "window-words")
-    _stateful_partitions(spark)
-    toks = ops.words(_line_stream(spark, folder, run), "line", keep=("mtime",))
+    toks = ops.words(stream_table(spark, folder, "text_lines"), "line", keep=("mtime",))
     counts = ops.windowed_counts(toks, "mtime", "10 seconds", None, "word")
-    return _running(spark, run, counts, ["window_start", "word"], ["window_end", "cnt"]) \
+    return _final_state(counts, "window-words", ["window_start", "word"], ["window_end", "cnt"]) \
         .select("window_start", "window_end", "word", "cnt")
 
 
-@_keeps_session_conf
-def top_words_per_arrival_batch(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """A batch function applied to every batch: the ``n`` most frequent words per arrival time."""
-    from pyspark.sql import Window
-    run = _Run(spark, "batch-top-words")
-
-    def top(batch: DataFrame, batch_id: int) -> DataFrame:
-        counts = _counts_per_arrival(batch, batch_id)
-        w = Window.partitionBy("batch_time").orderBy(F.col("cnt").desc(), F.col("word").asc())
-        ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-        return ranked.select("batch_time", F.col("rank").cast("int"), "word", "cnt")
-
-    writer = sinks.batch_folder_writer(run.out, top)
-    sinks.run_drained(_line_stream(spark, folder, run), run.checkpoint(), "append", foreach_batch=writer)
-    return sinks.all_batches(spark, writer)
-
-
-@_keeps_session_conf
 def word_count_under_two_triggers(spark: SparkSession, folder: str) -> DataFrame:
     """The running word count run with a 2-second processing-time trigger and run-until-drained."""
-    run = _Run(spark, "triggers")
-    _stateful_partitions(spark)
-    lines = read_table(spark, folder, "text_lines")
-    schema, per_trigger = _stage(spark, lines, run, F.unix_micros("mtime"))
     out = []
-    for name, trig in (("processing_time", {"processingTime": "2 seconds"}),
-                       ("available_now", {"availableNow": True})):
-        stream = src.file_stream(spark, run.input, schema, max_files=per_trigger)
-        counts = ops.running_word_count(stream, "line")
-        res = _running(spark, run, counts, ["word"], ["cnt"], trigger=trig, tag=name)
-        out.append(res.select(F.lit(name).alias("trigger"), "word", "cnt"))
+    for name, trigger in (("processing_time", {"processingTime": "2 seconds"}), ("available_now", {"availableNow": True})):
+        counts = ops.running_word_count(stream_table(spark, folder, "text_lines"), "line")
+        totals = _final_state(counts, f"trigger-{name}", ["word"], ["cnt"], trigger)
+        out.append(totals.select(F.lit(name).alias("trigger"), "word", "cnt"))
     return out[0].unionByName(out[1])
 
 
-@_keeps_session_conf
-def console_heads(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """Print the first ``n`` lines of each batch on the driver's console; returns what was printed."""
-    run = _Run(spark, "console")
+def counts_per_arrival(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Word counts of a batch of lines, apart for each arrival time in it."""
+    toks = batch.select(F.col("mtime").alias("batch_time"), F.explode(tokenize("line")).alias("word"))
+    return toks.groupBy("batch_time", "word").agg(F.count(F.lit(1)).alias("cnt"))
 
-    def head(batch: DataFrame, batch_id: int) -> DataFrame:
-        first = batch.orderBy("path", "line_no").limit(n)
-        first.show(n, truncate=False)
-        return first.select(F.lit(batch_id).alias("batch_id"), "path", "line_no", "line")
 
-    writer = sinks.batch_folder_writer(run.out, head)
-    sinks.run_drained(_line_stream(spark, folder, run), run.checkpoint(), "append", foreach_batch=writer)
-    return sinks.all_batches(spark, writer)
+def printed_counts_per_arrival(batch: DataFrame, batch_id: int) -> DataFrame:
+    """The same counts, the first of them printed on the driver's console."""
+    counts = counts_per_arrival(batch, batch_id)
+    counts.show(20, truncate=False)
+    return counts
 
 
-@_keeps_session_conf
-def word_counts_saved_per_batch(spark: SparkSession, folder: str, prefix: str = "words") -> DataFrame:
-    """Each arrival batch's word counts saved as ``(word,cnt)`` lines in ``<prefix>-<batch ms>.txt``."""
-    run = _Run(spark, "save-text")
-    base = f"{run.out}/{prefix}"
+def start_socket_word_counts(spark: SparkSession, host: str, port: int, out: str):
+    """Count and print the words of each batch of lines from a socket, until the returned query is stopped."""
+    lines = src.socket_lines(spark, host, port).select(F.col("value").alias("line"), F.current_timestamp().alias("mtime"))
+    return start_arrival_counts(lines, out, printed_counts_per_arrival)[0]
 
-    def save(batch: DataFrame, batch_id: int) -> None:
-        counts = _counts_per_arrival(batch, batch_id).select(
-            F.unix_millis("batch_time").alias("batch_ms"), files.tuple_line("word", "cnt").alias("line"))
-        sinks.write_lines_per_group(counts, "batch_ms", "line", lambda ms: f"{base}-{ms}.txt")
-
-    sinks.run_drained(_line_stream(spark, folder, run), run.checkpoint(), "append",
-                      foreach_batch=save)
-    text = T.StructType([T.StructField("value", T.StringType())])
-    back = sinks.read_result(spark, f"{base}-*.txt", text, "text", lineSep="\n").withColumn("_f", F.input_file_name())
-    ms = F.regexp_extract("_f", rf"{prefix}-(\d+)\.txt", 1).cast("bigint")
-    return back.select(ms.alias("batch_ms"), F.col("value").alias("line"))
 
+def start_arrival_counts(lines: DataFrame, out: str, count=counts_per_arrival):
+    """Apply ``count`` to each batch of an endless line stream; returns the running query and its output folders."""
+    writer = sinks.batch_folder_writer(f"{out}/output", count)
+    return sinks.start(lines, f"{out}/checkpoint", foreach_batch=writer), writer
 
-# ---- user-record streams -------------------------------------------------
 
-PERSON_CSV_SCHEMA = "name string, age int, sex string"
-# CSV options that keep values exactly: no trimming, and an explicit null marker so that an
-# empty string and a missing value stay different.
-_CSV = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N"}
+def top_words_per_arrival(batch: DataFrame, batch_id: int, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent words of each arrival time in a batch."""
+    w = Window.partitionBy("batch_time").orderBy(F.col("cnt").desc(), F.col("word").asc())
+    ranked = counts_per_arrival(batch, batch_id).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return ranked.select("batch_time", F.col("rank").cast("int"), "word", "cnt")
 
 
-@_keeps_session_conf
-def csv_stream_sex_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Header-less CSV user files streamed with a declared schema; running count per sex."""
-    run = _Run(spark, "csv-sex")
-    _stateful_partitions(spark)
-    people = read_table(spark, folder, "person_rows").select("name", "age", "sex", "file")
-    _, per_trigger = _stage(spark, people, run, F.col("file"), "csv", ["name", "age", "sex"], **_CSV)
-    stream = src.file_stream(spark, run.input, PERSON_CSV_SCHEMA, fmt="csv", max_files=per_trigger, **_CSV)
-    counts = stream.groupBy("sex").agg(F.count(F.lit(1)).alias("cnt"))
-    return _running(spark, run, counts, ["sex"], ["cnt"])
+def printed_heads(batch: DataFrame, batch_id: int, n: int = 10) -> DataFrame:
+    """Print the first ``n`` lines of a batch on the driver's console; returns what was printed."""
+    first = batch.orderBy("path", "line_no").limit(n)
+    first.show(n, truncate=False)
+    return first.select(F.lit(batch_id).alias("batch_id"), "path", "line_no", "line")
 
 
-@_keeps_session_conf
-def year_folder_csv_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV user files streamed from ``yarn=YEAR`` folders, the year discovered from the path."""
-    run = _Run(spark, "csv-years")
-    people = read_table(spark, folder, "person_rows").select("name", "age", "sex", "yarn")
-    if people.limit(1).count() == 0:
-        return spark.createDataFrame([], "name string, age int, sex string, yarn int")
-    src.stage_partitioned(people, run.input, ["yarn"], fmt="csv", **_CSV)
-    stream = src.file_stream(spark, run.input, PERSON_CSV_SCHEMA, fmt="csv", max_files=4,
-                             basePath=run.input, **_CSV)
-    out = stream.select("name", "age", "sex", F.col("yarn").cast("int"))
-    return sinks.run_to_files(out, run.checkpoint(), run.out)
+def counts_saved_as_text(base: str):
+    """A batch function that saves the word counts of each arrival millisecond as lines ``(word,cnt)``.
 
+    They go to the folder ``<base>-<epoch milliseconds>.txt``.  A batch must hold
+    all lines of its milliseconds; a batch that runs again overwrites its folders.
+    """
+    def save(batch: DataFrame, batch_id: int) -> None:
+        toks = batch.select(F.unix_millis("mtime").alias("batch_ms"), F.explode(tokenize("line")).alias("word"))
+        counts = toks.groupBy("batch_ms", "word").agg(F.count(F.lit(1)).alias("cnt"))
+        sinks.write_lines_per_group(counts.select("batch_ms", files.tuple_line("word", "cnt").alias("line")),
+                                    "batch_ms", "line", lambda ms: f"{base}-{ms}.txt")
+    return save
+
+
+def read_saved_counts(spark: SparkSession, base: str) -> DataFrame:
+    """``(batch_ms, line)`` of all folders that ``counts_saved_as_text(base)`` wrote."""
+    back = sinks.read_result(spark, f"{base}-*.txt", "value string", "text", lineSep="\n")
+    ms = F.regexp_extract(F.input_file_name(), r"-(\d+)\.txt", 1).cast("bigint")
+    return back.select(ms.alias("batch_ms"), F.col("value").alias("line"))
+
+
+def daily_word_totals(lines: DataFrame) -> DataFrame:
+    """Running total of each word and the last UTC day it was found on, for an update-mode query."""
+    toks = lines.select(F.date_from_unix_date(F.floor(F.unix_seconds("mtime") / 86400).cast("int")).alias("day"),
+                        F.explode(tokenize("line")).alias("word"))
+    return toks.groupBy("word").agg(F.max("day").alias("day"), F.count(F.lit(1)).alias("total")).select("day", "word", "total")
+
+
+# ---- user-record, score and fee streams ------------------------------------
 
-@_keeps_session_conf
-def output_modes_per_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """One running count per sex, run in update and in complete mode, one batch per year.
 
-    Append mode is refused for this unwindowed aggregate; that refusal is
-    checked before the two runs.
-    """
-    run = _Run(spark, "output-modes")
-    _stateful_partitions(spark)
-    people = read_table(spark, folder, "person_rows").select("name", "age", "sex", "yarn")
-    years = [r["yarn"] for r in people.select("yarn").distinct().orderBy("yarn").collect()]
-    schema = people.schema
-
-    def counts():
-        stream = src.file_stream(spark, run.input, schema)
-        return stream.groupBy("sex").agg(F.count(F.lit(1)).alias("cnt"))
-
-    probe = counts().writeStream.outputMode("append").format("noop") \
-        .option("checkpointLocation", run.checkpoint("append"))
-    try:
-        probe.start().stop()
-        raise RuntimeError("append mode was accepted for an unwindowed aggregate")
-    except AnalysisException:
-        pass
-
-    def writer(mode):
-        def write(batch: DataFrame, batch_id: int) -> None:
-            batch.select(F.lit(mode).alias("mode"), F.lit(batch_id + 1).cast("int").alias("batch"),
-                         "sex", "cnt").write.mode("overwrite").parquet(f"{run.out}/{mode}/{batch_id}")
-        return write
-
-    def drain():
-        for mode in ("update", "complete"):
-            sinks.run_drained(counts(), run.checkpoint(mode), mode, foreach_batch=writer(mode))
-
-    src.feed_in_order(people, "yarn", run.input, years, drain)
-    schema = T.StructType([T.StructField("mode", T.StringType()), T.StructField("batch", T.IntegerType()),
-                           T.StructField("sex", T.StringType()), T.StructField("cnt", T.LongType())])
-    return sinks.read_result(spark, f"{run.out}/*/*", schema)
-
-
-@_keeps_session_conf
 def people_stream_into_database(spark: SparkSession, folder: str, url: str | None = None,
-                                driver: str | None = None) -> DataFrame:
+                                driver: str | None = None, slices: int = 8) -> DataFrame:
     """Every stream batch inserted into a database table with its batch id; a replayed batch
     overwrites its earlier rows instead of duplicating them.
 
-    Each partition of a batch writes through its own connection (Spark's
-    JDBC writer).  Without a URL an in-memory Derby database is used.
+    Each partition of a batch writes through its own connection (Spark's JDBC
+    writer), and the table is read back in ``slices`` parallel queries.  Without
+    a URL an in-memory Derby database is used.
     """
-    run = _Run(spark, "stream-jdbc")
     if url is None:
         url, driver = jdbc.embedded_derby_url(f"people_{int(time.time() * 1000)}"), jdbc.DERBY_DRIVER
-    table = "people_batches"
-    people = read_table(spark, folder, "person_rows").select("name", "age", "sex", "yarn", "file")
-    empty = people.limit(0).select("name", "age", "sex", "yarn", F.lit(0).cast("bigint").alias("batch_id"))
+    table, columns = "people_batches", ["name", "age", "sex", "yarn"]
+    people = stream_table(spark, folder, "person_rows").select(*columns)
+    empty = spark.createDataFrame([], people.schema.add("slice", "integer").add("batch_id", "long"))
     jdbc.write_table(empty, url, table, "overwrite", driver=driver)
-    schema, per_trigger = _stage(spark, people, run, F.col("file"))
 
     def insert(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch first removes whatever an earlier, possibly partial, attempt wrote.
         delete = f'DELETE FROM {table} WHERE "batch_id" = {int(batch_id)}'
         jdbc.run_statement(spark, url, delete, driver=driver)
-        rows = batch.select("name", "age", "sex", "yarn", F.lit(batch_id).cast("bigint").alias("batch_id"))
-        jdbc.append_rows(rows, url, table, driver=driver)
+        share = F.pmod(F.monotonically_increasing_id(), F.lit(slices)).cast("int")
+        jdbc.append_rows(batch.withColumn("slice", share).withColumn("batch_id", F.lit(batch_id).cast("bigint")),
+                         url, table, driver=driver)
 
-    stream = src.file_stream(spark, run.input, schema, max_files=per_trigger).select("name", "age", "sex", "yarn")
-    sinks.run_drained(stream, run.checkpoint(), "append", foreach_batch=insert)
-    return jdbc.read_table(spark, url, table, driver=driver).select("name", "age", "sex", "yarn")
+    sinks.run_drained(people, work_dir(spark, "stream-jdbc") + "/checkpoint", "append", foreach_batch=insert)
+    return jdbc.read_key_range(spark, url, table, "slice", 0, slices, slices, driver=driver).select(*columns)
 
 
-# ---- score streams -------------------------------------------------------
+def student_totals(scores: DataFrame) -> DataFrame:
+    """Running per-student sum of scores and row count."""
+    return scores.groupBy("student").agg(F.sum(F.col("score").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("rows"))
 
 
-@_keeps_session_conf
-def queued_slice_score_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each slice fed as one batch in slice order; per batch, rows per score value."""
-    run = _Run(spark, "queue")
-    scores = read_table(spark, folder, "score_rows")
-    slices = [r[0] for r in scores.select("slice_id").distinct().orderBy("slice_id").collect()]
-
-    def count(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.groupBy("slice_id", "score").agg(F.count(F.lit(1)).alias("cnt"))
-
-    writer = sinks.batch_folder_writer(run.out, count)
-    writer.prepare(src.file_stream(spark, run.input, scores.schema))
-
-    def drain():
-        stream = src.file_stream(spark, run.input, scores.schema)
-        sinks.run_drained(stream, run.checkpoint(), "append", foreach_batch=writer)
-
-    src.feed_in_order(scores, "slice_id", run.input, slices, drain)
-    return sinks.all_batches(spark, writer)
-
-
-@_keeps_session_conf
-def recovered_student_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Running per-student sum and row count, stopped after half the slices and restarted
-    from its checkpoint for the rest (each restart resumes the stored state)."""
-    run = _Run(spark, "recovery")
-    _stateful_partitions(spark)
-    scores = read_table(spark, folder, "score_rows")
-    slices = [r[0] for r in scores.select("slice_id").distinct().orderBy("slice_id").collect()]
-
-    def totals():
-        stream = src.file_stream(spark, run.input, scores.schema)
-        return stream.groupBy("student").agg(F.sum(F.col("score").cast("bigint")).alias("total"),
-                                             F.count(F.lit(1)).alias("rows"))
-
-    writer = sinks.batch_folder_writer(run.out)
-    writer.prepare(totals())
-
-    def drain():
-        sinks.run_drained(totals(), run.checkpoint(), "update", foreach_batch=writer)
-
-    src.feed_in_order(scores, "slice_id", run.input, slices, drain)
-    return sinks.latest_per_key(spark, writer, ["student"], ["total", "rows"])
-
-
-# ---- fee streams ---------------------------------------------------------
-
-
-@_keeps_session_conf
 def fee_stream_with_master(spark: SparkSession, folder: str) -> DataFrame:
     """Fee lines streamed and joined as they arrive to the newest master-data version."""
-    run = _Run(spark, "fee-enrich")
-    fees = read_table(spark, folder, "fee_items")
     latest = joins.last_version(read_table(spark, folder, "hospitals")
                                 .select("hospitalno", "updated_at", "hosp_name", "city"),
                                 "hospitalno", "updated_at").select("hospitalno", "hosp_name", "city")
     latest, _ = joins.checked_broadcast(latest)
-    schema, per_trigger = _stage(spark, fees, run, F.col("fee_id"))
-    stream = src.file_stream(spark, run.input, schema, max_files=per_trigger)
-    out = stream.join(latest, "hospitalno", "left").select(
+    out = stream_table(spark, folder, "fee_items").join(latest, "hospitalno", "left").select(
         "fee_id", "hospitalno", "charged_at", (F.col("qty") * F.col("unit_price")).alias("amount"),
         "hosp_name", "city")
-    return sinks.run_to_files(out, run.checkpoint(), run.out)
+    return _to_files(out, "fee-enrich")
 
 
-@_keeps_session_conf
 def fee_stream_saved_as_records(spark: SparkSession, folder: str) -> DataFrame:
     """Fee lines streamed and saved batch by batch as typed record files, read back."""
-    run = _Run(spark, "fee-records")
-    fees = read_table(spark, folder, "fee_items")
-    schema, per_trigger = _stage(spark, fees, run, F.col("fee_id"))
-    stream = src.file_stream(spark, run.input, schema, max_files=per_trigger).select(*fees.columns)
-    return sinks.run_to_files(stream, run.checkpoint(), run.out)
+    return _to_files(stream_table(spark, folder, "fee_items"), "fee-records")
+
+
+def refunds_with_charges(fees: DataFrame, again: DataFrame, max_delay: str) -> DataFrame:
+    """Every refund with each charge of the same patient and code in the 30 days before it, or with none.
+
+    ``fees`` and ``again`` are two streams of the same fee lines; copies count
+    once.  ``max_delay`` is how much later than newer lines a line may arrive: rows
+    are kept for that long, and a refund without charges comes out after it.
+    """
+    def once(lines: DataFrame) -> DataFrame:
+        return lines.withWatermark("charged_at", max_delay).dropDuplicates(["fee_id", "charged_at"])
+
+    refunds = once(fees.where("qty < 0")).select(F.col("fee_id").alias("refund_id"), "patient_no", "fee_code",
+                                                 F.col("charged_at").alias("refunded_at"))
+    charges = once(again.where("qty > 0")).select(F.col("fee_id").alias("charge_id"), F.col("patient_no").alias("charge_patient"),
+                                                  F.col("fee_code").alias("charge_code"), "charged_at")
+    pairs = ops.interval_join(refunds, charges, [("patient_no", "charge_patient"), ("fee_code", "charge_code")],
+                              "refunded_at", "charged_at", "720 HOURS", "0 HOURS", "left_outer", max_delay)
+    return pairs.select("refund_id", "charge_id", "patient_no", "fee_code", "refunded_at", "charged_at")
 
 
 # ---- message-topic streams -----------------------------------------------
@@ -466,331 +228,204 @@ def fee_stream_saved_as_records(spark: SparkSession, folder: str) -> DataFrame:
 TOPICS = ["lines", "users", "activity"]
 
 
-def _topics(spark, folder, run: _Run, topics, max_files: int = 8) -> DataFrame:
-    records = read_table(spark, folder, "topic_records")
-    src.stage_topics(records, run.input)
-    return src.topic_stream(spark, topics, replay_folder=run.input, max_files=max_files)
+def _topics(spark: SparkSession, folder: str, topics: list[str]) -> DataFrame:
+    return ops.dedupe_records(src.topic_stream(spark, topics, table_folder=folder))
 
 
-@_keeps_session_conf
 def decoded_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     """All three topics subscribed from the earliest offsets; keys and values decoded to text."""
-    run = _Run(spark, "decode")
-    stream = ops.dedupe_records(_topics(spark, folder, run, TOPICS))
-    out = stream.select(rec.utf8_lenient("key").alias("key"), rec.utf8_lenient("value").alias("value"),
-                        "topic", "partition", "offset", "timestamp", "timestampType")
-    return sinks.run_to_files(out, run.checkpoint(), run.out)
+    return _to_files(_topics(spark, folder, TOPICS).select(
+        rec.utf8_lenient("key").alias("key"), rec.utf8_lenient("value").alias("value"),
+        "topic", "partition", "offset", "timestamp", "timestampType"), "decode")
 
 
-@_keeps_session_conf
 def consumed_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Offset range read per topic partition, recorded per batch after its output is written."""
-    run = _Run(spark, "offsets")
-    _stateful_partitions(spark)
-    stream = ops.dedupe_records(_topics(spark, folder, run, TOPICS))
+    run = work_dir(spark, "offsets")
 
     def ranges(batch: DataFrame, batch_id: int) -> DataFrame:
         return batch.groupBy("topic", "partition").agg(
             F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
             F.count(F.lit(1)).alias("records"))
 
-    writer = sinks.batch_folder_writer(run.out, ranges)
-    sinks.run_drained(stream, run.checkpoint(), "append", foreach_batch=writer)
-    per_batch = sinks.all_batches(spark, writer)
-    return per_batch.groupBy("topic", "partition").agg(
+    writer = sinks.batch_folder_writer(f"{run}/output", ranges)
+    sinks.run_drained(_topics(spark, folder, TOPICS).select("topic", "partition", "offset"), f"{run}/checkpoint", "append",
+                      foreach_batch=writer)
+    return sinks.all_batches(spark, writer).groupBy("topic", "partition").agg(
         F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"),
         F.sum("records").cast("bigint").alias("records"))
 
 
-@_keeps_session_conf
 def message_line_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running word count over the text lines of the ``lines`` topic."""
-    run = _Run(spark, "topic-words")
-    _stateful_partitions(spark)
-    stream = ops.dedupe_records(_topics(spark, folder, run, ["lines"])).where(F.col("value").isNotNull())
-    counts = ops.running_word_count(stream.select(rec.utf8_lenient("value").alias("line")), "line")
-    return _running(spark, run, counts, ["word"], ["cnt"])
+    lines = _topics(spark, folder, ["lines"]).where("value is not null").select(rec.utf8_lenient("value").alias("line"))
+    return _final_state(ops.running_word_count(lines, "line"), "topic-words", ["word"], ["cnt"])
 
 
-@_keeps_session_conf
 def message_users_sex_counts(spark: SparkSession, folder: str) -> DataFrame:
     """CSV user messages parsed with the declared field order; running count per sex."""
-    run = _Run(spark, "topic-sex")
-    _stateful_partitions(spark)
-    stream = ops.dedupe_records(_topics(spark, folder, run, ["users"]))
-    text = rec.utf8_lenient("value")
-    stream = stream.where(F.col("value").isNotNull() & (F.length("value") > 0))
-    sex = rec.csv_field(text, 2)
-    counts = stream.select(F.when(sex != "", sex).alias("sex")).groupBy("sex").agg(
-        F.count(F.lit(1)).alias("cnt"))
-    return _running(spark, run, counts, ["sex"], ["cnt"])
-
-
-def _activity(spark, folder, run, max_files: int = 8) -> DataFrame:
-    stream = ops.dedupe_records(_topics(spark, folder, run, ["activity"], max_files))
-    parsed = stream.withColumn("_a", rec.parse_activity(rec.utf8_or_null("value")))
-    return parsed.where(F.col("_a.ok")).select(
-        "partition", "offset", "timestamp", rec.utf8_or_null("key").alias("key"),
-        F.col("_a.action").alias("action"), F.col("_a.amount").alias("amount"))
-
-
-@_keeps_session_conf
+    users = _topics(spark, folder, ["users"]).where("length(value) > 0")
+    sex = rec.csv_field(rec.utf8_lenient("value"), 2)
+    counts = users.select(F.when(sex != "", sex).alias("sex")).groupBy("sex").agg(F.count(F.lit(1)).alias("cnt"))
+    return _final_state(counts, "topic-sex", ["sex"], ["cnt"])
+
+
+def activity_events(records: DataFrame) -> DataFrame:
+    """Activity records whose value is a JSON object, with their action and amount."""
+    parsed = records.withColumn("_a", rec.parse_activity(rec.utf8_or_null("value")))
+    return parsed.where("_a.ok").select("partition", "offset", "timestamp", rec.utf8_or_null("key").alias("key"),
+                                        F.col("_a.action").alias("action"), F.col("_a.amount").alias("amount"))
+
+
+def _activity(spark: SparkSession, folder: str) -> DataFrame:
+    return activity_events(_topics(spark, folder, ["activity"]))
+
+
 def running_purchase_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per-key purchase count and amount, kept in keyed state across batches."""
-    run = _Run(spark, "purchases")
-    _stateful_partitions(spark)
-    buys = _activity(spark, folder, run).where((F.col("action") == "buy") & F.col("key").isNotNull())
-    state = ops.stateful_totals(buys, "key", "amount")
-    writer = sinks.batch_folder_writer(run.out)
-    sinks.run_drained(state, run.checkpoint(), "update", foreach_batch=writer)
-    latest = sinks.latest_per_key(spark, writer, ["key"], ["rows", "total"])
-    return latest.select("key", F.col("rows").alias("purchases"), F.col("total").alias("amount"))
+    buys = _activity(spark, folder).where("action = 'buy' and key is not null")
+    return _final_state(ops.running_totals(buys, "key", "amount"), "purchases", ["key"], ["rows", "total"]) \
+        .select("key", F.col("rows").alias("purchases"), F.col("total").alias("amount"))
 
 
-@_keeps_session_conf
 def activity_window_counts(spark: SparkSession, folder: str, length: str = "10 minutes",
                            slide: str | None = None) -> DataFrame:
     """Activity messages per action in epoch-aligned event-time windows (late rows still counted)."""
-    run = _Run(spark, "activity-windows")
-    _stateful_partitions(spark)
-    counts = ops.windowed_counts(_activity(spark, folder, run), "timestamp", length, slide, "action")
-    return _running(spark, run, counts, ["window_start", "action"], ["window_end", "cnt"]) \
+    counts = ops.windowed_counts(_activity(spark, folder), "timestamp", length, slide, "action")
+    return _final_state(counts, "activity-windows", ["window_start", "action"], ["window_end", "cnt"]) \
         .select("window_start", "window_end", "action", "cnt")
 
 
-@_keeps_session_conf
 def activity_sliding_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Activity counts per action in 30-minute windows sliding every 10 minutes."""
     return activity_window_counts(spark, folder, "30 minutes", "10 minutes")
 
 
-@_keeps_session_conf
-def activity_watermarked_counts(spark: SparkSession, folder: str, delay: str = "10 minutes",
-                                batches: int = 6) -> DataFrame:
-    """10-minute window counts emitted once in append mode behind a watermark.
+def activity_sessions(spark: SparkSession, folder: str, pause: str = "30 minutes") -> DataFrame:
+    """Each device's activity in sessions split by longer pauses: length, records and purchases.
+
+    Each batch writes the sessions it sees; pieces of one session from several
+    batches, late records included, are joined when the result is read.
+    """
+    run = work_dir(spark, "sessions")
+
+    def pieces(batch: DataFrame, batch_id: int) -> DataFrame:
+        buy = F.col("action") == "buy"
+        return history.session_pieces(batch, "key", "timestamp", pause, records=F.count(F.lit(1)), buys=F.count_if(buy),
+                                      amount=F.sum(F.when(buy, F.col("amount"))))
+
+    writer = sinks.batch_folder_writer(f"{run}/output", pieces)
+    sinks.run_drained(_activity(spark, folder).where("key is not null"), f"{run}/checkpoint", "append", foreach_batch=writer)
+    return history.join_pieces(sinks.all_batches(spark, writer), "key", pause, ["records", "buys", "amount"])
+
+
+def late_record_counts(out: str, delay: str = "10 minutes", length: str = "10 minutes"):
+    """Output folders that count each batch's events as on time or late, per window and action.
 
-    Records arrive in offset order (the order they were appended), split
-    into ``batches`` arrival batches; a record arriving after the watermark
-    has passed its window is dropped.
+    For a stream of ``(timestamp, ok, action)`` whose batches arrive in order.  A
+    batch's watermark is the latest time of all earlier batches, read from their
+    output, less ``delay``; rows that are not ``ok`` move it but are not counted.
     """
-    run = _Run(spark, "watermark")
-    _stateful_partitions(spark)
-    records = read_table(spark, folder, "topic_records").where(F.col("topic") == "activity")
-    top = records.groupBy("partition").agg(F.max("offset").alias("_top"))
-    arrival = records.join(F.broadcast(top), "partition").withColumn(
-        "_arrival", F.floor(F.col("offset") * batches / (F.col("_top") + 1)).cast("int")).drop("_top")
-    schema = T.StructType(records.schema.fields + [T.StructField("_arrival", T.IntegerType())])
-
-    def counts_stream():
-        stream = ops.dedupe_records(src.file_stream(spark, run.input, schema))
-        parsed = stream.withColumn("_a", rec.parse_activity(rec.utf8_or_null("value"))).where(F.col("_a.ok"))
-        counts = parsed.select("timestamp", F.col("_a.action").alias("action")) \
-            .withWatermark("timestamp", delay)
-        return ops.windowed_counts(counts, "timestamp", "10 minutes", None, "action")
-
-    def drain():
-        sinks.run_drained(counts_stream(), run.checkpoint(), "append", sink_format="parquet", path=run.out)
-
-    src.feed_in_order(arrival, "_arrival", run.input, list(range(batches)), drain)
-    return sinks.read_result(spark, run.out, counts_stream().schema)
-
-
-def _sides(spark, folder, run, max_files: int = 8):
-    act = _activity(spark, folder, run, max_files).where(F.col("key").isNotNull())
-    views = act.where(F.col("action") == "view").select(
-        F.col("partition").alias("partition"), F.col("key").alias("key"),
-        F.col("offset").alias("view_offset"), F.col("timestamp").alias("t1"))
-    buys = act.where(F.col("action") == "buy").select(
-        F.col("key").alias("buy_key"), F.col("offset").alias("buy_offset"), F.col("timestamp").alias("t2"))
+    def count(batch: DataFrame, batch_id: int) -> DataFrame:
+        latest = None
+        if batch_id > 0:
+            latest = sinks.all_batches(batch.sparkSession, writer, keep_batch_id=True) \
+                .where(F.col(sinks.BATCH_ID) < batch_id).agg(F.max("latest")).first()[0]
+        late = F.lit(False) if latest is None else F.col("w.end") <= F.lit(latest) - F.expr(f"INTERVAL {delay}")
+        return batch.groupBy(F.window("timestamp", length).alias("w"), "action").agg(
+            F.count_if("ok").alias("n"), F.max("timestamp").alias("latest")).select(
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "action",
+            F.when(late, 0).otherwise(F.col("n")).alias("on_time"), F.when(late, F.col("n")).otherwise(0).alias("late"), "latest")
+
+    writer = sinks.batch_folder_writer(out, count)
+    return writer
+
+
+def late_record_totals(spark: SparkSession, writer) -> DataFrame:
+    """The counts of all batches added up, without windows that only hold rows not counted."""
+    return sinks.all_batches(spark, writer).groupBy("window_start", "window_end", "action").agg(
+        F.sum("on_time").alias("on_time"), F.sum("late").alias("late")).where("on_time + late > 0")
+
+
+def views_and_buys(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two streams from one of activity events: views, and purchases with other column names."""
+    views = events.where("action = 'view'").select("partition", "key", F.col("offset").alias("view_offset"),
+                                                   F.col("timestamp").alias("t1"))
+    buys = events.where("action = 'buy'").select(F.col("partition").alias("buy_partition"), F.col("key").alias("buy_key"),
+                                                 F.col("offset").alias("buy_offset"), F.col("timestamp").alias("t2"))
     return views, buys
 
 
-@_keeps_session_conf
+def hourly_pairs(events: DataFrame, how: str = "inner", max_delay: str | None = None) -> DataFrame:
+    """Views and purchases of one device in the same hour; outer forms also give those without a partner."""
+    views, buys = views_and_buys(events.where("key is not null") if how == "inner" else events)
+    pairs = ops.same_window_join(views, buys, [("key", "buy_key")], "t1", "t2", "1 hour", how, max_delay)
+    return pairs.select(F.coalesce("partition", "buy_partition").alias("partition"), F.coalesce("key", "buy_key").alias("key"),
+                        F.coalesce("left_window.start", "right_window.start").alias("bucket"), "view_offset", "buy_offset")
+
+
 def hourly_view_buy_pairs(spark: SparkSession, folder: str, max_delay: str | None = None) -> DataFrame:
     """Stream-stream join of views to buys with equal key in the same event-time hour.
 
-    The hour is part of the join key, so a hot key's rows spread over many
-    state partitions.  By default the join keeps all rows in state, so a
-    record arriving days late still finds its partners.  With ``max_delay``
-    both sides are watermarked and joined on their hour window, which lets
-    Spark drop state for hours older than the watermark (and drop records
-    arriving later than that).
-    """
-    run = _Run(spark, "view-buy")
-    _stateful_partitions(spark)
-    views, buys = _sides(spark, folder, run)
-    if max_delay:
-        views = views.withWatermark("t1", max_delay)
-        buys = buys.withWatermark("t2", max_delay)
-        views = views.withColumn("_w", F.window("t1", "1 hour")).withColumn("bucket", F.col("_w.start"))
-        buys = buys.withColumn("_bw", F.window("t2", "1 hour"))
-        cond = (views["key"] == buys["buy_key"]) & (views["_w"] == buys["_bw"])
-    else:
-        views = views.withColumn("bucket", ops.bucket_start(F.col("t1"), ops.HOUR_US))
-        buys = buys.withColumn("buy_bucket", ops.bucket_start(F.col("t2"), ops.HOUR_US))
-        cond = (views["key"] == buys["buy_key"]) & (views["bucket"] == buys["buy_bucket"])
-    out = views.join(buys, cond).select("partition", "key", "bucket", "view_offset", "buy_offset")
-    return sinks.run_to_files(out, run.checkpoint(), run.out)
-
-
-@_keeps_session_conf
-def hourly_view_buy_outer_pairs(spark: SparkSession, folder: str, how: str = "full") -> DataFrame:
-    """Outer forms of the hourly view-to-buy stream join (``left``, ``right`` or ``full``).
-
-    Unmatched rows are emitted once the watermark passes their hour.  All
-    records arrive as the first batch; a later marker batch with far-future
-    times advances the watermark so every hour closes, and the marker rows
-    are removed from the result.
+    By default the join keeps all rows in state, so a record arriving days late
+    still finds its partners; ``max_delay`` bounds the state.
     """
-    run = _Run(spark, f"view-buy-{how}")
-    _stateful_partitions(spark)
-    records = read_table(spark, folder, "topic_records").where(F.col("topic") == "activity")
-    schema = T.StructType(records.schema.fields + [T.StructField("_step", T.IntegerType())])
-    future = F.lit("2999-01-01 00:00:00").cast("timestamp")
-    marker_rows = spark.range(2).select(
-        F.lit(b"\x00flowkit-end").alias("key"),
-        F.when(F.col("id") == 0, F.lit('{"action":"view"}')).otherwise(F.lit('{"action":"buy"}'))
-         .cast("binary").alias("value"),
-        F.lit("activity").alias("topic"), F.lit(-1).alias("partition"), (-1 - F.col("id")).alias("offset"),
-        future.alias("timestamp"), F.lit(0).alias("timestampType"))
-    steps = records.withColumn("_step", F.lit(0)) \
-        .unionByName(marker_rows.withColumn("_step", F.lit(1))) \
-        .unionByName(marker_rows.withColumn("timestamp", future + F.expr("INTERVAL 30 DAYS"))
-                     .withColumn("offset", F.col("offset") - 2).withColumn("_step", F.lit(2)))
-
-    def joined_stream():
-        stream = ops.dedupe_records(src.file_stream(spark, run.input, schema))
-        parsed = stream.withColumn("_a", rec.parse_activity(rec.utf8_or_null("value"))).where(F.col("_a.ok"))
-        act = parsed.select("partition", "offset", "timestamp", rec.utf8_or_null("key").alias("key"),
-                            F.col("_a.action").alias("action"))
-        views = act.where(F.col("action") == "view").withWatermark("timestamp", "1 hour").select(
-            F.col("partition").alias("v_partition"), F.col("key").alias("v_key"),
-            F.col("offset").alias("view_offset"), F.window("timestamp", "1 hour").alias("v_w"))
-        buys = act.where(F.col("action") == "buy").withWatermark("timestamp", "1 hour").select(
-            F.col("partition").alias("b_partition"), F.col("key").alias("b_key"),
-            F.col("offset").alias("buy_offset"), F.window("timestamp", "1 hour").alias("b_w"))
-        cond = (F.col("v_key") == F.col("b_key")) & (F.col("v_w") == F.col("b_w")) & F.col("v_key").isNotNull()
-        joined = views.join(buys, cond,
-                            f"{how}_outer" if how != "full" else "full_outer")
-        return joined.select(F.coalesce("v_partition", "b_partition").alias("partition"),
-                             F.coalesce("v_key", "b_key").alias("key"),
-                             F.coalesce(F.col("v_w.start"), F.col("b_w.start")).alias("bucket"),
-                             "view_offset", "buy_offset")
-
-    def drain():
-        sinks.run_drained(joined_stream(), run.checkpoint(), "append", sink_format="parquet", path=run.out)
-
-    src.feed_in_order(steps, "_step", run.input, [0, 1, 2], drain)
-    return sinks.read_result(spark, run.out, joined_stream().schema).where(F.col("partition") >= 0)
-
-
-@_keeps_session_conf
-def sliding_window_view_buy_pairs(spark: SparkSession, folder: str, view_minutes: int = 20,
-                                  buy_minutes: int = 60, slide_minutes: int = 5) -> DataFrame:
+    return _to_files(hourly_pairs(_activity(spark, folder), "inner", max_delay), "view-buy")
+
+
+def sliding_window_view_buy_pairs(spark: SparkSession, folder: str, view_minutes: int = 20, buy_minutes: int = 60,
+                                  slide_minutes: int = 5, max_delay: str | None = None) -> DataFrame:
     """At every slide, pairs of a view in the last ``view_minutes`` and a buy in the last
     ``buy_minutes`` with the same key, one row per pair and window end.
 
-    A pair exists at end e when max(t1, t2) < e <= min(t1 + a, t2 + b), so
-    only pairs with t2 - a < t1 < t2 + b are joined.  The view's hour is part
-    of the join key: each buy is sent to the (at most three) hours whose
-    views it can meet, which spreads a hot key over the state partitions.
+    Such a pair lies less than the longer of both spans apart, so only those near
+    each other are joined.  Hot keys are cut into hours.  ``max_delay`` bounds the
+    state, at the price of records that come later.
     """
-    run = _Run(spark, "window-join")
-    _stateful_partitions(spark)
-    a, b, s = view_minutes * MINUTE_US, buy_minutes * MINUTE_US, slide_minutes * MINUTE_US
-    views, buys = _sides(spark, folder, run)
-    views = views.withColumn("hour", ops.bucket_start(F.col("t1"), ops.HOUR_US))
-    lo = ops.bucket_start(F.col("t2") - F.expr(f"INTERVAL {view_minutes} MINUTES"), ops.HOUR_US)
-    hi = ops.bucket_start(F.col("t2") + F.expr(f"INTERVAL {buy_minutes} MINUTES"), ops.HOUR_US)
-    buys = buys.withColumn("buy_hour", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))))
-    cond = ((views["key"] == buys["buy_key"]) & (views["hour"] == buys["buy_hour"])
-            & (views["t1"] > buys["t2"] - F.expr(f"INTERVAL {view_minutes} MINUTES"))
-            & (views["t1"] < buys["t2"] + F.expr(f"INTERVAL {buy_minutes} MINUTES")))
-    pairs = views.join(buys, cond)
-    out = pairs.select("partition", "key", F.explode(ops.window_ends_between(F.col("t1"), F.col("t2"), a, b, s))
-                       .alias("window_end"), "view_offset", "buy_offset")
-    return sinks.run_to_files(out, run.checkpoint(), run.out)
+    views, buys = views_and_buys(_activity(spark, folder).where("key is not null"))
+    before, after = f"{buy_minutes} MINUTES", f"{view_minutes} MINUTES"
+    views, buys, same_slice = ops.spread_over_slices(views, buys, "t1", "t2", before, after)
+    pairs = ops.interval_join(views, buys, [("key", "buy_key"), same_slice], "t1", "t2", before, after, "inner", max_delay)
+    ends = ops.window_ends_between(F.col("t1"), F.col("t2"), view_minutes * MINUTE_US, buy_minutes * MINUTE_US,
+                                   slide_minutes * MINUTE_US)
+    return _to_files(pairs.select("partition", "key", F.explode(ends).alias("window_end"), "view_offset", "buy_offset"),
+                     "window-join")
 
 
 # ---- the same results as plain SQL (DuckDB dialect, tables as views) --------
 
-_WORDS = f"SELECT unnest({TOKENS_SQL_EXPR}) AS word FROM text_lines"
-_ARRIVAL_WORDS = f"SELECT mtime, unnest({TOKENS_SQL_EXPR}) AS word FROM text_lines"
+WORDS_SQL = f"SELECT unnest({TOKENS_SQL_EXPR}) AS word FROM text_lines"
+ARRIVAL_WORDS_SQL = f"SELECT mtime, unnest({TOKENS_SQL_EXPR}) AS word FROM text_lines"
 
 STREAM_TOKENS_WITH_LENGTH_SQL = f"""
 SELECT path, line_no, token, CAST(length(token) AS INTEGER) AS len FROM (
   SELECT path, line_no, unnest({TOKENS_SQL_EXPR}) AS token FROM text_lines) WHERE token <> ''
 """
 
-ARRIVAL_BATCH_WORD_COUNTS_SQL = f"""
-SELECT mtime AS batch_time, word, CAST(count(*) AS BIGINT) AS cnt FROM ({_ARRIVAL_WORDS}) GROUP BY 1, 2
-"""
-
 RUNNING_WORD_COUNT_STREAM_SQL = f"""
-SELECT word, CAST(count(*) AS BIGINT) AS cnt FROM ({_WORDS}) GROUP BY word
+SELECT word, CAST(count(*) AS BIGINT) AS cnt FROM ({WORDS_SQL}) GROUP BY word
 """
 
 SQL_WORD_COUNT_STREAM_SQL = f"""
-SELECT word AS value, CAST(count(*) AS BIGINT) AS size FROM ({_WORDS}) GROUP BY word
-"""
-
-DURABLE_STATE_WORD_COUNT_SQL = f"""
-SELECT word, CAST(count(*) AS BIGINT) AS total FROM ({_WORDS}) GROUP BY word
+SELECT word AS value, CAST(count(*) AS BIGINT) AS size FROM ({WORDS_SQL}) GROUP BY word
 """
 
 WINDOWED_WORD_COUNT_STREAM_SQL = f"""
 SELECT make_timestamp(epoch_us(mtime) // 10000000 * 10000000) AS window_start,
        make_timestamp(epoch_us(mtime) // 10000000 * 10000000 + 10000000) AS window_end,
        word, CAST(count(*) AS BIGINT) AS cnt
-FROM ({_ARRIVAL_WORDS}) GROUP BY 1, 2, 3
-"""
-
-TOP_WORDS_PER_ARRIVAL_BATCH_SQL = f"""
-SELECT batch_time, CAST(rank AS INTEGER) AS rank, word, cnt FROM (
-  SELECT mtime AS batch_time, word, CAST(count(*) AS BIGINT) AS cnt,
-         row_number() OVER (PARTITION BY mtime ORDER BY count(*) DESC, word) AS rank
-  FROM ({_ARRIVAL_WORDS}) GROUP BY 1, 2) WHERE rank <= 10
+FROM ({ARRIVAL_WORDS_SQL}) GROUP BY 1, 2, 3
 """
 
 WORD_COUNT_UNDER_TWO_TRIGGERS_SQL = f"""
 SELECT t.trigger, w.word, w.cnt FROM (VALUES ('processing_time'), ('available_now')) t(trigger),
-  (SELECT word, CAST(count(*) AS BIGINT) AS cnt FROM ({_WORDS}) GROUP BY word) w
-"""
-
-WORD_COUNTS_SAVED_PER_BATCH_SQL = f"""
-SELECT epoch_us(mtime) // 1000 AS batch_ms, '(' || word || ',' || count(*) || ')' AS line
-FROM ({_ARRIVAL_WORDS}) GROUP BY mtime, word
+  (SELECT word, CAST(count(*) AS BIGINT) AS cnt FROM ({WORDS_SQL}) GROUP BY word) w
 """
 
-CSV_STREAM_SEX_COUNTS_SQL = """
-SELECT sex, CAST(count(*) AS BIGINT) AS cnt FROM person_rows GROUP BY sex
-"""
-
-YEAR_FOLDER_CSV_STREAM_SQL = """
+PEOPLE_STREAM_INTO_DATABASE_SQL = """
 SELECT name, age, sex, yarn FROM person_rows
 """
 
-OUTPUT_MODES_PER_BATCH_SQL = """
-WITH b AS (SELECT dense_rank() OVER (ORDER BY yarn) AS batch, sex FROM person_rows),
-per AS (SELECT batch, sex, count(*) AS c FROM b GROUP BY 1, 2),
-cum AS (SELECT batch, sex, sum(c) OVER (PARTITION BY sex ORDER BY batch) AS cnt FROM per)
-SELECT 'update' AS mode, CAST(batch AS INTEGER) AS batch, sex, CAST(cnt AS BIGINT) AS cnt FROM cum
-UNION ALL
-SELECT 'complete', CAST(bb.batch AS INTEGER), per.sex, CAST(sum(per.c) AS BIGINT)
-FROM (SELECT DISTINCT batch FROM per) bb JOIN per ON per.batch <= bb.batch GROUP BY bb.batch, per.sex
-"""
-
-PEOPLE_STREAM_INTO_DATABASE_SQL = YEAR_FOLDER_CSV_STREAM_SQL
-
-QUEUED_SLICE_SCORE_COUNTS_SQL = """
-SELECT slice_id, score, CAST(count(*) AS BIGINT) AS cnt FROM score_rows GROUP BY slice_id, score
-"""
-
-RECOVERED_STUDENT_TOTALS_SQL = """
-SELECT student, CAST(sum(score) AS BIGINT) AS total, CAST(count(*) AS BIGINT) AS rows
-FROM score_rows GROUP BY student
-"""
-
 FEE_STREAM_WITH_MASTER_SQL = """
 WITH latest AS (SELECT hospitalno, hosp_name, city FROM hospitals
                 QUALIFY row_number() OVER (PARTITION BY hospitalno ORDER BY updated_at DESC) = 1)
@@ -809,7 +444,7 @@ FROM topic_records GROUP BY topic, "partition"
 """
 
 # Activity records, each identity once, whose value is a JSON object (DuckDB dialect).
-_ACTIVITY = """
+ACTIVITY_SQL = """
 SELECT "partition", "offset", "timestamp", try(decode("key")) AS key,
        v->>'$.action' AS action, CAST(v->'$.amount' AS DOUBLE) AS amount
 FROM (SELECT DISTINCT ON (topic, "partition", "offset") *, try(decode(value)) AS v
@@ -818,38 +453,30 @@ WHERE v IS NOT NULL AND json_valid(v) AND json_type(v) = 'OBJECT'"""
 
 RUNNING_PURCHASE_TOTALS_SQL = f"""
 SELECT key, CAST(count(*) AS BIGINT) AS purchases, sum(amount) AS amount
-FROM ({_ACTIVITY}) WHERE action = 'buy' AND key IS NOT NULL GROUP BY key
+FROM ({ACTIVITY_SQL}) WHERE action = 'buy' AND key IS NOT NULL GROUP BY key
 """
 
 ACTIVITY_WINDOW_COUNTS_SQL = f"""
 SELECT make_timestamp(epoch_us("timestamp") // 600000000 * 600000000) AS window_start,
        make_timestamp(epoch_us("timestamp") // 600000000 * 600000000 + 600000000) AS window_end,
        action, CAST(count(*) AS BIGINT) AS cnt
-FROM ({_ACTIVITY}) GROUP BY 1, 2, 3
+FROM ({ACTIVITY_SQL}) GROUP BY 1, 2, 3
 """
 
 ACTIVITY_SLIDING_WINDOW_COUNTS_SQL = f"""
 SELECT make_timestamp(s) AS window_start, make_timestamp(s + 1800000000) AS window_end,
        action, CAST(count(*) AS BIGINT) AS cnt
 FROM (SELECT action, epoch_us("timestamp") // 600000000 * 600000000 - k * 600000000 AS s
-      FROM ({_ACTIVITY}), range(3) r(k)) GROUP BY 1, 2, 3
+      FROM ({ACTIVITY_SQL}), range(3) r(k)) GROUP BY 1, 2, 3
 """
 
-_VIEWS = f"SELECT \"partition\", key, \"offset\" AS view_offset, \"timestamp\" AS t1 FROM ({_ACTIVITY}) WHERE action = 'view'"
-_BUYS = f"SELECT \"partition\" AS b_partition, key AS b_key, \"offset\" AS buy_offset, \"timestamp\" AS t2 FROM ({_ACTIVITY}) WHERE action = 'buy'"
+VIEWS_SQL = f"SELECT \"partition\", key, \"offset\" AS view_offset, \"timestamp\" AS t1 FROM ({ACTIVITY_SQL}) WHERE action = 'view'"
+BUYS_SQL = f"SELECT \"partition\" AS b_partition, key AS b_key, \"offset\" AS buy_offset, \"timestamp\" AS t2 FROM ({ACTIVITY_SQL}) WHERE action = 'buy'"
 
 HOURLY_VIEW_BUY_PAIRS_SQL = f"""
 SELECT v."partition", v.key, make_timestamp(epoch_us(v.t1) // 3600000000 * 3600000000) AS bucket,
        v.view_offset, b.buy_offset
-FROM ({_VIEWS}) v JOIN ({_BUYS}) b ON v.key = b.b_key
-  AND epoch_us(v.t1) // 3600000000 = epoch_us(b.t2) // 3600000000
-"""
-
-HOURLY_VIEW_BUY_OUTER_PAIRS_SQL = f"""
-SELECT coalesce(v."partition", b.b_partition) AS "partition", coalesce(v.key, b.b_key) AS key,
-       make_timestamp(coalesce(epoch_us(v.t1), epoch_us(b.t2)) // 3600000000 * 3600000000) AS bucket,
-       v.view_offset, b.buy_offset
-FROM ({_VIEWS}) v FULL JOIN ({_BUYS}) b ON v.key = b.b_key
+FROM ({VIEWS_SQL}) v JOIN ({BUYS_SQL}) b ON v.key = b.b_key
   AND epoch_us(v.t1) // 3600000000 = epoch_us(b.t2) // 3600000000
 """
 
@@ -859,26 +486,14 @@ SELECT "partition", key, make_timestamp(e) AS window_end, view_offset, buy_offse
          unnest(generate_series((greatest(epoch_us(v.t1), epoch_us(b.t2)) // 300000000 + 1) * 300000000,
                                 least(epoch_us(v.t1) + 1200000000, epoch_us(b.t2) + 3600000000)
                                   // 300000000 * 300000000, 300000000)) AS e
-  FROM ({_VIEWS}) v JOIN ({_BUYS}) b ON v.key = b.b_key)
+  FROM ({VIEWS_SQL}) v JOIN ({BUYS_SQL}) b ON v.key = b.b_key)
 """
 
-
-@_keeps_session_conf
-def lines_from_receiver(spark: SparkSession, folder: str, end_marker: str = "END") -> DataFrame:
-    """Lines delivered by the user-defined receiver, each source stopped at its end marker."""
-    from flowkit.streaming import receiver
-    run = _Run(spark, "receiver")
-    receiver.register(spark)
-    lines = read_table(spark, folder, "text_lines")
-    receiver.stage_sources(lines, run.input, max(1, default_parallelism(spark)))
-    stream = spark.readStream.format("line_receiver").option("path", run.input) \
-        .option("end_marker", end_marker).load()
-    return sinks.run_to_files(stream, run.checkpoint(), run.out, trigger={"processingTime": "1 second"})
-
-
-LINES_FROM_RECEIVER_SQL = """
-SELECT t.path, t.line_no, t.line FROM text_lines t
-LEFT JOIN (SELECT path, min(line_no) AS e FROM text_lines WHERE line = 'END' GROUP BY path) m
-  ON t.path = m.path
-WHERE m.e IS NULL OR t.line_no < m.e
+ACTIVITY_SESSIONS_SQL = f"""
+SELECT key, min("timestamp") AS session_start, max("timestamp") AS session_end, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE action = 'buy') AS BIGINT) AS buys, sum(amount) FILTER (WHERE action = 'buy') AS amount
+FROM (SELECT *, sum(opens) OVER (PARTITION BY key ORDER BY "timestamp" ROWS UNBOUNDED PRECEDING) AS n
+      FROM (SELECT *, CAST("timestamp" > lag("timestamp") OVER (PARTITION BY key ORDER BY "timestamp") + INTERVAL 30 MINUTES
+                           AS INTEGER) AS opens FROM ({ACTIVITY_SQL}) WHERE key IS NOT NULL))
+GROUP BY key, coalesce(n, 0)
 """

@@ -72,10 +72,28 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that ``path`` names, and the path as it takes it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
 def ensure_dir(spark: SparkSession, path: str) -> None:
     """Create a folder through the file system that its path names."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
+    files, target = hadoop_path(spark, path)
+    files.mkdirs(target)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, target = hadoop_path(spark, path)
+    return files.getFileStatus(target).isDirectory()
+
+
+def open_folder(folder: str):
+    """For tasks that write files themselves: the file system of a local, ``hdfs``, ``s3`` or ``s3a`` folder, and its plain path."""
+    from pyarrow.fs import FileSystem
+    plain = re.sub("^s3a:", "s3:", re.sub("^file:/+", "/", folder))
+    return FileSystem.from_uri(plain)
 
 
 def default_parallelism(spark: SparkSession) -> int:

@@ -15,12 +15,12 @@ read in batches on the executors.
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from flowkit.session import open_folder
+
 SCHEMA = "path string, line_no int, line string"
 
 
@@ -30,12 +30,6 @@ class _FilePartition(InputPartition):
         self.file = file
 
 
-def _open(folder: str):
-    """File system and plain path of a local, ``hdfs``, ``s3`` or ``s3a`` folder."""
-    from pyarrow.fs import FileSystem
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", re.sub("^file:/+", "/", folder)))
-
-
 def _delivery(folder: str, number: int) -> str:
     return f"{folder.rstrip('/')}/delivery={number}"
 
@@ -51,31 +45,35 @@ class LineReceiverReader(DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         from pyarrow.fs import FileType
-        files, root = _open(self.folder)
+        files, root = open_folder(self.folder)
         while files.get_file_info(_delivery(root, self.last + 1) + "/_SUCCESS").type == FileType.File:
             self.last += 1
         return {"delivery": self.last}
 
     def partitions(self, start: dict, end: dict):
         from pyarrow.fs import FileSelector
-        files, root = _open(self.folder)
+        files, root = open_folder(self.folder)
         return [_FilePartition(info.path) for number in range(start["delivery"] + 1, end["delivery"] + 1)
                 for info in files.get_file_info(FileSelector(_delivery(root, number)))
                 if info.base_name.endswith(".parquet")]
 
     def read(self, partition: _FilePartition):
+        import pyarrow as pa
+        import pyarrow.compute as pc
         import pyarrow.parquet as pq
-        files, _ = _open(self.folder)
-        ended = object()
+        files, _ = open_folder(self.folder)
+        ended = None
         with files.open_input_file(partition.file) as opened:
             for batch in pq.ParquetFile(opened).iter_batches(columns=["path", "line_no", "line"]):
-                for path, line_no, line in zip(*(column.to_pylist() for column in batch.columns)):
-                    if path == ended:
-                        continue
-                    if line == self.marker:
-                        ended = path
-                        continue
-                    yield (path, line_no, line)
+                ends = pc.equal(batch.column("line"), self.marker).fill_null(False).to_numpy(zero_copy_only=False)
+                if ended is not None or ends.any():
+                    kept, path = [], batch.column("path").to_pylist()
+                    for row, end in enumerate(ends):
+                        if end and (path[row],) != ended:
+                            ended = (path[row],)
+                        kept.append((path[row],) != ended)
+                    batch = batch.filter(pa.array(kept, pa.bool_()))
+                yield batch
 
     def commit(self, end: dict) -> None:
         pass
@@ -99,7 +97,15 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(LineReceiver)
 
 
-def stage_sources(lines, folder: str, files: int, delivery: int = 1) -> None:
-    """Write a delivery of ``files`` Parquet files, each source whole and sorted by line number."""
-    lines.select("path", "line_no", "line").repartition(files, "path") \
-         .sortWithinPartitions("path", F.asc_nulls_last("line_no")).write.parquet(_delivery(folder, delivery))
+def stage_sources(lines: DataFrame, folder: str, files: int, delivery: int = 1, end_marker: str = "END") -> None:
+    """Write a delivery of ``files`` Parquet files, each source whole and sorted by line number.
+
+    A source that ended in an earlier delivery stays ended: its later lines are left out.
+    """
+    lines = lines.select("path", "line_no", "line")
+    if delivery > 1:
+        earlier = lines.sparkSession.read.schema(SCHEMA + ", delivery int").parquet(folder)
+        ended = earlier.where((F.col("delivery") < delivery) & (F.col("line") == end_marker)).select("path").distinct()
+        lines = lines.join(ended, "path", "left_anti")
+    lines.repartition(files, "path").sortWithinPartitions("path", F.asc_nulls_last("line_no")) \
+         .write.parquet(_delivery(folder, delivery))

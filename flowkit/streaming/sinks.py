@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from flowkit.session import default_parallelism, open_folder
+
 BATCH_ID = "_batch_id"
 
 
@@ -61,11 +63,38 @@ def read_result(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
         return spark.createDataFrame([], schema)
 
 
-def run_drained(stream: DataFrame, checkpoint: str, output_mode: str = "update",
-                foreach_batch=None, sink_format: str | None = None, path: str | None = None,
-                trigger: dict | None = None, timeout_s: float | None = None,
-                query_name: str | None = None) -> StreamingQuery:
-    """Start a query that processes everything available and stops, and wait for it.
+def start(stream: DataFrame, checkpoint: str, output_mode: str = "append", foreach_batch=None,
+          sink_format: str | None = None, path: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Start a query that runs until it is stopped.
+
+    The state of grouped or joined streams is cut into as many parts as the
+    cluster has task slots.  That number is fixed when a checkpoint is first
+    used; the session's own setting is left as it was.
+    """
+    spark = stream.sparkSession
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    if foreach_batch is not None:
+        if isinstance(foreach_batch, BatchFolders):
+            foreach_batch.prepare(stream)
+        writer = writer.foreachBatch(foreach_batch)
+    elif sink_format:
+        writer = writer.format(sink_format)
+        if path:
+            writer = writer.option("path", path)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(default_parallelism(spark)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def run_drained(stream: DataFrame, checkpoint: str, output_mode: str = "update", foreach_batch=None,
+                sink_format: str | None = None, path: str | None = None, trigger: dict | None = None,
+                timeout_s: float | None = None) -> StreamingQuery:
+    """Run a query until everything available is processed, and stop it.
 
     ``trigger`` defaults to ``availableNow``; with a processing-time trigger
     the query is drained with ``processAllAvailable`` and then stopped.
@@ -74,19 +103,8 @@ def run_drained(stream: DataFrame, checkpoint: str, output_mode: str = "update",
     query is stopped and ``TimeoutError`` raised, so a partial result is never
     taken for a whole one.
     """
-    w = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    if query_name:
-        w = w.queryName(query_name)
-    if foreach_batch is not None:
-        if isinstance(foreach_batch, BatchFolders):
-            foreach_batch.prepare(stream)
-        w = w.foreachBatch(foreach_batch)
-    elif sink_format:
-        w = w.format(sink_format)
-        if path:
-            w = w.option("path", path)
     trig = trigger or {"availableNow": True}
-    q = w.trigger(**trig).start()
+    q = start(stream, checkpoint, output_mode, foreach_batch, sink_format, path, trig)
     try:
         if "availableNow" in trig or "once" in trig:
             if timeout_s is None:
@@ -141,7 +159,6 @@ def write_lines_per_group(df: DataFrame, group: str, line: str, folder_of: Calla
     import pyarrow as pa
 
     def write(batches):
-        from pyarrow import fs as pafs
         current, sink, written = None, None, 0
         try:
             for batch in batches:
@@ -151,9 +168,7 @@ def write_lines_per_group(df: DataFrame, group: str, line: str, folder_of: Calla
                     if g != current:
                         if sink is not None:
                             sink.close()
-                        target = folder_of(g)
-                        filesystem, base = pafs.FileSystem.from_uri(
-                            target if "://" in target else "file://" + target.replace("file:", "", 1))
+                        filesystem, base = open_folder(folder_of(g))
                         filesystem.create_dir(base, recursive=True)
                         sink = filesystem.open_output_stream(f"{base}/part-00000")
                         current, written = g, written + 1

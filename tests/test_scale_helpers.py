@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from flowkit.operators import joins, layout
 from flowkit.operators.cells import cells_to_rows, rows_to_cells
 from flowkit.session import work_dir
-from flowkit.streaming import sources as src
 
 
 def plan(df) -> str:
@@ -39,17 +38,6 @@ def test_spread_input_only_when_the_scan_is_narrow(spark):
     assert layout.spread_input(wide, 6) is wide
 
 
-def test_staging_keeps_each_batch_group_in_one_file(spark):
-    root = work_dir(spark, "stage-test")
-    df = spark.createDataFrame([(i % 7, i) for i in range(700)], "g int, v int")
-    src.stage_by_batch(df, root, "g", files=4)
-    owners = {}
-    for f in glob.glob(os.path.join(root.replace("file:", ""), "*.parquet")):
-        for g in set(pq.read_table(f).column("g").to_pylist()):
-            owners.setdefault(g, set()).add(f)
-    assert sorted(owners) == list(range(7)) and all(len(fs) == 1 for fs in owners.values())
-
-
 def test_cells_to_rows_takes_the_newest_version(spark):
     cells = spark.createDataFrame([
         ("1", "info", "name", b"apple", 1), ("1", "info", "name", b"pear", 2), ("1", "info", "color", b"", 1),

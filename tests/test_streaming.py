@@ -39,18 +39,20 @@ def test_per_batch_update_and_complete_modes(spark):
                               i, sorted(tuple(r) for r in d.groupBy("w").count().collect())))
 
     os.makedirs(f"{root}/in".replace("file:", ""), exist_ok=True)
-    src.feed_in_order(batches, "b", f"{root}/in", [0, 1], drain)
+    feed_in_order(batches, "b", f"{root}/in", [0, 1], drain)
     assert emitted["batch"][1] == [("a", 1)]
     assert emitted["update"][1] == [("a", 2)]
     assert emitted["complete"][1] == [("a", 2), ("b", 1)]
 
 
-STREAM_JOBS = ["stream_tokens_with_length", "arrival_batch_word_counts", "running_word_count_stream",
-               "durable_state_word_count", "windowed_word_count_stream", "top_words_per_arrival_batch",
-               "csv_stream_sex_counts", "output_modes_per_batch", "recovered_student_totals",
-               "fee_stream_with_master", "consumed_offset_ranges", "running_purchase_totals",
-               "activity_window_counts", "hourly_view_buy_pairs", "hourly_view_buy_outer_pairs",
-               "sliding_window_view_buy_pairs", "lines_from_receiver"]
+STREAM_JOBS = [name[:-4].lower() for name in dir(stream_jobs) if name.endswith("_SQL") and hasattr(stream_jobs, name[:-4].lower())]
+
+
+def feed_in_order(df, batch, folder, keys, drain):
+    """Deliver the rows of each key in turn, draining the query in between."""
+    for i, key in enumerate(keys):
+        df.where(F.col(batch) == F.lit(key)).write.mode("append").parquet(f"{folder}/_batch={i:06d}")
+        drain()
 
 
 @pytest.mark.parametrize("job", STREAM_JOBS)
@@ -109,13 +111,6 @@ def empty_tables(small_dir, tmp_path_factory):
     return str(out)
 
 
-@pytest.mark.parametrize("job", ["arrival_batch_word_counts", "output_modes_per_batch", "recovered_student_totals",
-                                 "hourly_view_buy_outer_pairs", "word_counts_saved_per_batch",
-                                 "year_folder_csv_stream"])
-def test_stream_jobs_on_empty_tables(spark, empty_tables, job):
-    assert getattr(stream_jobs, job)(spark, empty_tables).count() == 0
-
-
 def test_watermark_drops_records_that_arrive_after_their_window_closed(spark):
     root = work_dir(spark, "watermark-test")
     os.makedirs(f"{root}/in".replace("file:", ""), exist_ok=True)
@@ -132,7 +127,7 @@ def test_watermark_drops_records_that_arrive_after_their_window_closed(spark):
         sinks.run_drained(counts, f"{root}/ck", "append", foreach_batch=lambda d, i: emitted.extend(
             (int(r["window_start"].timestamp() // 60), r["action"], r["cnt"]) for r in d.collect()))
 
-    src.feed_in_order(df, "b", f"{root}/in", [0, 1, 2], drain)
+    feed_in_order(df, "b", f"{root}/in", [0, 1, 2], drain)
     got = sorted(emitted)
     assert (0, "view", 2) in got
     assert all(w != 0 or c == 2 for w, a, c in got)
@@ -140,14 +135,6 @@ def test_watermark_drops_records_that_arrive_after_their_window_closed(spark):
     assert len(got) == len(set((w, a) for w, a, _ in got))
 
 
-@pytest.mark.parametrize("job", ["arrival_batch_word_counts", "csv_stream_sex_counts", "output_modes_per_batch",
-                                 "running_purchase_totals", "hourly_view_buy_outer_pairs",
-                                 "sliding_window_view_buy_pairs", "lines_from_receiver"])
-def test_stream_job_matches_sql_on_odd_tables(spark, odd_dir, job):
-    df = getattr(stream_jobs, job)(spark, odd_dir)
-    assert_matches_sql(df, odd_dir, getattr(stream_jobs, job.upper() + "_SQL"))
-
-
 def test_bounded_dedupe_drops_copies_within_the_delay(spark):
     root = work_dir(spark, "dedupe-test")
     os.makedirs(f"{root}/in".replace("file:", ""), exist_ok=True)
@@ -162,7 +149,7 @@ def test_bounded_dedupe_drops_copies_within_the_delay(spark):
         sinks.run_drained(deduped, f"{root}/ck", "append",
                           foreach_batch=lambda d, i: got.extend(r["offset"] for r in d.collect()))
 
-    src.feed_in_order(df, "b", f"{root}/in", [0, 1], drain)
+    feed_in_order(df, "b", f"{root}/in", [0, 1], drain)
     assert sorted(got) == [1, 2]
 
 
@@ -185,22 +172,6 @@ def test_decoded_topic_stream_equals_batch_decode(spark, small_dir):
     assert got == want
 
 
-def test_watermarked_counts_never_exceed_all_counts(spark, small_dir):
-    marked = stream_jobs.activity_watermarked_counts(spark, small_dir).collect()
-    every = {(r["window_start"], r["action"]): r["cnt"]
-             for r in stream_jobs.activity_window_counts(spark, small_dir).collect()}
-    keys = [(r["window_start"], r["action"]) for r in marked]
-    assert len(keys) == len(set(keys)) and marked
-    assert all(r["cnt"] <= every[(r["window_start"], r["action"])] for r in marked)
-
-
-def test_console_heads_print_at_most_n_lines_per_batch(spark, small_dir):
-    from collections import Counter
-    heads = stream_jobs.console_heads(spark, small_dir, n=3).collect()
-    per_batch = Counter(r["batch_id"] for r in heads)
-    assert per_batch and all(c <= 3 for c in per_batch.values())
-
-
 def test_bounded_view_buy_join_matches_when_the_delay_covers_lateness(spark, small_dir):
     exact = {tuple(r) for r in stream_jobs.hourly_view_buy_pairs(spark, small_dir).collect()}
     bounded = {tuple(r) for r in stream_jobs.hourly_view_buy_pairs(spark, small_dir, max_delay="3650 days").collect()}
@@ -247,3 +218,79 @@ def test_receiver_reads_every_delivery_once(spark, tmp_path):
     receiver.stage_sources(spark.createDataFrame(deliveries[1], receiver.SCHEMA), inbox, 2, 2)
     drain()
     assert sorted(got) == ["first", "last", "second", "third", "whole"]
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_stream_jobs_on_odd_and_empty_tables(spark, odd_dir, empty_tables, job):
+    for folder in (odd_dir, empty_tables):
+        assert_matches_sql(getattr(stream_jobs, job)(spark, folder), folder, getattr(stream_jobs, job.upper() + "_SQL"))
+
+
+def test_endless_word_counts_run_until_stopped(spark, tmp_path):
+    """Stands for a socket: the query waits for lines, counts each delivery, and ends only when told to."""
+    inbox = tmp_path / "in"
+    inbox.mkdir()
+    lines = spark.readStream.text(str(inbox)).select(F.col("value").alias("line"), F.lit(0).cast("timestamp").alias("mtime"))
+    query, writer = stream_jobs.start_arrival_counts(lines, str(tmp_path / "run"), stream_jobs.printed_counts_per_arrival)
+    try:
+        for name, text in (("a", "x y x\n"), ("b", "x\n")):
+            (inbox / name).write_text(text)
+            query.processAllAvailable()
+            assert query.isActive
+    finally:
+        query.stop()
+    got = sinks.all_batches(spark, writer).select("word", "cnt").collect()
+    assert sorted(map(tuple, got)) == [("x", 1), ("x", 2), ("y", 1)]
+
+
+def test_saved_counts_of_arrivals_in_one_millisecond(spark, tmp_path):
+    lines = spark.range(40).select(F.timestamp_micros(F.col("id") + 5_000_000).alias("mtime"),
+                                   F.concat(F.lit("same own"), F.col("id").cast("string")).alias("line"))
+    lines.repartition(5).write.parquet(str(tmp_path / "in"))
+    base = str(tmp_path / "words")
+    stream = spark.readStream.schema(lines.schema).parquet(str(tmp_path / "in"))
+    for _ in range(2):
+        sinks.run_drained(stream, str(tmp_path / f"ck{_}"), "append", foreach_batch=stream_jobs.counts_saved_as_text(base))
+        got = sorted(tuple(r) for r in stream_jobs.read_saved_counts(spark, base).collect())
+        assert got == sorted([(5000, "(same,40)")] + [(5000, f"(own{i},1)") for i in range(40)])
+
+
+def _stream_of(spark, tmp_path, name, rows, schema):
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / name))
+    return spark.readStream.schema(schema).parquet(str(tmp_path / name))
+
+
+def test_interval_join_of_any_two_streams(spark, tmp_path):
+    """Door openings with the alarms up to ten minutes later."""
+    minute = lambda m: F.timestamp_seconds(F.col(m) * 60)
+    doors = [("hall", 0), ("hall", 100), ("shed", 50), (None, 50)]
+    alarms = [("hall", 0), ("hall", 10), ("hall", 11), ("shed", 49), (None, 50)]
+
+    left = _stream_of(spark, tmp_path, "doors", doors, "door string, m long").select("door", minute("m").alias("opened"))
+    right = _stream_of(spark, tmp_path, "alarms", alarms, "place string, n long").select("place", minute("n").alias("rang"))
+    with pytest.raises(ValueError):
+        ops.interval_join(left, right, [("door", "place")], "opened", "rang", "0 MINUTES", "10 MINUTES", "left_outer")
+    left, right, same_slice = ops.spread_over_slices(left, right, "opened", "rang", "0 MINUTES", "10 MINUTES")
+    pairs = ops.interval_join(left, right, [("door", "place"), same_slice], "opened", "rang", "0 MINUTES", "10 MINUTES")
+    pairs = pairs.select("door", F.unix_seconds("opened").alias("a"), F.unix_seconds("rang").alias("b"))
+    got = sinks.run_to_files(pairs, str(tmp_path / "ck"), str(tmp_path / "out")).collect()
+    assert sorted((r["door"], r["a"] // 60, r["b"] // 60) for r in got) == [("hall", 0, 0), ("hall", 0, 10)]
+
+
+def test_first_deliveries_drop_copies_and_late_records(spark):
+    root = work_dir(spark, "first-test")
+    os.makedirs(f"{root}/in".replace("file:", ""), exist_ok=True)
+    # (fetch, delivery, record, hour of the record)
+    rows = [(0, 2, "a", 10), (0, 1, "a", 10), (0, 3, "b", 12), (1, 4, "a", 10), (1, 5, "c", 70), (2, 6, "d", 71),
+            (3, 7, "b", 12), (3, 8, "e", 23), (3, 9, "f", 24)]
+    df = spark.createDataFrame(rows, "fetch int, delivery int, record string, h int").select(
+        "fetch", "delivery", "record", F.timestamp_seconds(F.col("h") * 3600).alias("at"))
+    got = []
+
+    def drain():
+        stream = src.file_stream(spark, f"{root}/in", df.schema)
+        first = ops.first_deliveries(stream, ["record"], "at", "2 days", ["fetch", "delivery"])
+        sinks.run_drained(first, f"{root}/ck", "update", foreach_batch=lambda d, i: got.extend(r["delivery"] for r in d.collect()))
+
+    feed_in_order(df, "fetch", f"{root}/in", [0, 1, 2, 3], drain)
+    assert sorted(got) == [1, 3, 5, 6, 9]
