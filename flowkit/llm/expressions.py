@@ -8,6 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, with underscores added until no column in ``taken`` has it."""
+    while name.lower() in (t.lower() for t in taken):
+        name += "_"
+    return name
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` applied to ``value``, which is computed once.
 

@@ -37,7 +37,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowkit.llm.components import connected_components
@@ -242,8 +242,12 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
                             percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with one document left of each near-duplicate group, all columns unchanged.
 
-    Of rows that share an id, one stays.  Rows with a null id all stay.
+    Of rows that share an id, the one whose text comes first in order stays (null
+    before all others).  Rows with a null id all stay.
     """
-    kept = near_duplicate_groups(docs, key, text, width, percent).where("kept").select(key).distinct()
-    one = docs.join(kept, key, "left_semi").dropDuplicates([key])
-    return one.unionByName(docs.where(F.col(key).isNull()))
+    kept = near_duplicate_groups(docs, key, text, width, percent).where("kept").select(F.col(key).alias("id")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(key).alias("id"), F.col(text).alias("text"))
+    hashable = [F.col("row")[f.name] for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    order = Window.partitionBy("id").orderBy("text", F.xxhash64(*hashable))
+    one = rows.join(kept, "id", "left_semi").withColumn("place", F.row_number().over(order)).where("place = 1")
+    return one.select("row.*").unionByName(docs.where(F.col(key).isNull()))

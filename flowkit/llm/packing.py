@@ -52,6 +52,8 @@ class ByteTokenizer:
 
     SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     KEPT_WORDS = 400_000
+    # In scripts without spaces a "word" can be a paragraph, which hardly ever comes again.
+    LONGEST_KEPT = 32
 
     def __init__(self, path: str):
         import tiktoken
@@ -79,9 +81,11 @@ class ByteTokenizer:
         known = self._words
         if len(known) > self.KEPT_WORDS:
             known.clear()
+        rare = {}
         for word in set(words).difference(known):
-            known[word] = self._encode(" " + word)
-        return self._encode(first) + b"".join(map(known.__getitem__, words))
+            (known if len(word) <= self.LONGEST_KEPT else rare)[word] = self._encode(" " + word)
+        ids = (rare[w] if w in rare else known[w] for w in words) if rare else map(known.__getitem__, words)
+        return self._encode(first) + b"".join(ids)
 
 
 @lru_cache(maxsize=2)

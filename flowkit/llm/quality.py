@@ -73,14 +73,15 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
           sample: int = SAMPLE) -> LogisticModel:
     """Fit on at most ``sample`` labelled documents, chosen by a hash of their ids.
 
-    Labels are 1 for good and 0 for bad; others are ignored.  Without labels of
-    both kinds the model gives every document the same evidence, in favour.
+    Labels are 1 for good and 0 for bad; others are ignored, and of two for one id
+    the lower counts.  Of documents that share an id the one with the smallest
+    features is used.  Without labels of both kinds the model gives every document
+    the same evidence, in favour.
     """
-    chosen = (labels.where(F.col(label).isin(0, 1)).select(key, label).dropDuplicates([key])
-              .orderBy(F.xxhash64(key), key).limit(sample))
-    rows = (docs.select(key, text).join(F.broadcast(chosen), key)
-            .select(F.col(label).cast("int").alias("y"), F.array(*features(F.col(text))).alias("x")).limit(2 * sample)
-            .collect())
+    chosen = (labels.where(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("id")).agg(F.min(label).cast("int").alias("y"))
+              .orderBy(F.xxhash64("id"), "id").limit(sample))
+    rows = (docs.select(F.col(key).alias("id"), F.array(*features(F.col(text))).alias("x")).join(F.broadcast(chosen), "id")
+            .groupBy("id").agg(F.first("y").alias("y"), F.min("x").alias("x")).collect())
     y = np.array([r.y for r in rows], float)
     if len(set(y)) < 2:
         return LogisticModel(1.0, (0.0,) * len(features(F.lit(""))))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowkit.llm.expressions import free_name
 from flowkit.llm.prefix import running_totals
 
 
@@ -31,15 +32,22 @@ def place_records(records: DataFrame, key: str, weights: list[float]) -> DataFra
 
     Records with a null key all go to one shard.  Rows that share a key share a
     shard and get slots of their own.  ``records`` is read twice; other columns
-    travel along, so leave out large ones.
+    travel along, so leave out large ones.  Where ``records`` already has a column
+    ``shard`` or ``slot``, it stays, and the new one gets an underscore more.
     """
-    placed = (records.withColumn("shard", rendezvous_shard(F.col(key), weights))
-              .withColumn("_hash", F.xxhash64(F.lit("slot"), *records.columns)).withColumn("_one", F.lit(1)))
-    return running_totals(placed, "shard", "_hash", "_one", "slot", (key,)).drop("_hash", "_one") \
-        .withColumn("slot", F.col("slot").cast("long"))
+    placed = records.select(F.struct(*records.columns).alias("row"), F.col(key).alias("key"),
+                            rendezvous_shard(F.col(key), weights).alias("shard"),
+                            F.xxhash64(F.lit("slot"), *records.columns).alias("hash"), F.lit(1).alias("one"))
+    return running_totals(placed, "shard", "hash", "one", "slot", ("key",)).select(
+        *[F.col("row")[c].alias(c) for c in records.columns], F.col("shard").alias(free_name("shard", records.columns)),
+        F.col("slot").cast("long").alias(free_name("slot", records.columns)))
 
 
 def write_shards(records: DataFrame, key: str, weights: list[float], path: str) -> None:
-    """Write whole records as Parquet, one folder ``shard=N`` per shard; large shards get several files."""
-    placed = records.withColumn("shard", rendezvous_shard(F.col(key), weights))
-    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    """Write whole records as Parquet, one folder ``shard=N`` per shard; large shards get several files.
+
+    If ``records`` has a column ``shard``, the folders are named ``shard_=N``.
+    """
+    shard = free_name("shard", records.columns)
+    placed = records.withColumn(shard, rendezvous_shard(F.col(key), weights))
+    placed.hint("rebalance", shard).write.partitionBy(shard).parquet(path)

@@ -25,7 +25,8 @@ from flowkit.operators.layout import durable_checkpoint
 PIVOTS = 64
 SCALE = 1024
 BLOCK_ROWS = 8192
-BLOCK_QUERIES = 2048
+BLOCK_QUERIES = 16384
+STRIP = 1024
 
 
 def _cells(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -53,6 +54,12 @@ def _visits(batches: Iterator[pa.RecordBatch], ids: np.ndarray, pivots: np.ndarr
                 [c.take(pa.array(row)) for c in batch.columns] + [pa.array(cell.astype(np.int32))], ["id", "v", "cell"])
 
 
+def _best_in_strips(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    """The best of a block for all its queries, ``STRIP`` at a time, so the table of scores stays small."""
+    return pa.concat_tables([_best_of_block(rows, queries.slice(at, STRIP), k)
+                             for at in range(0, max(1, queries.num_rows), STRIP)])
+
+
 def _best_of_block(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     """The k best rows of a block for each query of a block, equal scores by smaller id."""
     names = ["query_id", "vec_id", "score"]
@@ -70,7 +77,8 @@ def _best_of_block(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         at = np.argpartition(-ranked, some - 1, axis=1)[:, :some]
     else:
         score = matrix(queries["v"], np.int64) @ matrix(rows["v"], np.int64).T
-        at = np.argsort(-score, axis=1, kind="stable")[:, :k + 1]
+        own = asked[:, None] == ids
+        at = np.lexsort((-score, own), axis=1)[:, :k]
     one = np.repeat(np.arange(len(asked)), at.shape[1])
     at = at.ravel()
     other = ids[at] != asked[one]
@@ -87,15 +95,20 @@ def _search(rows: DataFrame, queries: DataFrame, k: int, pivot_count: int) -> Da
     for r in celled.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("radius").alias("r")).collect():
         sizes[r.cell], radius[r.cell] = r.n, r.r
     parts = F.element_at(F.lit([max(1, -(-int(n) // BLOCK_ROWS)) for n in sizes]), F.col("cell") + 1)
-    blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
-    left = (celled.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
-            .select("id", "v", "cell", "part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")))
-    right = (queries.mapInArrow(lambda b: _visits(b, ids, pivots, radius, k), "id long, v array<bigint>, cell int")
-             .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    visits = durable_checkpoint(queries.mapInArrow(lambda b: _visits(b, ids, pivots, radius, k),
+                                                   "id long, v array<bigint>, cell int"))
+    asked = np.zeros(len(ids), np.int64)
+    for r in visits.groupBy("cell").count().collect():
+        asked[r.cell] = r["count"]
+    # A cell's rows are copied once for each block of queries that visit it, and not at all without visits.
+    blocks = F.element_at(F.lit([-(-int(n) // BLOCK_QUERIES) for n in asked]), F.col("cell") + 1)
+    left = (celled.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")).where(blocks > 0)
+            .select("id", "v", "cell", "part", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")))
+    right = (visits.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
              .select("id", "v", "cell", "block", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")))
     group = ["cell", "part", "block"]
     return left.groupBy(*group).cogroup(right.groupBy(*group)).applyInArrow(
-        lambda a, b: _best_of_block(a, b, k), "query_id long, vec_id long, score long")
+        lambda a, b: _best_in_strips(a, b, k), "query_id long, vec_id long, score long")
 
 
 def top_k(vectors: DataFrame, every: int, k: int = 10, key: str = "vec_id", vector: str = "embedding",
@@ -107,15 +120,17 @@ def top_k(vectors: DataFrame, every: int, k: int = 10, key: str = "vec_id", vect
     score``; equal scores go to the smaller id.  A row is no candidate for its own
     id.  Vectors that are null or hold null or non-finite components take no
     part, nor do rows without a key; vectors are only compared with others of the
-    same length.  Rows that share a key are reported each.
+    same length.  Rows that share a key are candidates each, but only the one with
+    the smallest vector asks.
     """
     whole = F.transform(F.col(vector), lambda x: F.floor(x.cast("double") * scale).cast("bigint"))
     usable = vectors.where(F.col(key).isNotNull() & is_finite(F.col(vector)) & (F.size(vector) > 0))
     rows = durable_checkpoint(usable.select(F.col(key).cast("long").alias("id"), whole.alias("v")))
     best = vectors.sparkSession.createDataFrame([], "query_id long, vec_id long, score long")
+    queries = rows.where(F.col("id") % every == 0).groupBy("id").agg(F.min("v").alias("v"))
     for (length,) in rows.select(F.size("v")).distinct().collect():
         same = rows.where(F.size("v") == length)
-        best = best.unionByName(_search(same, same.where(F.col("id") % every == 0), k, pivots))
+        best = best.unionByName(_search(same, queries.where(F.size("v") == length), k, pivots))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -64,8 +64,8 @@ def _with_grams(urls: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame, sample: int = SAMPLE) -> PipelineModel | None:
-    """Fit on ``(host, path, blocked)``, at most ``sample`` rows chosen by hash; None without both labels."""
-    rows = (labelled.where("blocked IS NOT NULL").orderBy(F.xxhash64("host", "path"), "host", "path").limit(sample)
+    """Fit on ``(host, path, blocked)``, at most ``sample`` different rows chosen by hash; None without both labels."""
+    rows = (labelled.where("blocked IS NOT NULL").select("host", "path", "blocked").distinct().orderBy(F.xxhash64("host", "path"), "host", "path").limit(sample)
             .select("host", "path", F.col("blocked").cast("double").alias("_label")).coalesce(1).cache())
     try:
         if rows.select("_label").distinct().count() < 2:

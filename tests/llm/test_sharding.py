@@ -29,6 +29,15 @@ def test_slots_are_gapless(spark):
     assert place_records(empty, "k", [1.0]).count() == 0
 
 
+def test_columns_of_the_same_name_stay(spark, tmp_path):
+    rows = spark.createDataFrame([(i, f"mine {i}", i) for i in range(50)], "k long, shard string, hash long")
+    placed = place_records(rows, "k", [1.0] * 3)
+    assert placed.columns == ["k", "shard", "hash", "shard_", "slot"]
+    assert all(r["shard"] == f"mine {r['k']}" for r in placed.collect())
+    write_shards(rows, "k", [1.0] * 3, f"{tmp_path}/shards")
+    assert {r["shard"] for r in spark.read.parquet(f"{tmp_path}/shards").collect()} == {f"mine {i}" for i in range(50)}
+
+
 def test_written_shards_hold_all_rows(spark, tmp_path):
     rows = spark.range(500).select(F.col("id").alias("k"), F.lit("x").alias("text"))
     write_shards(rows, "k", [1.0] * 3, f"{tmp_path}/shards")

@@ -48,3 +48,11 @@ def test_no_examples_allow_everything(spark):
     table = spark.createDataFrame([(1, "http://a.b/c")], "id long, url string")
     assert [r.verdict for r in judge(table, "id", "url", {}).collect()] == ["allow"]
     assert judge(table.limit(0), "id", "url", RULES).count() == 0
+
+
+def test_repeated_urls_do_not_fill_the_sample(spark):
+    """Pages that differ only in their query string are one example, however many there are."""
+    from flowkit.llm.url_filter import train
+    rows = [("ads.example.net", "/offer", True)] * 400 + [(f"news{i}.example.org", f"/story/{i}", False) for i in range(20)]
+    model = train(spark.createDataFrame(rows, "host string, path string, blocked boolean"), sample=21)
+    assert model is not None

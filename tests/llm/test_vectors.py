@@ -62,6 +62,15 @@ def test_search_matches_brute_force(spark, rows, pivots):
     assert {tuple(r) for r in top_k(table, every=100, pivots=pivots).collect()} == expected
 
 
+@pytest.mark.parametrize("scale", [1024, 2 ** 27])
+def test_repeated_ids_ask_once_and_are_candidates_each(spark, scale):
+    rows = [(0, [1.0, 2.0]), (0, [3.0, 1.0]), (0, [1.0, 2.0])] + [(i, [float(i), 1.0]) for i in range(1, 9)] + [(5, [9.0, 9.0])]
+    got = top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), every=100, k=6, scale=scale).collect()
+    scores = sorted((-(v[0] + 2 * v[1]), i) for i, v in rows if i)[:6]
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in sorted(got, key=lambda r: r["rank"])] == \
+        [(n + 1, i, int(-s) * scale * scale) for n, (s, i) in enumerate(scores)]
+
+
 def test_empty_tables(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert near_duplicate_vectors(table).count() == 0
