@@ -151,8 +151,9 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     suspects = durable_checkpoint(
         suspects.select("id", "version", "lines", F.explode("at").alias("line"))
         .select("id", "version", "line", F.unhex(F.sha2(line_key(F.get("lines", F.col("line"))), 256)).alias("digest")))
-    firsts = (suspects.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-              .where("first < last").select("digest", "first"))
+    # Stored apart, so that the join below can split a line that very many documents hold over several tasks.
+    firsts = durable_checkpoint(suspects.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                                .where("first < last").select("digest", "first"))
     dropped = (suspects.join(firsts, "digest").where("id > first")
                .groupBy("id", "version").agg(F.collect_set("line").alias("dropped")))
     lines = _split(F.col("text"))
