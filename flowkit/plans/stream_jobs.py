@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from flowkit.functions import records as rec
 from flowkit.functions.text import tokenize
 from flowkit.operators import history, joins
+from flowkit.operators.layout import kept
 from flowkit.plans.text_jobs import TOKENS_SQL_EXPR
 from flowkit.session import work_dir
 from flowkit.sources import files, jdbc
@@ -239,6 +240,26 @@ def decoded_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
         "topic", "partition", "offset", "timestamp", "timestampType"), "decode")
 
 
+def valid_text_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of all topics whose key and value are well-formed UTF-8, as text; the others go to a quarantine unchanged.
+
+    Both are written from one pass over each batch, by batch id.
+    """
+    run = work_dir(spark, "valid-text")
+    records = _topics(spark, folder, TOPICS)
+    good = F.coalesce(F.is_valid_utf8(F.col("key").cast("string")), F.lit(True)) & \
+        F.coalesce(F.is_valid_utf8(F.col("value").cast("string")), F.lit(True))
+    text = [F.col(c).cast("string").alias(c) if c in ("key", "value") else F.col(c) for c in records.columns]
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        with kept(batch):
+            batch.where(good).select(*text).write.mode("overwrite").parquet(f"{run}/good/{sinks.BATCH_ID}={batch_id}")
+            batch.where(~good).write.mode("overwrite").parquet(f"{run}/quarantine/{sinks.BATCH_ID}={batch_id}")
+
+    sinks.run_drained(records, f"{run}/checkpoint", "append", foreach_batch=split)
+    return sinks.read_result(spark, f"{run}/good", records.select(*text).schema).select(*records.columns)
+
+
 def consumed_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Offset range read per topic partition, recorded per batch after its output is written."""
     run = work_dir(spark, "offsets")
@@ -497,3 +518,9 @@ FROM (SELECT *, sum(opens) OVER (PARTITION BY key ORDER BY "timestamp" ROWS UNBO
                            AS INTEGER) AS opens FROM ({ACTIVITY_SQL}) WHERE key IS NOT NULL))
 GROUP BY key, coalesce(n, 0)
 """
+
+VALID_TEXT_RECORDS_SQL = """
+SELECT try(decode(key)) AS key, try(decode(value)) AS value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records)
+WHERE (key IS NULL OR try(decode(key)) IS NOT NULL) AND (value IS NULL OR try(decode(value)) IS NOT NULL)
+"""

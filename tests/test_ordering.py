@@ -21,9 +21,8 @@ def test_sliding_runs_of_three(spark):
 
 
 def test_top_n_and_ranks(spark):
-    df = spark.createDataFrame([(v,) for v in [1, 3, 6, 5, 3, 6, 2, 9, 6, 7, 8]], "v int")
-    assert [r[0] for r in ordering.top_n(df, [F.col("v").desc()], 11).collect()] == \
-        [9, 8, 7, 6, 6, 6, 5, 3, 3, 2, 1]
+    df = spark.createDataFrame([(v,) for v in [40, 12, 12, 75, -3, 40, 0]], "v int")
+    assert [r[0] for r in ordering.top_n(df, [F.col("v").desc()], 7).collect()] == [75, 40, 40, 12, 12, 0, -3]
     ten = spark.range(1, 11).toDF("v")
     assert [r[0] for r in ordering.top_n(ten, ["v"], 3).collect()] == [1, 2, 3]
     assert [r["r"] for r in ordering.top_n(ten, ["v"], 4, rank="r").collect()] == [1, 2, 3, 4]
