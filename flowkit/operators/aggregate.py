@@ -10,7 +10,9 @@ present, and global forms apply it once more at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -130,3 +132,32 @@ def reduce_fields(df: DataFrame, order: list, text, count_out: str,
     pair = F.struct(*[_col(o).alias(f"o{i}") for i, o in enumerate(order)], _col(text).alias("v"))
     merged = F.array_join(F.transform(F.array_sort(F.collect_list(pair)), lambda p: p["v"]), sep)
     return df.agg(merged.alias(text_out), F.count(F.lit(1)).alias(count_out))
+
+
+def exact_percentiles(df: DataFrame, key: str, value: str, percents: dict[str, int]) -> DataFrame:
+    """Per key, the smallest value that at least so many percent of its rows do not exceed, one column per name.
+
+    The results are values that occur, never values in between.  Rows whose value
+    is null must be left out before; rows without a key have no result.
+
+    A key's values are not sorted in one task: they are counted in bins that each
+    span about 1.6 percent, and only the bins that hold a wanted rank are sorted.
+    """
+    number = F.col(value).cast("double")
+    # Rises with the value; some 90,000 bins cover all doubles.
+    bin_ = F.signum(number) * F.rint(F.log1p(F.abs(number)) * 64)
+    values = df.groupBy(F.col(key).alias("_k"), bin_.alias("_bin"), F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    of_key = Window.partitionBy("_k")
+    bins = values.groupBy("_k", "_bin").agg(F.sum("_n").alias("_in")).select(
+        "_k", "_bin", "_in", F.sum("_in").over(of_key).alias("_all"),
+        (F.sum("_in").over(of_key.orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_in")).alias("_below"))
+
+    def reached(rows: Column, percent: int) -> Column:
+        return rows * 100 >= F.col("_all") * percent
+
+    wanted = reduce(lambda a, b: a | b, [~reached(F.col("_below"), p) & reached(F.col("_below") + F.col("_in"), p)
+                                         for p in percents.values()])
+    upto = F.sum("_n").over(Window.partitionBy("_k", "_bin").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = values.join(bins.where(wanted), ["_k", "_bin"]).withColumn("_upto", F.col("_below") + upto)
+    return ranked.groupBy(F.col("_k").alias(key)).agg(
+        *[F.min(F.when(reached(F.col("_upto"), p), F.col("_v"))).alias(name) for name, p in percents.items()])

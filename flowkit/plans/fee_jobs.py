@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowkit.operators import aggregate as agg
-from flowkit.operators import history, joins, layout, ordering
+from flowkit.operators import baskets, history, joins, layout, ordering
 from flowkit.operators.side_results import write_observing_sum
 from flowkit.sources import catalog, files, records
 from flowkit.sources.tables import read_table, table_path
@@ -414,3 +414,45 @@ SELECT fee_id, upper(trim(hospitalno, ' ')) AS hospitalno, patient_no, fee_code,
 FROM (SELECT DISTINCT ON (fee_id) * FROM fee_items)
 WHERE upper(trim(hospitalno, ' ')) IN (SELECT upper(trim(hospitalno, ' ')) FROM hospitals)
 """
+
+
+def fees_outside_usual_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Fee lines that cost less or more than the middle 98 percent of the lines of their charge code.
+
+    Lines without a price are left out; each fee id counts once.
+    """
+    priced = _fees(spark, folder).where("unit_price is not null and not isnan(unit_price)") \
+        .select("fee_id", "hospitalno", "fee_code", "unit_price")
+    usual = agg.exact_percentiles(priced.dropDuplicates(["fee_id"]), "fee_code", "unit_price", {"low": 1, "high": 99})
+    usual, _ = joins.checked_broadcast(layout.durable_checkpoint(usual))
+    # Copies are dropped after the filter, which leaves a fiftieth of the lines to shuffle.
+    return priced.join(usual, "fee_code").where("unit_price < low or unit_price > high").dropDuplicates(["fee_id"]) \
+        .select("fee_id", "hospitalno", "fee_code", "unit_price", "low", "high")
+
+
+FEES_OUTSIDE_USUAL_PRICE_SQL = """
+WITH once AS (SELECT DISTINCT ON (fee_id) * FROM fee_items WHERE unit_price IS NOT NULL AND NOT isnan(unit_price)),
+     ranked AS (SELECT *, count(*) OVER (PARTITION BY fee_code ORDER BY unit_price) AS upto,
+                       count(*) OVER (PARTITION BY fee_code) AS n FROM once),
+     usual AS (SELECT fee_code, min(unit_price) FILTER (WHERE upto * 100 >= n) AS low,
+                      min(unit_price) FILTER (WHERE upto * 100 >= n * 99) AS high FROM ranked GROUP BY fee_code)
+SELECT fee_id, hospitalno, fee_code, unit_price, low, high
+FROM once JOIN usual USING (fee_code) WHERE unit_price < low OR unit_price > high
+"""
+
+
+def codes_on_the_same_bills(spark: SparkSession, folder: str) -> DataFrame:
+    """Charge codes that patients have together, and how much more often than by chance."""
+    return baskets.items_together(_fees(spark, folder), "patient_no", "fee_code").withColumnsRenamed({
+        "item_a": "code_a", "item_b": "code_b", "owners": "patients", "owners_a": "patients_a", "owners_b": "patients_b"})
+
+
+CODES_ON_THE_SAME_BILLS_SQL = """
+WITH held AS (SELECT DISTINCT patient_no, fee_code FROM fee_items),
+     single AS (SELECT fee_code, count(*) AS n FROM held GROUP BY fee_code),
+     pairs AS (SELECT a.fee_code AS code_a, b.fee_code AS code_b, count(*) AS patients
+               FROM held a JOIN held b ON a.patient_no = b.patient_no AND a.fee_code < b.fee_code GROUP BY 1, 2)
+SELECT code_a, code_b, patients, a.n AS patients_a, b.n AS patients_b,
+       patients * (SELECT count(DISTINCT patient_no) FROM fee_items) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN single a ON code_a = a.fee_code JOIN single b ON code_b = b.fee_code
+"""

@@ -224,6 +224,28 @@ def refunds_with_charges(fees: DataFrame, again: DataFrame, max_delay: str) -> D
     return pairs.select("refund_id", "charge_id", "patient_no", "fee_code", "refunded_at", "charged_at")
 
 
+def records_with_deliveries(records: DataFrame, deliveries: DataFrame, max_delay: str, within: str = "48 HOURS") -> DataFrame:
+    """Every record of a topic with each of its deliveries that came ``within`` that time, or with none.
+
+    Records have ``partition, offset, timestamp``; their copies count once.
+    Deliveries have ``partition, offset, polled_at``.  ``max_delay`` is how much
+    later than newer rows a row may arrive.  Rows are forgotten once no partner
+    can arrive any more; then a record without deliveries comes out.
+    """
+    once = records.select("partition", "offset", "timestamp").withWatermark("timestamp", max_delay) \
+        .dropDuplicates(["partition", "offset", "timestamp"])
+    polled = deliveries.select(F.col("partition").alias("from_partition"), F.col("offset").alias("from_offset"), "polled_at")
+    pairs = ops.interval_join(once, polled, [("partition", "from_partition"), ("offset", "from_offset")],
+                              "timestamp", "polled_at", "0 HOURS", within, "left_outer", max_delay)
+    return pairs.select("partition", "offset", "timestamp", "polled_at")
+
+
+def delivery_report(pairs: DataFrame) -> DataFrame:
+    """Per record of ``records_with_deliveries``: its first delivery in time, null if it has none, and their number."""
+    return pairs.groupBy("partition", "offset", "timestamp").agg(
+        F.min("polled_at").alias("delivered_at"), F.count("polled_at").alias("times"))
+
+
 # ---- message-topic streams -----------------------------------------------
 
 TOPICS = ["lines", "users", "activity"]

@@ -294,3 +294,26 @@ def test_first_deliveries_drop_copies_and_late_records(spark):
 
     feed_in_order(df, "fetch", f"{root}/in", [0, 1, 2, 3], drain)
     assert sorted(got) == [1, 3, 5, 6, 9]
+
+
+def test_deliveries_count_up_to_two_days_after_the_record(spark):
+    """Records and deliveries by hour; later steps let the watermark pass, so records without deliveries come out."""
+    root = work_dir(spark, "delivery-test")
+    os.makedirs(f"{root}/in".replace("file:", ""), exist_ok=True)
+    # (step, offset, hour of the record, hour of the delivery)
+    rows = [(0, 1, 10, None), (0, 1, 10, None), (0, 1, None, 10), (0, 1, None, 58), (0, 1, None, 59), (0, 2, 10, None),
+            (0, 2, None, 9), (0, 3, None, 12), (0, 4, 11, None)]
+    rows += [(step, -step, at, None) for step, at in ((1, 900), (2, 1900))] + [(1, -9, None, 900), (2, -9, None, 1900)]
+    at = lambda c: F.timestamp_seconds(F.col(c) * 3600)
+    df = spark.createDataFrame(rows, "step int, offset long, r int, d int").select(
+        "step", F.lit(0).alias("partition"), "offset", at("r").alias("timestamp"), at("d").alias("polled_at"))
+    out = f"{root}/out"
+
+    def drain():
+        records, polled = (src.file_stream(spark, f"{root}/in", df.schema).where(f"{c} is not null") for c in ("timestamp", "polled_at"))
+        sinks.run_to_files(stream_jobs.records_with_deliveries(records, polled, "1 hour"), f"{root}/ck", out)
+
+    feed_in_order(df, "step", f"{root}/in", [0, 1, 2], drain)
+    got = stream_jobs.delivery_report(spark.read.parquet(out).where("offset > 0")).collect()
+    hours = lambda t: t and int(t.timestamp()) // 3600
+    assert sorted((r["offset"], hours(r["delivered_at"]), r["times"]) for r in got) == [(1, 10, 2), (2, None, 0), (4, None, 0)]
