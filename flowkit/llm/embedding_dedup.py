@@ -11,7 +11,9 @@ Most tile pairs need no product at all: vectors belong to the cell of their
 nearest pivot, and two vectors of different cells can only be linked if one lies
 within the linking distance of the plane between the cells.  Those near a plane
 visit the neighbour cell as guests (always the one of higher number, so that
-each pair meets once).  The number of cells grows with the root of the table.
+each pair meets once).  A visit costs a copy of the vector, so a table is cut
+into cells only as far as tiles would be: small tables stay in one cell, and
+beyond that the number of cells grows with the root of the table.
 """
 
 from __future__ import annotations
@@ -27,8 +29,20 @@ from flowkit.llm.components import connected_components
 from flowkit.llm.vectors import is_finite, matrix, pick_pivots
 from flowkit.operators.layout import durable_checkpoint
 
-TILE = 4096
-_STRIP = 512
+# A tile holds vectors of so many bytes in double precision: large tiles mean few copies of each vector.
+TILE_BYTES = 16 * 1024 * 1024
+# Products computed at a time.
+_STRIP = 2_097_152
+
+
+def tile_rows(length: int) -> int:
+    """How many vectors of this length a tile holds."""
+    return max(1, min(32768, TILE_BYTES // (8 * max(1, length))))
+
+
+def cell_count(rows: int, length: int) -> int:
+    """Into how many cells a table of ``rows`` vectors is cut."""
+    return int(min(4096, max(1, min(rows / tile_rows(length), rows ** 0.5 / 16))))
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -71,8 +85,9 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, least: float) -> Iterator[tuple[n
     (qa, sa, ea), (qb, sb, eb) = quantised(ua), quantised(ub)
     wide = qb.astype(np.float32).T
     rounding = 1e-5 + 1.2e-7 * a.shape[1]
-    for i in range(0, len(a), _STRIP):
-        part = slice(i, i + _STRIP)
+    strip = max(1, _STRIP // len(b))
+    for i in range(0, len(a), strip):
+        part = slice(i, i + strip)
         about = (qa[part].astype(np.float32) @ wide) * sa[part, None] * sb
         slack = (1 + ea[part, None]) * eb + ea[part, None] + rounding
         x, y = np.nonzero(about + slack >= least)
@@ -124,7 +139,7 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
     same = durable_checkpoint(valid.groupBy("label", "v").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies")))
     distinct = same.select(F.col("node").alias("id"), "label", "copies", "v")
     common = distinct.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    count = int(min(4096, max(1, (common["count"] if common else 0) ** 0.5 / 16)))
+    count = cell_count(common["count"], common.n) if common else 1
     _, pivots = pick_pivots(distinct.where(F.size("v") == (common.n if common else 0)), "id", "v", count)
     pivots = _unit(pivots) if len(pivots) else np.zeros((1, 1))
     reach = (2 - 2 * least) ** 0.5
@@ -136,8 +151,9 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
         .withColumn("length", F.size("v")))
 
     cell = ["label", "length", "cell"]
-    counts = placed.groupBy(*cell).agg(F.ceil(F.count_if(~F.col("guest")) / TILE).cast("int").alias("own"),
-                                       F.ceil(F.count_if("guest") / TILE).cast("int").alias("visiting"))
+    tile = F.greatest(F.lit(1), F.least(F.lit(32768), F.floor(TILE_BYTES / (8 * F.col("length")))))
+    counts = placed.groupBy(*cell).agg(F.ceil(F.count_if(~F.col("guest")) / tile).cast("int").alias("own"),
+                                       F.ceil(F.count_if("guest") / tile).cast("int").alias("visiting"))
     turn = F.xxhash64("id")
     tiled = placed.join(counts.where("own > 0"), cell).withColumn(
         "tile", F.when(F.col("guest"), F.col("own") + F.pmod(turn, F.greatest("visiting", F.lit(1))))

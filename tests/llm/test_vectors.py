@@ -27,9 +27,10 @@ def _fit(v):
     return bool(v) and all(x is not None and math.isfinite(x) for x in v)
 
 
-@pytest.mark.parametrize("tile", [4096, 20])
-def test_near_duplicates_match_brute_force(spark, rows, tile, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "TILE", tile)
+@pytest.mark.parametrize("tile,cells", [(4096, 1), (20, 1), (4096, 12), (20, 12)])
+def test_near_duplicates_match_brute_force(spark, rows, tile, cells, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE_BYTES", tile * 16 * 8)
+    monkeypatch.setattr(embedding_dedup, "cell_count", lambda rows, length: cells)
     links = {i: [] for i, _, _ in rows}
     for i, v, a in rows:
         for j, w, b in rows:
@@ -75,3 +76,8 @@ def test_empty_tables(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert near_duplicate_vectors(table).count() == 0
     assert top_k(table, every=100).count() == 0
+
+
+def test_tables_are_cut_no_finer_than_tiles():
+    assert [embedding_dedup.cell_count(n, 64) for n in (0, 10_000, 100_000, 1_000_000, 10**12)] == [1, 1, 3, 30, 4096]
+    assert embedding_dedup.tile_rows(64) * 64 * 8 <= embedding_dedup.TILE_BYTES
