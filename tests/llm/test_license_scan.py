@@ -4,7 +4,7 @@ import textwrap
 
 import pytest
 
-from flowkit.llm.license_scan import NOTICES, find_licenses
+from flowkit.llm.license_scan import NOTICES, PUNCTUATION, find_licenses
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +64,27 @@ def test_containment_is_exact(spark):
     got = find_licenses(docs, notices={"own": [notice]}).collect()
     assert [(r.doc_id, r.containment) for r in got] == [(1, 0.95)]
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def test_edited_notices_match_brute_force(spark, filler):
+    """Notices with a few words changed, dropped or added, compared with every text."""
+    rng = random.Random(11)
+    plain = lambda text: [w for w in text.translate(str.maketrans("", "", PUNCTUATION)).lower().split() if w]
+    runs = lambda words: {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
+    texts = []
+    for notice in [t for said in NOTICES.values() for t in said]:
+        for edits in (0, 1, 2, 3):
+            words = notice.split()
+            for _ in range(edits):
+                words[rng.randrange(len(words))] = rng.choice(["", "changed", "two words"])
+            texts.append(f"{filler(rng.randrange(40))} {' '.join(words)} {filler(20)}")
+    expected = {}
+    for i, text in enumerate(texts):
+        found = runs(plain(text))
+        for name, said in NOTICES.items():
+            share = max(len(runs(plain(t)) & found) / len(runs(plain(t))) for t in said)
+            if share >= 0.8:
+                expected[i, name] = share
+    got = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {(r["doc_id"], r["license"]): r["containment"] for r in got.collect()} == expected
+    assert len({v for v in expected.values()}) > 5
