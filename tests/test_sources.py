@@ -73,6 +73,16 @@ def test_text_input_format_offsets(spark, tmp_path):
     assert got == [(0, "ab"), (4, ""), (5, "λx")]
 
 
+def test_line_input_format_names_each_file_of_a_folder(spark, tmp_path):
+    want = set()
+    for n in range(40):
+        (tmp_path / f"f{n}.txt").write_bytes(b"a\r\n" * (n % 3) + b"%d\n" % n)
+        want |= {(f"f{n}.txt", 3 * k, "a") for k in range(n % 3)} | {(f"f{n}.txt", 3 * (n % 3), str(n))}
+    rows = hadoop.read_text_input_format(spark, [f"file:{tmp_path}"])
+    assert rows.rdd.getNumPartitions() < 40
+    assert {(r["path"].rsplit("/", 1)[1], r["offset"], r["line"]) for r in rows.collect()} == want
+
+
 def test_libsvm_round_trip(spark, tmp_path):
     df = spark.createDataFrame([(0, 1.0, [0.0, 2.5, 0.0]), (1, 0.0, [1.0, 0.0, 3.0])],
                                "rid long, label double, features array<double>")
