@@ -111,6 +111,18 @@ def repeat_filter(hashes: DataFrame, filter_bytes: int = FILTER_BYTES) -> np.nda
     return whole
 
 
+def in_filter(spark, twice: np.ndarray):
+    """A function from a hash to whether the filter holds it."""
+    shared = spark.sparkContext.broadcast(twice)
+
+    @F.arrow_udf("boolean")
+    def held(hashes: pa.Array) -> pa.Array:
+        table, values = shared.value, hashes.to_numpy(zero_copy_only=False).view(np.uint64)
+        at, bits = _address(values // np.uint64(SLICES), table.shape[1])
+        return pa.array((table[(values % np.uint64(SLICES)).astype(np.int64), at] & bits) == bits)
+    return held
+
+
 def _suspects(spark, twice: np.ndarray):
     """A function from an array of hashes to the positions of those that the filter holds."""
     shared = spark.sparkContext.broadcast(twice)

@@ -8,6 +8,9 @@ ones that describe a body or a connection.
 The search is an as-of join in two steps, so that a URL with very many captures
 is not sorted in one task: the newest response of each URL and hour is carried
 forward over the hours, and within an hour each revisit looks back in a window.
+
+Bodies move only for responses that a revisit repeats.  A filter of fixed size,
+filled from record ids alone, tells which others can stay where they are.
 """
 
 from __future__ import annotations
@@ -15,6 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowkit.llm.line_dedup import in_filter, repeat_filter
+from flowkit.operators.layout import durable_checkpoint
+
 SLICE_SECONDS = 3600
 
 # Headers of a 304 reply that do not replace those of the stored response.
@@ -80,12 +86,15 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
                         F.col("modified") == F.col("source.modified"))
     outcome = (F.when(F.col("source").isNull(), "missing").when(agrees.isNull(), "unchecked")
                .when(agrees, "resolved").otherwise("changed"))
-    links = asked.select("record_id", F.col("source.record_id").alias("refers_to"), outcome.alias("outcome"))
-    stored = captures.where("status = 200").select(F.col("record_id").alias("refers_to"),
-                                                   F.col("headers").alias("stored"), F.col("body").alias("content"))
+    links = durable_checkpoint(asked.select("record_id", F.col("source.record_id").alias("refers_to"), outcome.alias("outcome")))
+    used = F.col("outcome").isin("resolved", "unchecked")
+    # Each response's id comes once by itself; those that come again are repeated by a revisit.
+    ids = captures.where("status = 200").select("record_id").unionAll(links.where(used).select("refers_to"))
+    repeated = repeat_filter(ids.select(F.array(F.xxhash64("record_id")).alias("hashes")))
+    stored = (captures.where("status = 200").where(in_filter(captures.sparkSession, repeated)(F.xxhash64("record_id")))
+              .select(F.col("record_id").alias("refers_to"), F.col("headers").alias("stored"), F.col("body").alias("content")))
     found = (captures.where("status = 304").select("record_id", "url", "captured_at", "headers")
              .join(links, "record_id", "left").join(stored, "refers_to", "left"))
-    used = F.col("outcome").isin("resolved", "unchecked")
     return found.select("record_id", "url", "captured_at", "refers_to", F.coalesce("outcome", F.lit("missing")).alias("outcome"),
                         F.when(used, merged_headers(F.col("stored"), F.col("headers"))).otherwise(F.col("headers")).alias("headers"),
                         F.when(used, F.col("content")).alias("body"))

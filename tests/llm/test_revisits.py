@@ -1,5 +1,8 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from flowkit.llm.line_dedup import in_filter, repeat_filter
 from flowkit.llm.revisits import canonical_url, resolve_revisits
 
 SCHEMA = "record_id long, url string, captured_at timestamp, status int, headers map<string,string>, body string, tag string"
@@ -35,3 +38,15 @@ def test_canonical_urls(spark):
             "https://x.example/": "x.example", "": "", "x.example": "x.example"}
     rows = spark.createDataFrame([(u,) for u in urls], "u string")
     assert {r[0]: r[1] for r in rows.select("u", canonical_url(rows.u)).collect()} == urls
+
+
+def test_bodies_that_no_revisit_repeats_stay(spark):
+    # Made-up captures: 200 pages with a response each, of which every tenth is repeated.
+    rows = [(n, f"https://a.example/{n}", _at(0), 200, {"ETag": '"v"'}, f"body {n}", None) for n in range(200)]
+    rows += [(1000 + n, f"https://a.example/{n}", _at(1), 304, {"ETag": '"v"'}, None, None) for n in range(0, 200, 10)]
+    captures = spark.createDataFrame(rows, SCHEMA)
+    assert {(r.refers_to, r.body) for r in resolve_revisits(captures).collect()} == {(n, f"body {n}") for n in range(0, 200, 10)}
+    ids = spark.range(200).unionAll(spark.range(0, 200, 10)).select(F.array(F.xxhash64("id")))
+    moved = spark.range(200).where(in_filter(spark, repeat_filter(ids))(F.xxhash64("id")))
+    assert {r.id for r in moved.collect()} == set(range(0, 200, 10))
+    assert "held(" in resolve_revisits(captures)._jdf.queryExecution().optimizedPlan().toString()
