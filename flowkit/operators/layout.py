@@ -6,11 +6,11 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowkit.operators.aggregate import ordered_list
-from flowkit.session import checkpoint_root
+from flowkit.session import checkpoint_root, default_parallelism, hadoop_path
 
 
 def fewer_partitions(df: DataFrame, n: int) -> DataFrame:
@@ -36,6 +36,27 @@ def spread_input(df: DataFrame, slots: int | None = None) -> DataFrame:
     return df.repartition(want)
 
 
+# Stored bytes whose words one task can count within some hundred MB of memory.
+PART_BYTES = 8 * 1024 * 1024
+
+
+def parts_for(spark: SparkSession, path: str, part_bytes: int = PART_BYTES) -> int:
+    """Partitions for work on the files of ``path``: as many as there are task slots, and more when a part would exceed ``part_bytes``."""
+    files, target = hadoop_path(spark, path)
+    return max(default_parallelism(spark), -(-files.getContentSummary(target).getLength() // part_bytes))
+
+
+@contextmanager
+def shuffled_in(spark: SparkSession, parts: int):
+    """Plans made inside the block shuffle into ``parts`` partitions at least; the session's own setting comes back after it."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(max(parts, int(before))))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def tag_partition(df: DataFrame, out: str = "part") -> DataFrame:
     """Add the number of the partition holding each row."""
     return df.withColumn(out, F.spark_partition_id())

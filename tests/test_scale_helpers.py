@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flowkit.operators import joins, layout
 from flowkit.operators.cells import cells_to_rows, rows_to_cells
+from flowkit.plans import stream_jobs, text_jobs
 from flowkit.session import work_dir
 
 
@@ -71,3 +72,36 @@ def test_one_large_value_is_written_as_several_files(spark, tmp_path):
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
     assert len(glob.glob(f"{tmp_path}/days/day=*/*.parquet")) > 1
     assert spark.read.parquet(str(tmp_path / "days")).count() == 200_000
+
+
+def _own_lines(spark, folder):
+    """Made-up lines: 30 files with a word of their own and one that all share."""
+    spark.range(60).selectExpr("concat('f', id % 30) path", "cast(id div 30 as int) line_no", "concat('all w', id % 30) line",
+                               "timestamp_seconds(1714521600 + 10 * (id % 30)) mtime").write.parquet(f"{folder}/text_lines.parquet")
+    return str(folder)
+
+
+def test_parts_grow_with_the_stored_bytes(spark, tmp_path):
+    (tmp_path / "a").write_bytes(b"x" * 9001)
+    assert layout.parts_for(spark, str(tmp_path), 1000) == 10
+    assert layout.parts_for(spark, str(tmp_path)) == spark.sparkContext.defaultParallelism
+
+
+def test_state_of_windowed_words_is_cut_by_input_size(spark, tmp_path, monkeypatch):
+    folder, asked = _own_lines(spark, tmp_path), []
+    monkeypatch.setattr(stream_jobs, "parts_for", lambda spark, path: asked.append(path) or 7)
+    monkeypatch.setattr(stream_jobs, "work_dir", lambda spark, name: str(tmp_path / name))
+    rows = stream_jobs.windowed_word_count_stream(spark, folder).collect()
+    assert len(rows) == 60 and all(r["cnt"] == 2 for r in rows)
+    assert asked == [f"{folder}/text_lines.parquet"]
+    assert len(glob.glob(str(tmp_path / "window-words/checkpoint/state/0/[0-9]*"))) == 7
+
+
+def test_words_of_files_are_counted_in_parts_by_input_size(spark, tmp_path, monkeypatch):
+    folder, counted = _own_lines(spark, tmp_path), []
+    keep = layout.durable_checkpoint
+    monkeypatch.setattr(layout, "parts_for", lambda spark, path: 13)
+    monkeypatch.setattr(layout, "durable_checkpoint", lambda df: counted.append(plan(df)) or keep(df))
+    rows = text_jobs.word_weights_per_file(spark, folder).collect()
+    assert len(rows) == 60 and {(r["cnt"], r["files"]) for r in rows} == {(2, 1), (2, 30)}
+    assert "hashpartitioning(path" in counted[0] and ", 13), REPARTITION_BY_NUM" in counted[0]
