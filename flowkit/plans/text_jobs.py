@@ -15,7 +15,7 @@ from flowkit.operators import aggregate as agg
 from flowkit.operators import joins, layout, ordering, udx
 from flowkit.operators.sets import union_all
 from flowkit.sources import files
-from flowkit.sources.tables import read_table
+from flowkit.sources.tables import read_table, table_path
 from flowkit.session import work_dir
 from flowkit.plans.fee_jobs import utc_day
 
@@ -224,12 +224,15 @@ def word_weights_per_file(spark: SparkSession, folder: str) -> DataFrame:
     A file listed twice counts once.  A word's weight is its number of
     occurrences times the logarithm of how rare it is among all files.
     """
-    lines = _lines(spark, folder).select("path", "line_no", "line").dropDuplicates(["path", "line_no"])
+    parts = layout.parts_for(spark, table_path(folder, "text_lines"))
+    lines = (_lines(spark, folder).select("path", "line_no", "line").repartition(parts, "path", "line_no")
+             .dropDuplicates(["path", "line_no"]))
     files_in_all = _lines(spark, folder).select("path").distinct().count()
     words = lines.select("path", F.explode(F.split("line", " ", -1)).alias("word")).where("word <> ''")
-    counts = layout.durable_checkpoint(words.groupBy("path", "word").agg(F.count(F.lit(1)).alias("cnt")))
-    spread, _ = joins.checked_broadcast(layout.durable_checkpoint(
-        counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))))
+    with layout.shuffled_in(spark, parts):
+        counts = layout.durable_checkpoint(words.groupBy("path", "word").agg(F.count(F.lit(1)).alias("cnt")))
+        files_with = layout.durable_checkpoint(counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")))
+    spread, _ = joins.checked_broadcast(files_with)
     weight = F.col("cnt") * F.log(F.lit(files_in_all + 1.0) / (F.col("files") + 1))
     return counts.join(spread, "word").select("path", "word", "cnt", "files", weight.alias("weight"))
 
